@@ -1,0 +1,118 @@
+"""A keyed parquet table that batches are merged into.
+
+Spark cannot overwrite a folder it is reading in the same job, so a merge
+first writes the merged slices to a staging folder under the store, then
+replaces exactly those partitions of the store (dynamic partition
+overwrite).  Merges are idempotent: merging the same rows again, in any
+batches, leaves the store unchanged, so a retried micro-batch or a rerun job
+cannot double-apply data.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+MergeFn = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
+def keep_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge rule for stores whose key-equal rows are identical copies."""
+    return df.dropDuplicates(list(keys))
+
+
+def _delete_path(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+class KeyedStore:
+    """Parquet table holding one row per key, partitioned for selective rewrites.
+
+    ``partition_by`` names stored partition columns; ``bucket_by`` adds a
+    hash bucket column over those key columns so that a batch rewrites only
+    the buckets it touches.  ``merge`` combines stored and incoming rows of
+    the touched partitions into one row per key (default: keep one copy).
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+        buckets: int = 0,
+        merge: MergeFn = keep_one,
+    ) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets
+        self.merge = merge
+        self.data_path = f"{self.root}/data"
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        if self.buckets and self.bucket_by:
+            return df.withColumn("_bucket", F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int"))
+        return df
+
+    @property
+    def _parts(self) -> list[str]:
+        return self.partition_by + (["_bucket"] if self.buckets and self.bucket_by else [])
+
+    def read(self) -> DataFrame:
+        """The stored rows with the declared columns (empty before the first merge)."""
+        if not _path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _stored_schema(self) -> StructType:
+        s = StructType(list(self.schema.fields))
+        if self.buckets and self.bucket_by:
+            s = s.add("_bucket", "int")
+        return s
+
+    def merge_batch(self, batch: DataFrame) -> None:
+        """Merge a batch into the store, rewriting only the partitions it touches."""
+        parts = self._parts
+        incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
+        if _path_exists(self.spark, self.data_path):
+            stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+            if parts:
+                touched = incoming.select(*parts).distinct()
+                # Touched partitions are bounded by the partition columns'
+                # domain (periods, buckets), never by the row count.
+                stored = stored.join(F.broadcast(touched), parts, "left_semi")
+            combined = stored.unionByName(incoming)
+        else:
+            combined = incoming
+        merged = self.merge(combined, self.keys)
+        if self.buckets and self.bucket_by and "_bucket" not in merged.columns:
+            merged = self._with_bucket(merged)
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        merged.write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        writer = staged.write.mode("overwrite")
+        if parts:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+        writer.parquet(self.data_path)
+        _delete_path(self.spark, staging)
