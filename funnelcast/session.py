@@ -7,7 +7,9 @@ path, so every executor sees them and a lost executor can re-read them.
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,3 +87,34 @@ def small_table(df: DataFrame, max_rows: int, what: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs with pandas UDFs pickle functions that refer to package modules.
+    When the package is not installed on the executors, a zip of it is
+    written to the shared folder and added with ``addPyFile`` (what
+    ``--py-files`` does at submit time).
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/_python/funnelcast-{uuid.uuid4().hex[:8]}.zip"
+    local = target[len("file:") :] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship the package with --py-files when the shared folder is not a local mount")
+    os.makedirs(os.path.dirname(local), exist_ok=True)
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(local)
+    _SHIPPED.add(app)
