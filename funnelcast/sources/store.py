@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 MergeFn = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -88,7 +88,7 @@ class KeyedStore:
     def _stored_schema(self) -> StructType:
         s = StructType(list(self.schema.fields))
         if self.buckets and self.bucket_by:
-            s = s.add("_bucket", "int")
+            s = s.add("_bucket", IntegerType())
         return s
 
     def merge_batch(self, batch: DataFrame) -> None:
