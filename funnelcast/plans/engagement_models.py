@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from funnelcast.constants import BAND_NAMES, OBJECTIVE_PREFIXES
 from funnelcast.operators.ranking import global_row_number
 from funnelcast.plans.exposure import exposure_features_frame
-from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table
+from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, right_sized
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,8 @@ MODEL_METRIC = "total_engagements"
 FOLDS = 10
 MAX_CLASSES = 1_000
 FIT_THREADS = 4
+# Bytes per training row: 30 counts stored twice (columns and vector) plus keys.
+ROW_BYTES = 600
 
 
 def training_table(spark: SparkSession, data_dir: str, metric: str = MODEL_METRIC) -> DataFrame:
@@ -43,7 +45,10 @@ def training_table(spark: SparkSession, data_dir: str, metric: str = MODEL_METRI
     facts = read_table(spark, data_dir, "engagement_daily")
     rows = exposure_features_frame(facts, metrics=(metric,)).where(F.col("metric") == metric)
     vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in FEATURES]))
-    return checkpointed(rows.select("account_urn", "member_id", F.col("label").cast("double").alias("label"), *FEATURES, vec.alias("features")))
+    table = checkpointed(
+        rows.select("account_urn", "member_id", F.col("label").cast("double").alias("label"), *FEATURES, vec.alias("features"))
+    )
+    return right_sized(table, table.count(), ROW_BYTES)
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -94,9 +99,25 @@ def _present_classes(df: DataFrame) -> list[int]:
     return sorted(int(r["label"]) for r in collect_bounded(df.select("label").distinct(), MAX_CLASSES, "classes"))
 
 
+_CV_RESULTS: dict[tuple[str, str, int], tuple[list, list]] = {}
+
+
+def cross_validated(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> tuple[list, list]:
+    """Fold accuracies and coefficients for the data folder, fitted once per application.
+
+    The accuracy report and the coefficient-rank report come from the same
+    ten fits, so the second caller reuses them.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, folds)
+    if key not in _CV_RESULTS:
+        _CV_RESULTS[key] = cross_validate(spark, training_table(spark, data_dir), folds)
+    return _CV_RESULTS[key]
+
+
 def cross_validate(spark: SparkSession, rows: DataFrame, folds: int = FOLDS):
     """Fit one model per fold on the other folds; return per-fold accuracy rows and coefficient rows."""
-    folded = checkpointed(with_folds(rows, folds))
+    folded = with_folds(rows, folds)
+    folded = right_sized(checkpointed(folded), rows.count(), ROW_BYTES)
     present = sorted(int(r["fold"]) for r in folded.select("fold").distinct().collect())
 
     def run(f: int):
@@ -120,7 +141,7 @@ COEF_SCHEMA = "fold int, class int, feature string, coefficient double"
 
 def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold accuracy of the multiclass logistic model; fold coefficients and the mean are stored."""
-    accs, coefs = cross_validate(spark, training_table(spark, data_dir))
+    accs, coefs = cross_validated(spark, data_dir)
     out_dir = new_work_dir(spark, "engagement_level_models")
     spark.createDataFrame(coefs, COEF_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     result = spark.createDataFrame(accs, "fold int, n_test bigint, accuracy double")
@@ -132,7 +153,7 @@ def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_coefficient_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and class, features ranked by signed coefficient, then name, both descending."""
-    _, coefs = cross_validate(spark, training_table(spark, data_dir))
+    _, coefs = cross_validated(spark, data_dir)
     df = spark.createDataFrame(coefs, COEF_SCHEMA)
     # Each window partition holds the 30 features of one fold and class.
     w = Window.partitionBy("fold", "class").orderBy(F.col("coefficient").desc(), F.col("feature").desc())
@@ -157,7 +178,15 @@ def engagement_forest_importances(spark: SparkSession, data_dir: str, trees: int
 
     rows = training_table(spark, data_dir)
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=trees, maxDepth=30, seed=seed, minInstancesPerNode=1
+        featuresCol="features",
+        labelCol="label",
+        numTrees=trees,
+        maxDepth=30,
+        seed=seed,
+        minInstancesPerNode=1,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
     ).fit(rows)
     imp = forest.featureImportances.toArray()
     return spark.createDataFrame([(f, float(imp[i])) for i, f in enumerate(FEATURES)], "feature string, importance double")

@@ -26,6 +26,7 @@ from funnelcast.constants import AD_METRICS, PERIOD_ORIGIN, TRAINING_END, TRAINI
 from funnelcast.functions.dates import parse_date, period_start
 from funnelcast.operators.vectors import metric_vector, nearest_centroid, standardized
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, small_table
+from funnelcast.sources.sinks import clustered_for_write
 from funnelcast.sources.store import KeyedStore
 
 PAIR = ("account_id", "member_id")
@@ -53,7 +54,7 @@ def daily_member_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-pair sums of the fourteen statistics, written as one dated snapshot per day."""
     daily = daily_stats_frame(read_table(spark, data_dir, "ad_stats_daily"))
     path = f"{new_work_dir(spark, 'daily_member_stats')}/daily"
-    daily.write.mode("overwrite").partitionBy("stat_date").parquet(path)
+    clustered_for_write(daily, ["stat_date"]).write.mode("overwrite").partitionBy("stat_date").parquet(path)
     schema = StructType(
         [StructField("account_id", LongType()), StructField("member_id", LongType())]
         + [StructField(m, LongType()) for m in AD_METRICS]
@@ -141,7 +142,8 @@ SNAPSHOT_CSV_SCHEMA = StructType(
 def write_weekly_snapshots(snapshots: DataFrame, path: str) -> None:
     """One header-bearing comma-separated folder per week (``period_start=<date>``)."""
     (
-        snapshots.write.mode("overwrite")
+        clustered_for_write(snapshots, ["period_start"])
+        .write.mode("overwrite")
         .option("header", True)
         .partitionBy("period_start")
         .csv(path)

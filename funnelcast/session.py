@@ -64,6 +64,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def right_sized(df: DataFrame, rows: int, row_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Coalesce a materialised table to about ``target_bytes`` per partition.
+
+    Iterative fits launch one job per iteration; tiny partitions only add
+    scheduling cost, while a large table keeps one task per target-sized slice.
+    """
+    wanted = max(1, -(-rows * row_bytes // target_bytes))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a table whose size has a known bound, failing loudly beyond it."""
     rows = df.limit(max_rows + 1).collect()

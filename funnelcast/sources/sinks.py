@@ -47,10 +47,23 @@ def write_snapshot(
     return folder
 
 
+def clustered_for_write(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cluster rows by the output partition columns before a partitioned write.
+
+    Without this every task writes a file into every partition folder it
+    touches (tasks x folders small files).  The ``rebalance`` hint shuffles
+    by the partition columns and lets adaptive execution split a large
+    folder's rows over several tasks and merge small ones, so files come
+    out near the advisory partition size whatever the skew.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> None:
     """Write partitioned by ``keys``, replacing only the partitions present in ``df``."""
     (
-        df.write.mode("overwrite")
+        clustered_for_write(df, keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .format(fmt)

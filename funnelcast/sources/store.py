@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+
 MergeFn = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -92,7 +93,13 @@ class KeyedStore:
         return s
 
     def merge_batch(self, batch: DataFrame) -> None:
-        """Merge a batch into the store, rewriting only the partitions it touches."""
+        """Merge a batch into the store, rewriting only the partitions it touches.
+
+        Stored and incoming rows are clustered once by the stored partition
+        columns; the merge groups by key plus those columns (which are
+        functions of the key), so it needs no second shuffle and each task
+        writes whole partition folders.
+        """
         parts = self._parts
         incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
         if _path_exists(self.spark, self.data_path):
@@ -105,9 +112,9 @@ class KeyedStore:
             combined = stored.unionByName(incoming)
         else:
             combined = incoming
-        merged = self.merge(combined, self.keys)
-        if self.buckets and self.bucket_by and "_bucket" not in merged.columns:
-            merged = self._with_bucket(merged)
+        if parts:
+            combined = combined.repartition(*[F.col(p) for p in parts])
+        merged = self.merge(combined, self.keys + [p for p in parts if p not in self.keys])
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
