@@ -80,16 +80,19 @@ def scan_report_csv(
     if schema is not None:
         return reader.schema(schema).csv(path)
     df = reader.csv(path)
-    names = [clean_header(c) for c in df.columns]
+    raw = df.columns
+    # Header cells that are empty get Spark's positional names (_c0, _c1, ...).
+    unnamed = {c for i, c in enumerate(raw) if c == f"_c{i}" or not c.strip()}
+    names = [clean_header(c) for c in raw]
     seen: dict[str, int] = {}
     unique = []
     for n in names:
         k = seen.get(n, 0)
         unique.append(n if k == 0 else f"{n}_{k}")
         seen[n] = k + 1
-    df = df.toDF(*unique)
-    trailing = [c for c in df.columns if c.startswith("unnamed") or c.startswith("_c")]
-    return df.drop(*trailing) if trailing else df
+    renamed = df.toDF(*unique)
+    empty_unnamed = [u for c, u in zip(raw, unique) if c in unnamed]
+    return renamed.drop(*empty_unnamed) if empty_unnamed else renamed
 
 
 def scan_glob(
