@@ -1,0 +1,140 @@
+"""General table operators used across the jobs.
+
+Each carries a rule worth naming: NaN-safe positivity, default-filled joins,
+typed sentinel columns, factor levels, conformance to a declared schema and
+R-style summaries computed with distributed aggregates.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from funnelcast.functions.numeric import positive
+
+
+def filter_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Keep rows whose column is one of ``values`` (pushed to the scan as an IN filter)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def filter_positive(df: DataFrame, col: str) -> DataFrame:
+    """Keep rows whose value is strictly above 0; NaN and null rows are dropped."""
+    return df.where(positive(col))
+
+
+def filter_lookback(df: DataFrame, age: str, days: int = 730) -> DataFrame:
+    """Keep rows with ``0 < age < days``."""
+    return df.where((F.col(age) > 0) & (F.col(age) < days))
+
+
+def fill_default(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace nulls per column with a default of the column's own type (dates included)."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(types[c])) for c, v in defaults.items()})
+
+
+def with_constants(df: DataFrame, values: Mapping[str, tuple[object, str]]) -> DataFrame:
+    """Add or reset columns to typed constants, e.g. ``{"location": ("UNKNOWN", "string")}``."""
+    return df.withColumns({c: F.lit(v).cast(t) for c, (v, t) in values.items()})
+
+
+def prefix_columns(df: DataFrame, old: str, new: str) -> DataFrame:
+    """Rename every column starting with ``old`` to start with ``new``."""
+    return df.withColumnsRenamed({c: new + c[len(old) :] for c in df.columns if c.startswith(old)})
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast to a declared schema: missing columns raise, extra columns are dropped."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for the declared schema: {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def as_factor(df: DataFrame, col: str, levels: Sequence[str] | None = None, out: str | None = None) -> DataFrame:
+    """Categorical code (1-based level index) for a column; values outside the levels become null.
+
+    Without explicit levels the sorted distinct values are used (collected:
+    a factor's levels are a small, bounded set).
+    """
+    if levels is None:
+        rows = df.select(F.col(col).cast("string").alias("v")).where(F.col("v").isNotNull()).distinct().limit(10_001).collect()
+        if len(rows) > 10_000:
+            raise ValueError(f"{col}: too many distinct values for a factor")
+        levels = sorted(r["v"] for r in rows)
+    arr = F.array(*[F.lit(str(v)) for v in levels])
+    code = F.nullif(F.array_position(arr, F.col(col).cast("string")), F.lit(0)).cast("int")
+    return df.withColumn(out or f"{col}_level", code)
+
+
+def attach_anchor(
+    facts: DataFrame, anchors: DataFrame, keys: Sequence[str], anchor: str = "anchor_date", default: dt.date | None = None
+) -> DataFrame:
+    """Left-join each fact to its anchor; facts without one get ``default``."""
+    joined = facts.join(anchors.select(*keys, anchor), list(keys), "left")
+    if default is not None:
+        joined = joined.withColumn(anchor, F.coalesce(F.col(anchor), F.lit(default)))
+    return joined
+
+
+def join_objectives(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two objectives' feature rows: pairs seen under only one are dropped."""
+    return left.join(right, list(keys), "inner")
+
+
+def attach_predictions(predictions: DataFrame, metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join assigned stages back to the unscaled metrics of the same keys."""
+    return predictions.join(metrics, list(keys), "inner")
+
+
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct key combinations."""
+    return df.select(*keys).distinct()
+
+
+def sort_limit(df: DataFrame, order_by: Sequence, n: int | None = None) -> DataFrame:
+    """Global order, optionally capped at ``n`` rows (planned as a per-partition top-n)."""
+    out = df.orderBy(*order_by)
+    return out.limit(n) if n is not None else out
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Append tables by column name, keeping duplicates."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def summarize(df: DataFrame, numeric: Sequence[str], factors: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Minimum, quartiles, mean and maximum per numeric column, and row counts per factor level.
+
+    Quartiles use ``percentile_approx`` with a fine accuracy so the pass is a
+    mergeable sketch; ``operators.ranking.exact_quantiles`` gives exact values.
+    """
+    stats = []
+    for c in numeric:
+        q = F.percentile_approx(F.col(c), [0.25, 0.5, 0.75], 100_000)
+        stats.append(
+            df.agg(
+                F.min(c).cast("double").alias("min"),
+                q[0].cast("double").alias("q1"),
+                q[1].cast("double").alias("median"),
+                F.avg(c).alias("mean"),
+                q[2].cast("double").alias("q3"),
+                F.max(c).cast("double").alias("max"),
+                F.count_if(F.col(c).isNull()).alias("nulls"),
+            ).select(F.lit(c).alias("column"), "*")
+        )
+    numeric_summary = union_all(*stats)
+    if factors:
+        entries = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors])
+        counts = df.select(F.inline(entries)).groupBy("factor", "level").agg(F.count(F.lit(1)).alias("rows"))
+    else:
+        counts = df.sparkSession.createDataFrame([], "factor string, level string, rows bigint")
+    return numeric_summary, counts

@@ -1,0 +1,105 @@
+"""General table operators and column expressions on small made-up rows, odd values included."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from funnelcast.functions import (
+    cap,
+    cell_double,
+    cell_number,
+    is_partition_hour,
+    partition_date,
+    power_transform,
+    relu,
+    strip_prefix,
+    trim_space,
+)
+from funnelcast.operators import table
+
+
+def test_filter_positive_drops_nan_and_null(spark):
+    df = spark.createDataFrame([(1.0,), (0.0,), (-2.0,), (float("nan"),), (None,)], "x double")
+    assert [r["x"] for r in table.filter_positive(df, "x").collect()] == [1.0]
+
+
+def test_fill_default_keeps_types(spark):
+    df = spark.createDataFrame([(None, None), (dt.date(2021, 1, 1), 3)], "d date, n bigint")
+    out = table.fill_default(df, {"d": "2021-08-01", "n": 0}).collect()
+    assert out[0]["d"] == dt.date(2021, 8, 1) and out[0]["n"] == 0 and out[1]["n"] == 3
+
+
+def test_constants_prefix_and_conform(spark):
+    df = spark.createDataFrame([(1, 2)], "m_a int, m_b int")
+    df = table.with_constants(df, {"location": ("UNKNOWN", "string"), "conversion_id": (-1, "bigint")})
+    df = table.prefix_columns(df, "m_", "metric_")
+    assert df.columns == ["metric_a", "metric_b", "location", "conversion_id"]
+    schema = StructType([StructField("metric_a", LongType()), StructField("location", StringType())])
+    out = table.conform_schema(df, schema)
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schema]
+    with pytest.raises(ValueError):
+        table.conform_schema(df, StructType([StructField("absent", LongType())]))
+
+
+def test_as_factor_levels(spark):
+    df = spark.createDataFrame([("5",), ("3",), ("4",), ("9",), (None,)], "r string")
+    coded = table.as_factor(df, "r", levels=["3", "4", "5"]).collect()
+    assert [r["r_level"] for r in coded] == [3, 1, 2, None, None]
+    auto = table.as_factor(df, "r").collect()
+    assert [r["r_level"] for r in auto] == [3, 1, 2, 4, None]
+
+
+def test_attach_anchor_default_and_join_objectives(spark):
+    facts = spark.createDataFrame([("a", 1), ("a", 2)], "account_urn string, member_id bigint")
+    anchors = spark.createDataFrame([("a", 1, dt.date(2021, 7, 1))], "account_urn string, member_id bigint, anchor_date date")
+    out = table.attach_anchor(facts, anchors, ["account_urn", "member_id"], default=dt.date(2021, 8, 1))
+    got = {r["member_id"]: r["anchor_date"] for r in out.collect()}
+    assert got == {1: dt.date(2021, 7, 1), 2: dt.date(2021, 8, 1)}
+    right = spark.createDataFrame([("a", 2, 5)], "account_urn string, member_id bigint, v int")
+    assert table.join_objectives(facts, right, ["account_urn", "member_id"]).count() == 1
+
+
+def test_summarize(spark):
+    df = spark.createDataFrame([(float(i), "x" if i % 2 else "y") for i in range(1, 101)] + [(None, "y")], "p double, f string")
+    nums, counts = table.summarize(df, ["p"], ["f"])
+    r = nums.collect()[0]
+    assert (r["min"], r["max"], r["nulls"]) == (1.0, 100.0, 1)
+    assert r["mean"] == pytest.approx(50.5)
+    assert abs(r["median"] - 50.5) <= 1
+    assert {(c["level"], c["rows"]) for c in counts.collect()} == {("x", 50), ("y", 51)}
+
+
+def test_partition_parsing_never_raises(spark):
+    # Made-up malformed partition values like those found in raw logs.
+    vals = ["2021-07-01-05", "2021-02-30-07", "2021-06-31-25", "2020-11-05T09:00", "20210314", "", None, "2021-07-01-24"]
+    df = spark.createDataFrame([(v,) for v in vals], "p string")
+    got = df.select(partition_date("p").alias("d"), is_partition_hour("p").alias("ok")).collect()
+    assert [r["d"] for r in got] == [dt.date(2021, 7, 1), None, None, dt.date(2020, 11, 5), None, None, None, dt.date(2021, 7, 1)]
+    assert [r["ok"] for r in got] == [True, False, False, False, False, False, False, False]
+
+
+def test_text_cells_and_prefixes(spark):
+    df = spark.createDataFrame(
+        [(" 12 ", '"88.4"', "acct-7000001"), ("-", " - ", "ACCT-1"), ("", "\t61.5 ", "acct-12x"), ("\t7", "x", "acct-99999999999999999999")],
+        "a string, b string, c string",
+    )
+    got = df.select(cell_number("a").alias("n"), cell_double("b").alias("d"), strip_prefix("c", "acct-").alias("id")).collect()
+    assert [r["n"] for r in got] == [12, None, None, 7]
+    assert [r["d"] for r in got] == [88.4, None, 61.5, None]
+    assert [r["id"] for r in got] == [7000001, None, None, None]
+    labels = spark.createDataFrame([("\tLikes \t",), ("Company Page Clicks\xa0",)], "l string")
+    assert [r["t"] for r in labels.select(trim_space("l").alias("t")).collect()] == ["Likes", "Company Page Clicks\xa0"]
+
+
+def test_numeric_expressions(spark):
+    df = spark.createDataFrame([(150.0,), (4.0,), (0.0,), (-1.0,), (None,)], "x double")
+    got = df.select(
+        cap("x").alias("c"), relu("x").alias("r"), power_transform("x", "reciprocal").alias("inv"), power_transform("x", "log").alias("lg")
+    ).collect()
+    assert [r["c"] for r in got] == [100.0, 4.0, 0.0, -1.0, None]
+    assert [r["r"] for r in got] == [150.0, 4.0, 0.0, 0.0, None]
+    assert got[1]["inv"] == 0.25 and got[2]["inv"] is None
+    assert got[2]["lg"] is None
