@@ -89,18 +89,23 @@ def write_clustered(
 def compact_files(
     df: DataFrame,
     dst: str,
-    n_files: int,
+    n_files: int | None = None,
     drop: Sequence[str] = (),
     fmt: str = "csv",
     sep: str = "|",
+    row_bytes: int = 200,
+    target_bytes: int = 256 * 1024 * 1024,
 ) -> tuple[int, int]:
     """Rewrite a table into fewer files without the ``drop`` columns.
 
-    Returns ``(rows_in, rows_out)``, counted from the source and from the
-    written copy, as a load check.
+    Without ``n_files`` the count follows the data: about ``target_bytes``
+    per file at ``row_bytes`` per row, so a large table is not squeezed
+    through one task.  Returns ``(rows_in, rows_out)``, counted from the
+    source and from the written copy, as a load check.
     """
     rows_in = df.count()
-    out = df.drop(*drop).coalesce(n_files)
+    files = n_files or max(1, -(-rows_in * row_bytes // target_bytes))
+    out = df.drop(*drop).coalesce(files)
     writer = out.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True).option("sep", sep)

@@ -196,3 +196,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, n_parts):
         "metric", "objective", "band"
     ).collect()
     assert got == base
+
+
+def test_approx_distinct_members_within_tolerance(spark, sf001):
+    from funnelcast.plans import engagement
+
+    got = {(r["account_urn"], r["month"]): r["members"] for r in engagement.approx_distinct_members(spark, sf001).collect()}
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    exact = (
+        facts.where(F.col("header.member_id").isNotNull())
+        .select("account_urn", F.trunc(F.try_to_date(F.substring("date_partition", 1, 10), "yyyy-MM-dd"), "month").alias("month"), "header.member_id")
+        .where(F.col("date_partition").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+        .where(F.col("month").isNotNull())
+        .groupBy("account_urn", "month")
+        .agg(F.countDistinct("member_id").alias("n"))
+        .collect()
+    )
+    assert len(exact) == len(got)
+    for r in exact:
+        est = got[(r["account_urn"], r["month"])]
+        n = r["n"]
+        assert abs(est - n) <= (2 if n < 40 else 0.05 * n)
