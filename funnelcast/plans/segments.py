@@ -411,3 +411,31 @@ def segment_profiles_frame(centroids: DataFrame, metrics: Sequence[str] = AD_MET
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three metrics of each stage's centroid, in standard deviations."""
     return segment_profiles_frame(read_table(spark, data_dir, "segment_centroids"))
+
+
+def stage_metric_lift_frame(snapshots: DataFrame, metrics: Sequence[str] = AD_METRICS) -> DataFrame:
+    """Mean of each metric per stage next to its overall mean, and their ratio (the stage's lift).
+
+    Means treat a null metric as 0.  Both aggregates shrink to one row per
+    (stage, metric) or per metric before they meet, so the join is of two
+    small tables.
+    """
+    counted = counted_snapshots(snapshots)
+    entries = F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("double").alias("v")) for m in metrics]
+    )
+    long = counted.select("segment", F.inline(entries))
+    per_stage = long.groupBy("segment", "metric").agg(F.avg("v").alias("stage_mean"))
+    overall = long.groupBy("metric").agg(F.avg("v").alias("overall_mean"))
+    return per_stage.join(F.broadcast(overall), "metric").select(
+        "segment",
+        "metric",
+        "stage_mean",
+        "overall_mean",
+        F.try_divide(F.col("stage_mean"), F.nullif(F.col("overall_mean"), F.lit(0.0))).alias("lift"),
+    )
+
+
+def stage_metric_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which metrics set each stored stage apart: per-stage metric means relative to the overall mean."""
+    return stage_metric_lift_frame(read_table(spark, data_dir, "segment_snapshots"))

@@ -206,3 +206,37 @@ def persistence_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame
     return class_scores(moves, ["period"], label="dst", prediction="src").select(
         "period", "cases", "precision", "recall", "f_score"
     )
+
+
+def dwell_runs_frame(snapshots: DataFrame, step_days: int = 7) -> DataFrame:
+    """Per stage and run length in weeks: how many runs of consecutive weeks pairs spent in the stage.
+
+    A run is a maximal sequence of a pair's counted weeks in one stage, each
+    exactly ``step_days`` after the previous; a missing week or a change of
+    stage starts a new run.  Runs are numbered with a running sum over the
+    pair's weeks, so every step stays within the pair's partition.
+    """
+    counted = pair_partitioned(snapshots)
+    w = Window.partitionBy(*PAIR).orderBy("period")
+    prev = F.lag(F.struct(F.col("period").alias("p"), F.col("segment").alias("s"))).over(w)
+    flagged = counted.select(*PAIR, "period", "segment", prev.alias("prev")).withColumn(
+        "starts",
+        F.when(
+            F.col("prev").isNull()
+            | (F.col("prev.p") != F.date_sub(F.col("period"), step_days))
+            | (F.col("prev.s") != F.col("segment")),
+            F.lit(1),
+        ).otherwise(F.lit(0)),
+    )
+    running = Window.partitionBy(*PAIR).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (
+        flagged.withColumn("run", F.sum("starts").over(running))
+        .groupBy(*PAIR, "run")
+        .agg(F.first("segment").alias("segment"), F.count(F.lit(1)).alias("weeks"))
+    )
+    return runs.groupBy("segment", F.col("weeks").cast("int").alias("weeks")).agg(F.count(F.lit(1)).alias("runs"))
+
+
+def stage_dwell_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long pairs stay in each stage: runs of consecutive weeks per stage and length."""
+    return dwell_runs_frame(read_table(spark, data_dir, "segment_snapshots")).select("segment", "weeks", "runs")
