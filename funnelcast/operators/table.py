@@ -138,3 +138,21 @@ def summarize(df: DataFrame, numeric: Sequence[str], factors: Sequence[str] = ()
     else:
         counts = df.sparkSession.createDataFrame([], "factor string, level string, rows bigint")
     return numeric_summary, counts
+
+
+def rescale(df: DataFrame, col: str, upper: float = 10.0, out: str | None = None) -> DataFrame:
+    """``(x - min) / (max - min) * upper`` over the whole column; null when the column is constant.
+
+    The minimum and maximum are one aggregate row, applied as literals.
+    """
+    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).collect()[0]
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None or hi == lo:
+        return df.withColumn(out or f"{col}_scaled", F.lit(None).cast("double"))
+    scaled = (F.col(col).cast("double") - F.lit(float(lo))) / F.lit(float(hi - lo)) * F.lit(upper)
+    return df.withColumn(out or f"{col}_scaled", scaled)
+
+
+def matrix_to_edges(cells: DataFrame, src: str = "src", dst: str = "dst", value: str = "value") -> DataFrame:
+    """Positive off-diagonal cells of a long origin x destination table, as weighted edges."""
+    return cells.where((F.col(value) > 0) & (F.col(src) != F.col(dst))).select(src, dst, value)

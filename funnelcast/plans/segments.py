@@ -439,3 +439,37 @@ def stage_metric_lift_frame(snapshots: DataFrame, metrics: Sequence[str] = AD_ME
 def stage_metric_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which metrics set each stored stage apart: per-stage metric means relative to the overall mean."""
     return stage_metric_lift_frame(read_table(spark, data_dir, "segment_snapshots"))
+
+
+def period_rollup(
+    stats: DataFrame,
+    as_of: dt.date,
+    length_days: int,
+    step_days: int,
+    horizon_days: int,
+    keys: Sequence[str] = PAIR,
+    metrics: Sequence[str] = AD_METRICS,
+) -> DataFrame:
+    """Sums over dated snapshot windows: every ``step_days`` back from ``as_of`` for ``horizon_days``.
+
+    Window ``k`` ends on ``as_of - k * step_days`` (inclusive) and spans
+    ``length_days`` days, so windows overlap when the length exceeds the
+    step (a 30-day window every 7 days) and leave gaps when it is shorter
+    (one day every week).  Each row is exploded into only the windows that
+    cover it, then one aggregation sums every window at once, with no loop
+    of jobs over dates.
+    """
+    n_windows = horizon_days // step_days + 1
+    end = F.lit(as_of.isoformat()).cast("date")
+    day = parse_date("date_partition")
+    age = F.datediff(end, day)
+    first_k = F.greatest(F.lit(0), F.ceil((age - F.lit(length_days - 1)) / F.lit(step_days)).cast("int"))
+    last_k = F.least(F.lit(n_windows - 1), F.floor(age / F.lit(step_days)).cast("int"))
+    # Null when no window covers the row (before the horizon, after as_of, or in a gap).
+    ks = F.when((age >= 0) & (last_k >= first_k), F.sequence(first_k, last_k))
+    exploded = stats.select(*keys, *metrics, F.explode(ks).alias("k"))
+    return (
+        exploded.withColumn("period_end", F.date_sub(end, F.col("k") * step_days))
+        .groupBy("period_end", *keys)
+        .agg(*_metric_sums(metrics))
+    )

@@ -114,3 +114,16 @@ def test_model_round_trip(spark, tmp_out):
     model = KMeans(k=2, seed=1).fit(df)
     back = model_roundtrip(model, os.path.join(tmp_out, "kmeans"))
     assert sorted(map(tuple, back.clusterCenters())) == sorted(map(tuple, model.clusterCenters()))
+
+
+def test_orc_map_round_trip_and_sql_view(spark, tmp_out, sf001):
+    from funnelcast.sources import scan_orc, sql_view
+
+    log = spark.read.parquet(f"{sf001}/request_log.parquet")
+    path = os.path.join(tmp_out, "log.orc")
+    log.write.mode("overwrite").orc(path)
+    back = scan_orc(spark, path)
+    assert back.schema["request_context"].dataType.simpleString() == "map<string,string>"
+    assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
+    n = sql_view(back, "requests_view", "SELECT count(DISTINCT request_id) AS n FROM requests_view").collect()[0]["n"]
+    assert n == log.select("request_id").distinct().count()

@@ -103,3 +103,36 @@ def test_numeric_expressions(spark):
     assert [r["r"] for r in got] == [150.0, 4.0, 0.0, 0.0, None]
     assert got[1]["inv"] == 0.25 and got[2]["inv"] is None
     assert got[2]["lg"] is None
+
+
+def test_rescale_and_edges(spark):
+    df = spark.createDataFrame([(0.0,), (5.0,), (10.0,), (None,)], "x double")
+    assert [r["x_scaled"] for r in table.rescale(df, "x").collect()] == [0.0, 5.0, 10.0, None]
+    flat = spark.createDataFrame([(1.0,), (1.0,)], "x double")
+    assert [r["x_scaled"] for r in table.rescale(flat, "x").collect()] == [None, None]
+    cells = spark.createDataFrame([(0, 0, 5.0), (0, 1, 2.0), (1, 0, 0.0), (2, 1, -1.0)], "src int, dst int, value double")
+    assert [tuple(r) for r in table.matrix_to_edges(cells).collect()] == [(0, 1, 2.0)]
+
+
+def test_period_rollup_windows(spark):
+    from funnelcast.plans.segments import period_rollup
+
+    # Made-up daily rows: one pair with one impression per day over three weeks.
+    start = dt.date(2021, 7, 1)
+    rows = [(1, 1, (start + dt.timedelta(days=i)).isoformat(), 1) for i in range(21)]
+    df = spark.createDataFrame(rows, "account_id bigint, member_id bigint, date_partition string, impressions bigint")
+    as_of = dt.date(2021, 7, 21)
+    weekly = period_rollup(df, as_of, 7, 7, 14, metrics=("impressions",)).collect()
+    assert sorted((r["period_end"], r["impressions"]) for r in weekly) == [
+        (dt.date(2021, 7, 7), 7),
+        (dt.date(2021, 7, 14), 7),
+        (dt.date(2021, 7, 21), 7),
+    ]
+    daily_every_week = period_rollup(df, as_of, 1, 7, 14, metrics=("impressions",)).collect()
+    assert sorted(r["impressions"] for r in daily_every_week) == [1, 1, 1]
+    monthly = period_rollup(df, as_of, 30, 7, 14, metrics=("impressions",)).collect()
+    assert sorted((r["period_end"], r["impressions"]) for r in monthly) == [
+        (dt.date(2021, 7, 7), 7),
+        (dt.date(2021, 7, 14), 14),
+        (dt.date(2021, 7, 21), 21),
+    ]
