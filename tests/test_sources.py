@@ -124,6 +124,9 @@ def test_orc_map_round_trip_and_sql_view(spark, tmp_out, sf001):
     log.write.mode("overwrite").orc(path)
     back = scan_orc(spark, path)
     assert back.schema["request_context"].dataType.simpleString() == "map<string,string>"
-    assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
+    def as_rows(df):
+        return sorted((r["request_id"], r["logged_at"], sorted((r["request_context"] or {}).items()), r["request_context"] is None) for r in df.collect())
+
+    assert as_rows(back) == as_rows(log)
     n = sql_view(back, "requests_view", "SELECT count(DISTINCT request_id) AS n FROM requests_view").collect()[0]["n"]
     assert n == log.select("request_id").distinct().count()
