@@ -86,3 +86,33 @@ def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> tupl
         frac = h - lo
         out.append(at[lo] + frac * (at[hi] - at[lo]) if frac > 0 else at[lo])
     return n, out
+
+
+def rank_within_groups(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    name: str = "rank",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Position of each row within its group under a unique order, without one task per group.
+
+    A window partitioned by the group sorts a whole group in one task, which
+    fails when one group holds a large share of the rows.  Here rows are
+    numbered in one global order (groups first, then ``order_by``), so range
+    partitioning splits a large group across tasks; each group's first
+    number comes from a per-group minimum, joined back on the group keys
+    (an equi-join that adaptive execution splits when one group is skewed).
+    """
+    keys = [F.col(g).asc_nulls_first() for g in group_by]
+    numbered = global_row_number(df, [*keys, *order_by], "_gpos", partitions)
+    starts = numbered.groupBy(*group_by).agg(F.min("_gpos").alias("_gstart"))
+    renamed = starts.select(*[F.col(g).alias(f"_g_{g}") for g in group_by], "_gstart")
+    cond = None
+    for g in group_by:
+        c = F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(renamed, cond, "inner")
+    return joined.withColumn(name, (F.col("_gpos") - F.col("_gstart") + 1).cast("int")).drop(
+        "_gpos", "_gstart", *[f"_g_{g}" for g in group_by]
+    )

@@ -13,7 +13,9 @@ The top-N filters are rank filters Spark turns into a partial
 ``WindowGroupLimit`` before the shuffle, so each map task sends at most n
 rows per window partition; the limit threshold is raised to cover the deep
 cut.  The company filter of the deep cut sits on a window partition column
-and is pushed below the window.
+and is pushed below the window.  The full ranking of every value has no
+such limit, so it uses a distributed global order instead of a window, and
+one hot creative is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from funnelcast.constants import (
     TOP_N,
     UNKNOWN_LOCATION,
 )
+from funnelcast.operators.ranking import rank_within_groups
 from funnelcast.session import new_work_dir, read_table
 from funnelcast.sources.sinks import write_clustered
 
@@ -152,6 +155,17 @@ def demographic_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_value_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank of every demographic value within its creative, day and category."""
-    ranked = rank_in_group(group_totals_frame(read_table(spark, data_dir, "demographic_daily")))
+    """Rank of every demographic value within its creative, day and category.
+
+    Every value is ranked, so no top-n limit bounds a group; the ranking uses
+    a distributed global order so that one creative holding most values is
+    still spread over many tasks.
+    """
+    groups = group_totals_frame(read_table(spark, data_dir, "demographic_daily"))
+    ranked = rank_within_groups(
+        groups,
+        RANK_PARTITION,
+        [F.col("impressions").desc(), F.col("demographic_value").desc_nulls_last()],
+        "value_rank",
+    )
     return ranked.select(*DIMENSIONS, "impressions", "value_rank")

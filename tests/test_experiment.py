@@ -178,3 +178,22 @@ def test_histogram_edges(spark):
     assert got[0]["lower"] == 0.0 and got[-1]["upper"] == 4.0
     one = experiment.histogram_frame(spark.createDataFrame([(5.0,), (5.0,)], "x double"), "x").collect()
     assert [(r["bin"], r["rows"]) for r in one] == [(1, 2)]
+
+
+def test_rank_within_groups_splits_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from funnelcast.operators.ranking import rank_within_groups
+
+    # Made-up groups: group "hot" holds most rows, with tied scores broken by value.
+    rows = [("hot", i % 50, f"v{i:04d}") for i in range(900)] + [("cold", i, f"w{i}") for i in range(30)] + [(None, 1, "n")]
+    df = spark.createDataFrame(rows, "g string, score int, value string")
+    got = rank_within_groups(df, ["g"], [F.col("score").desc(), F.col("value").desc()], "r", partitions=6).toPandas()
+    pdf = pd.DataFrame(rows, columns=["g", "score", "value"])
+    pdf["g"] = pdf["g"].fillna("<null>")
+    pdf = pdf.sort_values(["g", "score", "value"], ascending=[True, False, False])
+    pdf["r"] = pdf.groupby("g").cumcount() + 1
+    got["g"] = got["g"].fillna("<null>")
+    merged = got.merge(pdf, on=["g", "score", "value"], suffixes=("", "_exp"))
+    assert len(merged) == len(rows)
+    assert (merged.r == merged.r_exp).all()
