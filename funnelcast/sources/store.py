@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from funnelcast.sources.sinks import clustered_for_write
+
 
 MergeFn = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -95,10 +97,10 @@ class KeyedStore:
     def merge_batch(self, batch: DataFrame) -> None:
         """Merge a batch into the store, rewriting only the partitions it touches.
 
-        Stored and incoming rows are clustered once by the stored partition
-        columns; the merge groups by key plus those columns (which are
-        functions of the key), so it needs no second shuffle and each task
-        writes whole partition folders.
+        The merge groups by the full key, so copies and hot keys are combined
+        map-side before the shuffle; the merged rows are then rebalanced on
+        the stored partition columns, which lets adaptive execution split a
+        large partition (a busy day or week) over several tasks and files.
         """
         parts = self._parts
         incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
@@ -112,9 +114,9 @@ class KeyedStore:
             combined = stored.unionByName(incoming)
         else:
             combined = incoming
-        if parts:
-            combined = combined.repartition(*[F.col(p) for p in parts])
         merged = self.merge(combined, self.keys + [p for p in parts if p not in self.keys])
+        if parts:
+            merged = clustered_for_write(merged, parts)
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
