@@ -207,22 +207,27 @@ def engagement_holdout_split(spark: SparkSession, data_dir: str, test_fraction:
 
 
 def centered_gram(rows: DataFrame, features: Sequence[str], label: str = "label") -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-    """One distributed pass for means, one for centred cross-products; returns (means, XtX, Xty, mean_y)."""
-    means_row = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features], F.avg(label).alias("_y")).collect()[0]
-    mx = np.array([means_row[c] for c in features], dtype=float)
-    my = float(means_row["_y"])
-    cen = [F.col(c).cast("double") - F.lit(float(m)) for c, m in zip(features, mx)]
-    yc = F.col(label).cast("double") - F.lit(my)
+    """Means and centred cross-products of the features and the label: (means, XtX, Xty, mean_y).
+
+    Two native MLlib passes: ``Summarizer`` for means and variances and
+    ``Correlation`` for the correlation matrix (a distributed covariance),
+    rescaled to cross-products.  Constant columns have no correlation and
+    get zero cross-products.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation, Summarizer
+
+    vec = array_to_vector(F.array(*[F.col(c).cast("double") for c in features], F.col(label).cast("double")))
+    data = rows.select(vec.alias("v"))
+    summary = data.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("v")).alias("s")).collect()[0]["s"]
+    mean = summary["mean"].toArray()
+    sd = np.sqrt(summary["variance"].toArray())
+    n = float(summary["count"])
+    corr = Correlation.corr(data, "v").collect()[0][0].toArray()
+    corr = np.nan_to_num(corr, nan=0.0)
+    cross = corr * np.outer(sd, sd) * (n - 1)
     k = len(features)
-    aggs = [F.sum(cen[i] * cen[j]).alias(f"g_{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(cen[i] * yc).alias(f"c_{i}") for i in range(k)]
-    g = rows.agg(*aggs).collect()[0]
-    xtx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = g[f"g_{i}_{j}"] or 0.0
-    xty = np.array([g[f"c_{i}"] or 0.0 for i in range(k)])
-    return mx, xtx, xty, my
+    return mean[:k], cross[:k, :k], cross[:k, k], float(mean[k])
 
 
 def engagement_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
