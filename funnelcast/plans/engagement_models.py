@@ -117,7 +117,8 @@ def cross_validated(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> t
 def cross_validate(spark: SparkSession, rows: DataFrame, folds: int = FOLDS):
     """Fit one model per fold on the other folds; return per-fold accuracy rows and coefficient rows."""
     folded = with_folds(rows, folds)
-    folded = right_sized(checkpointed(folded), rows.count(), ROW_BYTES)
+    # Logistic fits are bound by per-iteration scheduling: size partitions by data alone.
+    folded = right_sized(checkpointed(folded), rows.count(), ROW_BYTES, min_partitions=1)
     present = sorted(int(r["fold"]) for r in folded.select("fold").distinct().collect())
 
     def run(f: int):
@@ -163,7 +164,8 @@ def engagement_coefficient_ranks(spark: SparkSession, data_dir: str) -> DataFram
 def engagement_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and population variance of each band's coefficient across the classes present."""
     rows = training_table(spark, data_dir)
-    model = logistic(rows.count()).fit(rows)
+    n = rows.count()
+    model = logistic(n).fit(right_sized(rows, n, ROW_BYTES, min_partitions=1))
     coefs = spark.createDataFrame(coefficient_rows(model, _present_classes(rows)), COEF_SCHEMA)
     return coefs.groupBy("feature").agg(
         F.median("coefficient").alias("median"),
@@ -186,7 +188,7 @@ def engagement_forest_importances(spark: SparkSession, data_dir: str, trees: int
         minInstancesPerNode=1,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=2048,
     ).fit(rows)
     imp = forest.featureImportances.toArray()
     return spark.createDataFrame([(f, float(imp[i])) for i, f in enumerate(FEATURES)], "feature string, importance double")

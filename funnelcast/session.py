@@ -64,13 +64,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def right_sized(df: DataFrame, rows: int, row_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+def right_sized(
+    df: DataFrame, rows: int, row_bytes: int, target_bytes: int = 128 * 1024 * 1024, min_partitions: int | None = None
+) -> DataFrame:
     """Coalesce a materialised table to about ``target_bytes`` per partition.
 
-    Iterative fits launch one job per iteration; tiny partitions only add
-    scheduling cost, while a large table keeps one task per target-sized slice.
+    Iterative fits launch one job per iteration, so needlessly tiny
+    partitions only add scheduling cost; the count never drops below the
+    cluster's default parallelism, so CPU-heavy fits still use every core.
     """
-    wanted = max(1, -(-rows * row_bytes // target_bytes))
+    floor = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(floor, -(-rows * row_bytes // target_bytes))
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
 
 
