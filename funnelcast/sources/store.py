@@ -35,7 +35,7 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,7 +83,7 @@ class KeyedStore:
 
     def read(self) -> DataFrame:
         """The stored rows with the declared columns (empty before the first merge)."""
-        if not _path_exists(self.spark, self.data_path):
+        if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
@@ -104,7 +104,7 @@ class KeyedStore:
         """
         parts = self._parts
         incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
-        if _path_exists(self.spark, self.data_path):
+        if path_exists(self.spark, self.data_path):
             stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
             if parts:
                 touched = incoming.select(*parts).distinct()

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from funnelcast.constants import ENGAGEMENT_METRICS
 from funnelcast.functions.dates import is_partition_hour, partition_hour_start
+from funnelcast.sources.store import path_exists
 from funnelcast.streaming.common import landing_stream, run_to_end, start_batches
 
 LATE_AFTER_DAYS = 7
@@ -41,7 +42,11 @@ def hourly_partials(classified: DataFrame) -> DataFrame:
     return (
         classified.where(~F.col("late"))
         .groupBy("hour_start", "objective")
-        .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(m).alias(m) for m in ENGAGEMENT_METRICS])
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            *[F.sum(m).alias(m) for m in ENGAGEMENT_METRICS],
+            F.max("received_at").alias("last_received"),
+        )
     )
 
 
@@ -87,3 +92,29 @@ def run_hourly_stream(
 
     stream = landing_stream(spark, source_dir, source_schema, max_files_per_trigger)
     run_to_end(start_batches(stream, handle, checkpoint_dir))
+
+
+def closed_hourly_totals(spark: SparkSession, out_root: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Totals of the hours that are closed: ended more than ``late_after_days`` before the latest arrival seen.
+
+    A closed hour can no longer receive on-time rows, so its totals are
+    final.  The latest arrival comes from the stored batches themselves
+    (largest ``received_at`` among on-time and late rows), so the cut is
+    the same however the stream was batched.
+    """
+    totals = read_hourly_totals(spark, out_root)
+    partial_schema = (
+        "hour_start timestamp, objective string, rows bigint, "
+        + ", ".join(f"{m} bigint" for m in ENGAGEMENT_METRICS)
+        + ", last_received timestamp, batch_id bigint"
+    )
+    latest = spark.read.schema(partial_schema).parquet(f"{out_root}/partials").agg(F.max("last_received")).collect()[0][0]
+    late_path = f"{out_root}/late_rows"
+    if path_exists(spark, late_path):
+        late_latest = spark.read.parquet(late_path).agg(F.max("received_at")).collect()[0][0]
+        if late_latest is not None and (latest is None or late_latest > latest):
+            latest = late_latest
+    if latest is None:
+        return totals.limit(0)
+    closes = F.timestamp_add("DAY", F.lit(late_after_days), F.timestamp_add("HOUR", F.lit(1), F.col("hour_start")))
+    return totals.where(closes < F.lit(latest))
