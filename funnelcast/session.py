@@ -122,7 +122,10 @@ def ship_package(spark: SparkSession) -> None:
     target = f"{shared_dir(spark)}/_python/funnelcast-{uuid.uuid4().hex[:8]}.zip"
     local = target[len("file:") :] if target.startswith("file:") else target
     if "://" in local:
-        raise RuntimeError("ship the package with --py-files when the shared folder is not a local mount")
+        # Not a mounted folder: the package is expected on the executors already
+        # (installed, or submitted with --py-files).
+        _SHIPPED.add(app)
+        return
     os.makedirs(os.path.dirname(local), exist_ok=True)
     with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
