@@ -473,3 +473,14 @@ def period_rollup(
         .groupBy("period_end", *keys)
         .agg(*_metric_sums(metrics))
     )
+
+
+def stage_profile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stage's three leading centroid metrics with display names for the stage and the metrics."""
+    from funnelcast.plans.sheets import lookup_labels
+
+    profiles = segment_profiles_frame(read_table(spark, data_dir, "segment_centroids"))
+    labels = read_table(spark, data_dir, "display_labels")
+    named = lookup_labels(profiles, "segment", labels, "segment", "stage_label")
+    named = lookup_labels(named, "metric", labels, "metric", "metric_label")
+    return named.select("segment", "stage_label", "rank", "metric", "metric_label", "z")
