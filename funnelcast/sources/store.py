@@ -104,7 +104,8 @@ class KeyedStore:
         """
         parts = self._parts
         incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
-        if path_exists(self.spark, self.data_path):
+        exists = path_exists(self.spark, self.data_path)
+        if exists:
             stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
             if parts:
                 touched = incoming.select(*parts).distinct()
@@ -117,6 +118,13 @@ class KeyedStore:
         merged = self.merge(combined, self.keys + [p for p in parts if p not in self.keys])
         if parts:
             merged = clustered_for_write(merged, parts)
+        if not exists:
+            # Nothing stored yet, so nothing is read back: write the table directly.
+            writer = merged.write.mode("overwrite")
+            if parts:
+                writer = writer.partitionBy(*parts)
+            writer.parquet(self.data_path)
+            return
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
