@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -217,3 +218,16 @@ def test_approx_distinct_members_within_tolerance(spark, sf001):
         est = got[(r["account_urn"], r["month"])]
         n = r["n"]
         assert abs(est - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_validation_stores_every_row_once(spark, sf001, tmp_out):
+    from funnelcast.plans import engagement
+
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    path = os.path.join(tmp_out, "validated")
+    engagement.write_validated(facts, path)
+    stored = spark.read.parquet(path)
+    counts = {r["quarantined"]: r["count"] for r in stored.groupBy("quarantined").count().collect()}
+    assert counts[True] + counts[False] == facts.count()
+    assert stored.where(F.col("quarantined") & (F.size("reasons") == 0)).count() == 0
+    assert counts[True] == engagement.quarantine_frame(facts).count()
