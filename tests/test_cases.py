@@ -226,7 +226,7 @@ def test_validation_stores_every_row_once(spark, sf001, tmp_out):
     facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
     path = os.path.join(tmp_out, "validated")
     engagement.write_validated(facts, path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).withColumn("quarantined", F.col("quarantined").cast("boolean"))
     counts = {r["quarantined"]: r["count"] for r in stored.groupBy("quarantined").count().collect()}
     assert counts[True] + counts[False] == facts.count()
     assert stored.where(F.col("quarantined") & (F.size("reasons") == 0)).count() == 0
