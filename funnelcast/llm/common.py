@@ -44,13 +44,13 @@ def per_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = to_arrow_schema(out)
         for batch in batches:
-            made = function(batch.column("text").to_pylist())
+            made = function(batch.column(len(keep)).to_pylist())
             columns = [batch.column(name) for name in keep]
             columns += [pa.array(made[f.name], type=f.type) for f in list(target)[len(keep) :]]
             yield pa.RecordBatch.from_arrays(columns, names=target.names)
 
     ship_package(df.sparkSession)
-    return df.select(*keep, F.col("text").cast("string").alias("text")).mapInArrow(run, out)
+    return df.select(*keep, F.col("text").cast("string").alias("text to read")).mapInArrow(run, out)
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:

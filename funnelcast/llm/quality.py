@@ -165,7 +165,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000)
         rest.select("doc_id", F.lit(False).alias("good"))
     )
     rows = per_text(
-        docs.join(F.broadcast(chosen), "doc_id"), ["good"], _features, "features array<double>"
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["good"], _features, "features array<double>"
     ).collect()
     good_x = np.array([r.features for r in rows if r.good])
     rest_x = np.array([r.features for r in rows if not r.good])

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.llm.common import id_bucket, read_documents
+from funnelcast.llm.decontamination import find_benchmark_items
 from funnelcast.llm.exact_dedup import equal_text_groups
+from funnelcast.llm.language_model import score_texts
 from funnelcast.llm.mixing import cyclic_weights, mix_sources
 from funnelcast.llm.quality import score_quality, train_quality
-from funnelcast.llm.secrets import scan_secrets
+from funnelcast.llm.secret_scan import scan_secrets
 from funnelcast.llm.simhash import near_duplicate_groups
 from funnelcast.llm.toxicity import score_toxicity, train_toxicity
+from funnelcast.llm.web_archive import mark_revisits, read_archives, write_archives
+from funnelcast.session import new_work_dir
 
 GOOD_ENOUGH = 0.3
 TOXIC = 0.7
@@ -57,3 +61,25 @@ def text_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays among those with equal text."""
     return equal_text_groups(read_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trie and word-model scores of every document, learnt from four fifths of the ids."""
+    docs = read_documents(spark, data_dir)
+    held_out = id_bucket(F.col("doc_id"), 5) == 1
+    scores = score_texts(docs, docs.where(~held_out), ["doc_id"])
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from packaged web archives that store equal payloads once."""
+    folder = new_work_dir(spark, "archives")
+    paths = write_archives(mark_revisits(read_documents(spark, data_dir, "pages")), folder)
+    return read_archives(paths, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place of its best copy."""
+    return find_benchmark_items(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))

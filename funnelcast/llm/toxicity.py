@@ -234,7 +234,7 @@ def train_toxicity(
         .limit(sample_rows)
     )
     prior = min(max(marks.agg(F.avg("toxic")).first()[0] or 0.5, 0.001), 0.999)
-    rows = docs.join(F.broadcast(marks), "doc_id").select("toxic", F.col("text").cast("string").alias("text"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("toxic", F.col("text").cast("string").alias("text"))
     ship_package(docs.sparkSession)
     counts = (
         rows.mapInArrow(_count_strings, "string string, kind int, n long")
