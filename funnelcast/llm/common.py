@@ -19,6 +19,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Lower-cases A-Z in UTF-8 bytes and leaves every other byte alone.
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
+#: Texts held as Python objects at once.
+ROWS_AT_A_TIME = 1000
+
 
 def words_of(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8 bytes, with A-Z lower-cased (null: none)."""
@@ -43,11 +46,13 @@ def per_text(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = to_arrow_schema(out)
-        for batch in batches:
-            made = function(batch.column(len(keep)).to_pylist())
-            columns = [batch.column(name) for name in keep]
-            columns += [pa.array(made[f.name], type=f.type) for f in list(target)[len(keep) :]]
-            yield pa.RecordBatch.from_arrays(columns, names=target.names)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_A_TIME):
+                batch = whole.slice(at, ROWS_AT_A_TIME)
+                made = function(batch.column(len(keep)).to_pylist())
+                columns = batch.columns[: len(keep)]
+                columns += [pa.array(made[f.name], type=f.type) for f in list(target)[len(keep) :]]
+                yield pa.RecordBatch.from_arrays(columns, names=target.names)
 
     ship_package(df.sparkSession)
     return df.select(*keep, F.col("text").cast("string").alias("text to read")).mapInArrow(run, out)

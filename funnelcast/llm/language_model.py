@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-A trie counts which byte follows each context of up to six bytes in the training texts.  A
+A trie counts which byte follows each context of up to five bytes in the training texts.  A
 byte never seen after the longest context escapes to the next shorter one, with the chance
 of new bytes estimated from how many different ones the context had (absolute discount), and
 bytes that the longer context already ruled out are excluded there.  A shorter context counts
@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from funnelcast.llm.common import per_text, words_of
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, ship_package
 
-ORDER = 6
+ORDER = 5
 END = b"\n"
 #: Taken off every count; the sum over a context's bytes is its chance of a new one.
 DISCOUNT = 0.3
 #: Bytes of text handled at a time, and entries gathered before they are passed on.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 FLUSH_ENTRIES = 1_500_000
 #: Words with at least this share of all tokens are sent to the tasks; there can be no more of them than its inverse.
 COMMON_WORD_SHARE = 2.0**-17
@@ -87,7 +87,8 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     for batch in batches:
-        for piece in _pieces(batch.column("text").to_pylist()):
+        texts = (value.as_py() for value in batch.column("text"))
+        for piece in _pieces(texts):
             for text_words in piece:
                 words.update(text_words)
             words[END] += len(piece)
