@@ -7,7 +7,8 @@ order of finish times and stopping when the total budget is used gives every sou
 share, spread evenly over the mix.  Sources short of tokens are sent again, up to a limit.
 
 Whole documents leave a small gap at the end of each source's share.  The largest document
-that still fits is added there, so that sources of few documents come near their target too.
+that still fits is added there, so that sources of few documents come near their target too
+(unless a budget of its own ends the mix earlier).
 
 Running totals come from two levels, sums of ranges and order within a range, so the largest
 source and the global order are spread over as many tasks as they need.
@@ -115,7 +116,7 @@ def mix_sources(
         .groupBy("source_key", "size")
         .agg(F.min(F.struct("passes", "ticket", "doc_id")).alias("next"))
         .join(gaps, "source_key")
-        .where("size <= gap")
+        .where((F.col("size") <= F.col("gap")) & F.lit(total_budget is None))
         .groupBy("source_key")
         .agg(F.max_by("next", "size").alias("next"))
         .select("source_key", F.col("next.ticket").alias("ticket"), F.lit(1).alias("added"))

@@ -202,8 +202,10 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 )
 
     ship_package(archives.sparkSession)
-    runs = archives.mapInArrow(locate, "path string, start long, size long")
-    return runs.repartition(F.xxhash64("path", "start")).mapInArrow(
+    runs = checkpointed(archives.mapInArrow(locate, "path string, start long, size long"))
+    # The rows are tiny but stand for much reading, so the number of tasks follows their count.
+    count, cores = runs.count(), archives.sparkSession.sparkContext.defaultParallelism
+    return runs.repartition(max(1, min(count, 4 * cores), count // 16), "path", "start").mapInArrow(
         read,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )
