@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.common import as_col
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_HOUR_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_HOUR_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -51,7 +51,7 @@ def partition_hour_start(text: Column | str) -> Column:
     day = partition_date(c)
     return F.when(
         is_partition_hour(c),
-        F.timestamp_add("HOUR", partition_hour(c), day.cast("timestamp")),
+        F.timestamp_seconds(F.unix_date(day).cast("long") * 86400 + partition_hour(c) * 3600),
     )
 
 

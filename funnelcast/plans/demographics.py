@@ -135,15 +135,15 @@ def top_n_report_frame(
     )
 
 
-def top_n_demographics(spark: SparkSession, data_dir: str, n_files: int = 2) -> DataFrame:
-    """The daily top-N report, written in files split by account and sorted, then read back."""
+def top_n_demographics(spark: SparkSession, data_dir: str, n_files: int | None = None) -> DataFrame:
+    """The daily top-N report, written in sorted files by account, then campaign and creative, then read back."""
     report = top_n_report_frame(read_table(spark, data_dir, "demographic_daily"))
     path = f"{new_work_dir(spark, 'top_n_report')}/report"
     write_clustered(
         report,
         path,
         n_files,
-        by=["account_id"],
+        by=["account_id", "campaign_group_id", "campaign_id", "creative_id"],
         sort_by=["account_id", "campaign_group_id", "campaign_id", "creative_id"],
     )
     return spark.read.schema(report.schema).parquet(path)

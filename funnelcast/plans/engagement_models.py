@@ -68,8 +68,8 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     return numbered.withColumn("fold", F.pmod(position - 1, F.lit(folds)).cast("int")).drop("_rn")
 
 
-def logistic(n_rows: int, max_iter: int = 100):
-    """Multinomial L2 logistic regression equal to C = 1 on unscaled features."""
+def logistic(n_rows: int, max_iter: int = 5000):
+    """Multinomial L2 logistic regression equal to C = 1 on unscaled features, run to convergence."""
     from pyspark.ml.classification import LogisticRegression
 
     return LogisticRegression(
@@ -81,10 +81,18 @@ def logistic(n_rows: int, max_iter: int = 100):
         standardization=False,
         fitIntercept=True,
         maxIter=max_iter,
-        tol=1e-7,
+        tol=1e-10,
     )
 
 
+def fit_logistic(rows: DataFrame, n_rows: int, max_iter: int = 5000):
+    """Fit to the optimum; an error, not a worse model, when ``max_iter`` steps do not reach it."""
+    model = logistic(n_rows, max_iter).fit(rows)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iter} iterations")
+    return model
+
+
 def coefficient_rows(model, classes: Sequence[int], fold: int | None = None) -> list[tuple]:
     """``(fold, class, feature, coefficient)`` for the given classes of a fitted model."""
     matrix = model.coefficientMatrix.toArray()
@@ -99,25 +107,10 @@ def _present_classes(df: DataFrame) -> list[int]:
     return sorted(int(r["label"]) for r in collect_bounded(df.select("label").distinct(), MAX_CLASSES, "classes"))
 
 
-_CV_RESULTS: dict[tuple[str, str, int], tuple[list, list]] = {}
-
-
-def cross_validated(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> tuple[list, list]:
-    """Fold accuracies and coefficients for the data folder, fitted once per application.
-
-    The accuracy report and the coefficient-rank report come from the same
-    ten fits, so the second caller reuses them.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, folds)
-    if key not in _CV_RESULTS:
-        _CV_RESULTS[key] = cross_validate(spark, training_table(spark, data_dir), folds)
-    return _CV_RESULTS[key]
-
-
 def cross_validate(spark: SparkSession, rows: DataFrame, folds: int = FOLDS):
     """Fit one model per fold on the other folds; return per-fold accuracy rows and coefficient rows."""
     folded = with_folds(rows, folds)
-    # Logistic fits are bound by per-iteration scheduling: size partitions by data alone.
+    # The folds are fitted side by side, so a small table needs no more than a task for each.
     folded = right_sized(checkpointed(folded), rows.count(), ROW_BYTES, min_partitions=1)
     present = sorted(int(r["fold"]) for r in folded.select("fold").distinct().collect())
 
@@ -125,7 +118,7 @@ def cross_validate(spark: SparkSession, rows: DataFrame, folds: int = FOLDS):
         train = folded.where(F.col("fold") != f)
         test = folded.where(F.col("fold") == f)
         n_train = train.count()
-        model = logistic(n_train).fit(train)
+        model = fit_logistic(train, n_train)
         scored = model.transform(test).agg(
             F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
         ).collect()[0]
@@ -142,7 +135,7 @@ COEF_SCHEMA = "fold int, class int, feature string, coefficient double"
 
 def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold accuracy of the multiclass logistic model; fold coefficients and the mean are stored."""
-    accs, coefs = cross_validated(spark, data_dir)
+    accs, coefs = cross_validate(spark, training_table(spark, data_dir))
     out_dir = new_work_dir(spark, "engagement_level_models")
     spark.createDataFrame(coefs, COEF_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     result = spark.createDataFrame(accs, "fold int, n_test bigint, accuracy double")
@@ -154,7 +147,7 @@ def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_coefficient_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and class, features ranked by signed coefficient, then name, both descending."""
-    _, coefs = cross_validated(spark, data_dir)
+    _, coefs = cross_validate(spark, training_table(spark, data_dir))
     df = spark.createDataFrame(coefs, COEF_SCHEMA)
     # Each window partition holds the 30 features of one fold and class.
     w = Window.partitionBy("fold", "class").orderBy(F.col("coefficient").desc(), F.col("feature").desc())
@@ -165,7 +158,7 @@ def engagement_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFr
     """Median, mean and population variance of each band's coefficient across the classes present."""
     rows = training_table(spark, data_dir)
     n = rows.count()
-    model = logistic(n).fit(right_sized(rows, n, ROW_BYTES, min_partitions=1))
+    model = fit_logistic(right_sized(rows, n, ROW_BYTES), n)
     coefs = spark.createDataFrame(coefficient_rows(model, _present_classes(rows)), COEF_SCHEMA)
     return coefs.groupBy("feature").agg(
         F.median("coefficient").alias("median"),

@@ -18,7 +18,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = No
     """Overwrite a delimited text folder with a header line.
 
     ``n_files`` fixes the file count; otherwise the plan's partitioning decides.
-    Nulls are written as empty fields and read back as null.
+    Spaces around values stay.  Nulls and empty strings are both written as empty
+    fields and read back as null.
     """
     out = df.repartition(n_files) if n_files else df
     (
@@ -26,6 +27,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = No
         .option("header", True)
         .option("sep", sep)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -74,13 +77,18 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], fmt: str =
 def write_clustered(
     df: DataFrame,
     path: str,
-    n_files: int,
+    n_files: int | None,
     by: Sequence[str],
     sort_by: Sequence[str] = (),
     fmt: str = "parquet",
 ) -> None:
-    """Write ``n_files`` files split by hash of ``by``, each file sorted by ``sort_by``."""
-    out = df.repartition(n_files, *[F.col(c) for c in by])
+    """Write files split by ``by``, each sorted by ``sort_by``.
+
+    With ``n_files`` that many are split by hash.  Without it the data decides the count and
+    ranges of ``by`` are split, so the rows of one common first key can fill several files.
+    """
+    columns = [F.col(c) for c in by]
+    out = df.repartition(n_files, *columns) if n_files else df.repartitionByRange(*columns)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").format(fmt).save(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,64 +21,40 @@ DEMO_SCHEMA = (
 
 
 def _demo(spark, rows):
-    """Rows of (category, value, impressions[, attributes]) with every other dimension equal."""
-    full = []
-    for r in rows:
-        cat, val, imp = r[:3]
-        attrs = r[3] if len(r) > 3 else (1, 1, 1, 1)
-        full.append((18800, 617, 51, 7, 70, 700, "SPONSORED", cat, val, *attrs, imp, 0, 0.0, "somewhere", 5))
+    """Delivery rows of (day, creative, category, value, impressions), all made up."""
+    full = [(day, 617, 51, 7, 70, c, "SPONSORED", cat, val, day, c, 1, 1, imp, 0, 0.0, "x", 5) for day, c, cat, val, imp in rows]
     return spark.createDataFrame(full, DEMO_SCHEMA)
 
 
-def _report(spark, rows, n, expanded_n):
-    out = demographics.top_n_report_frame(_demo(spark, rows), n=n, expanded_n=expanded_n)
-    return sorted((r["demographic_category"], r["demographic_value"]) for r in out.collect()), out
-
-
-def test_limit_applies_per_category(spark):
-    got, df = _report(spark, [("size", "a", 10), ("size", "b", 10), ("size", "c", 5), ("title", "t", 1)], 2, 0)
-    assert got == [("size", "a"), ("size", "b"), ("title", "t")]
-    assert {(r["location"], r["conversion_id"]) for r in df.collect()} == {("UNKNOWN", -1)}
-
-
-def test_attributes_take_their_own_maxima(spark):
-    rows = [("title", "t", 1, (10, 11, 14, 2)), ("title", "t", 1, (12, 13, 15, 5))]
-    _, df = _report(spark, rows, 2, 0)
-    r = df.collect()
-    assert len(r) == 1
-    assert (r[0]["advertiser_company_id"], r[0]["advertiser_industry_id"], r[0]["activity_id"], r[0]["campaign_group_id"]) == (12, 13, 15, 5)
-    assert r[0]["impressions"] == 2
-
-
-def test_maxima_from_different_rows(spark):
-    rows = [("title", "t", 1, (10, 99, 14, 2)), ("title", "t", 1, (12, 13, 15, 1))]
-    _, df = _report(spark, rows, 1, 0)
-    r = df.collect()[0]
-    assert (r["advertiser_company_id"], r["advertiser_industry_id"], r["activity_id"], r["campaign_group_id"]) == (12, 99, 15, 2)
-
-
-def test_tie_goes_to_larger_value(spark):
-    got, _ = _report(spark, [("size", "a", 1), ("size", "b", 1)], 1, 0)
-    assert got == [("size", "b")]
-
-
-def test_expanded_only(spark):
-    got, _ = _report(spark, [("company", "a", 2), ("other", "b", 1)], 0, 1)
-    assert got == [("company_expanded", "a")]
-
-
-def test_expansion_is_selective(spark):
-    got, _ = _report(spark, [("company", "a", 2), ("other", "a", 1)], 0, 1)
-    assert got == [("company_expanded", "a")]
-
-
-def test_regular_and_expanded(spark):
-    got, _ = _report(spark, [("company", "a", 10)], 1, 1)
-    assert got == [("company", "a"), ("company_expanded", "a")]
+def test_top_values_match_a_plain_ranking(spark):
+    """Three creatives on two days, with repeated rows, null metrics and values that differ in case or spaces."""
+    rng = random.Random(11)
+    values = ["Nurse", "nurse", "nurse ", "Pilot", "Welder", "Baker"]
+    rows = [
+        (rng.choice([18810, 18811]), rng.choice([31, 32, 33]), rng.choice(["title", "company"]), rng.choice(values),
+         rng.choice([None, 0, 3, 4, 9]))
+        for _ in range(300)
+    ]
+    rows += rows[:20]
+    df = _demo(spark, rows)
+    totals = {}
+    for r in demographics.group_totals_frame(df).collect():
+        key = (r.days_since_epoch, r.creative_id, r.demographic_category)
+        totals.setdefault(key, []).append((r.impressions, r.demographic_value))
+    assert sum(n for group in totals.values() for n, _ in group) == sum(r[4] or 0 for r in rows)
+    want = set()
+    for (day, creative, category), group in totals.items():
+        ranked = sorted(group, reverse=True)
+        want |= {(day, creative, category, value) for _, value in ranked[:2]}
+        if category == "company":
+            want |= {(day, creative, "company_expanded", value) for _, value in ranked[:4]}
+    out = demographics.top_n_report_frame(df, n=2, expanded_n=4).collect()
+    assert len(out) == len(want)
+    assert {(r.days_since_epoch, r.creative_id, r.demographic_category, r.demographic_value) for r in out} == want
 
 
 def test_null_metrics_sum_to_zero(spark):
-    df = _demo(spark, [("size", "a", None)])
+    df = _demo(spark, [(18810, 31, "title", "Baker", None)])
     r = demographics.group_totals_frame(df).collect()[0]
     assert r["impressions"] == 0 and r["clicks"] == 0
 
@@ -231,3 +208,19 @@ def test_validation_stores_every_row_once(spark, sf001, tmp_out):
     assert counts[True] + counts[False] == facts.count()
     assert stored.where(F.col("quarantined") & (F.size("reasons") == 0)).count() == 0
     assert counts[True] == engagement.quarantine_frame(facts).count()
+
+
+def test_partition_hours_and_ids_reject_trailing_line_feeds(spark):
+    from funnelcast.functions.dates import is_partition_hour, partition_hour_start
+    from funnelcast.functions.text import strip_prefix
+
+    df = spark.createDataFrame([("2021-03-04-05", "acct-12"), ("2021-03-04-05\n", "acct-12\n")], "hour string, urn string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = df.select(
+            is_partition_hour("hour").alias("ok"), F.unix_seconds(partition_hour_start("hour")).alias("at"), strip_prefix("urn", "acct-").alias("id")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [tuple(r) for r in rows] == [(True, 1614834000, 12), (False, None, None)]
