@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,7 +119,7 @@ def test_trie_gives_probabilities_and_word_model_matches(spark, odd):
     assert row.n_tokens == 9 and row.train_tokens == total and row.n_known == sum(counts[w] > 0 for w in words)
     assert math.isclose(row.base_score, base) and row.base_score < row.score < 0
     assert len(rows) == 49
-    pairs = language_model._count([__import__("pyarrow").RecordBatch.from_pydict({"text": ["abracadabra", None]})])
+    pairs = language_model._count([pa.RecordBatch.from_pydict({"text": ["abracadabra", None]})])
     codes = next(b for b in pairs if b.column(1).null_count == 0 and b.num_rows)
     table = spark.createDataFrame(list(zip(*(codes.column(i).to_pylist() for i in (1, 2)), strict=True)), "code long, n long")
     trie = language_model.train_trie(table, 1 << 22)
