@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
-from funnelcast.constants import AD_METRICS, PERIOD_ORIGIN, TRAINING_END, TRAINING_START
+from funnelcast.constants import AD_METRICS, EXPOSURE_END, PERIOD_ORIGIN, TRAINING_END, TRAINING_START
 from funnelcast.functions.dates import parse_date, period_start
 from funnelcast.operators.vectors import metric_vector, nearest_centroid, standardized
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, small_table
@@ -87,19 +87,21 @@ def known_member_rollup(stats: DataFrame) -> DataFrame:
     return checkpointed(weekly_rollup_frame(stats.where(F.col("member_id").isNotNull())))
 
 
-def period_statistics(rollup: DataFrame, metrics: Sequence[str] = AD_METRICS) -> DataFrame:
+def period_statistics(
+    rollup: DataFrame, metrics: Sequence[str] = AD_METRICS, period: str = "period_start"
+) -> DataFrame:
     """Per period: mean and sample standard deviation of each metric (nulls as 0), broadcast-ready."""
     aggs = []
     for m in metrics:
         x = F.coalesce(F.col(m), F.lit(0)).cast("double")
         aggs += [F.avg(x).alias(f"mean_{m}"), F.stddev_samp(x).alias(f"sd_{m}")]
-    return small_table(rollup.groupBy("period_start").agg(*aggs), MAX_PERIODS, "period statistics")
+    return small_table(rollup.groupBy(period).agg(*aggs), MAX_PERIODS, "period statistics")
 
 
-def with_period_z(rollup: DataFrame, metrics: Sequence[str] = AD_METRICS) -> DataFrame:
+def with_period_z(rollup: DataFrame, metrics: Sequence[str] = AD_METRICS, period: str = "period_start") -> DataFrame:
     """Add ``z``: each pair's metric vector standardised within its period."""
-    stats = period_statistics(rollup, metrics)
-    joined = rollup.join(stats, "period_start")
+    stats = period_statistics(rollup, metrics, period)
+    joined = rollup.join(stats, period)
     values = [F.coalesce(F.col(m), F.lit(0)).cast("double") for m in metrics]
     z = standardized(values, [F.col(f"mean_{m}") for m in metrics], [F.col(f"sd_{m}") for m in metrics])
     return joined.select(*rollup.columns, z.alias("z"))
@@ -139,13 +141,13 @@ SNAPSHOT_CSV_SCHEMA = StructType(
 )
 
 
-def write_weekly_snapshots(snapshots: DataFrame, path: str) -> None:
-    """One header-bearing comma-separated folder per week (``period_start=<date>``)."""
+def write_weekly_snapshots(snapshots: DataFrame, path: str, period: str = "period_start") -> None:
+    """One header-bearing comma-separated folder per period (``period_start=<date>``)."""
     (
-        clustered_for_write(snapshots, ["period_start"])
+        clustered_for_write(snapshots, [period])
         .write.mode("overwrite")
         .option("header", True)
-        .partitionBy("period_start")
+        .partitionBy(period)
         .csv(path)
     )
 
@@ -416,24 +418,21 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_metric_lift_frame(snapshots: DataFrame, metrics: Sequence[str] = AD_METRICS) -> DataFrame:
     """Mean of each metric per stage next to its overall mean, and their ratio (the stage's lift).
 
-    Means treat a null metric as 0.  Both aggregates shrink to one row per
-    (stage, metric) or per metric before they meet, so the join is of two
-    small tables.
+    Means treat a null metric as 0.  Rows are summed once per stage; the overall
+    means come from those sums, so everything after runs on one row per stage.
     """
-    counted = counted_snapshots(snapshots)
-    entries = F.array(
-        *[F.struct(F.lit(m).alias("metric"), F.coalesce(F.col(m), F.lit(0)).cast("double").alias("v")) for m in metrics]
+    totals = (
+        counted_snapshots(snapshots)
+        .groupBy("segment")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.coalesce(F.col(m), F.lit(0)).cast("double")).alias(m) for m in metrics])
     )
-    long = counted.select("segment", F.inline(entries))
-    per_stage = long.groupBy("segment", "metric").agg(F.avg("v").alias("stage_mean"))
-    overall = long.groupBy("metric").agg(F.avg("v").alias("overall_mean"))
-    return per_stage.join(F.broadcast(overall), "metric").select(
-        "segment",
-        "metric",
-        "stage_mean",
-        "overall_mean",
-        F.try_divide(F.col("stage_mean"), F.nullif(F.col("overall_mean"), F.lit(0.0))).alias("lift"),
+    entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("total")) for m in metrics])
+    w = Window.partitionBy("metric")
+    overall = F.sum("total").over(w) / F.sum("n").over(w)
+    means = totals.select("segment", "n", F.inline(entries)).select(
+        "segment", "metric", (F.col("total") / F.col("n")).alias("stage_mean"), overall.alias("overall_mean")
     )
+    return means.withColumn("lift", F.try_divide("stage_mean", F.nullif(F.col("overall_mean"), F.lit(0.0))))
 
 
 def stage_metric_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,6 +474,52 @@ def period_rollup(
     )
 
 
+def rolling_stage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage of every pair in overlapping 30-day windows, one ending every seven days for a year.
+
+    The windows end on the last day of the exposure study's range and on every seventh day
+    before it; early ones reach back before the data and hold fewer days.  Each window is
+    stored as its own text folder.
+    """
+    stats = read_table(spark, data_dir, "ad_stats_daily").where(F.col("member_id").isNotNull())
+    last_end = EXPOSURE_END - dt.timedelta(days=1)
+    sums = checkpointed(period_rollup(stats, last_end, length_days=30, step_days=7, horizon_days=51 * 7))
+    centers = load_centroids(read_table(spark, data_dir, "segment_centroids"))
+    staged = assign_segments(with_period_z(sums, period="period_end"), centers).select(
+        F.date_sub("period_end", 29).alias("window_start"),
+        F.col("period_end").alias("window_end"),
+        *PAIR,
+        "segment",
+        *AD_METRICS,
+    )
+    snaps = checkpointed(staged)
+    write_weekly_snapshots(snaps, f"{new_work_dir(spark, 'rolling_segments')}/windows", "window_end")
+    return snaps
+
+
+def daily_monthly_stage_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each daily stage of a pair meets each stage of the month that holds the day.
+
+    Months are summed from the daily sums, so the facts are read and shuffled once.  The join
+    is by pair and month: at most 31 days meet one month.
+    """
+    stats = read_table(spark, data_dir, "ad_stats_daily").where(F.col("member_id").isNotNull())
+    days = checkpointed(daily_stats_frame(stats).where(F.col("stat_date").isNotNull()))
+    months = checkpointed(
+        days.groupBy(F.trunc("stat_date", "month").alias("month"), *PAIR).agg(*_metric_sums(AD_METRICS))
+    )
+    centers = load_centroids(read_table(spark, data_dir, "segment_centroids"))
+    by_day = assign_segments(with_period_z(days, period="stat_date"), centers).select(
+        F.trunc("stat_date", "month").alias("month"), *PAIR, F.col("segment").alias("day_segment")
+    )
+    by_month = assign_segments(with_period_z(months, period="month"), centers).select(
+        "month", *PAIR, F.col("segment").alias("month_segment")
+    )
+    met = by_day.join(by_month, ["month", *PAIR]).groupBy("day_segment", "month_segment")
+    counts = met.agg(F.count(F.lit(1)).alias("pair_days"))
+    return counts.withColumn("percent", percent_of_total(counts, "pair_days", ("day_segment",)))
+
+
 def stage_profile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stage's three leading centroid metrics with display names for the stage and the metrics."""
     from funnelcast.plans.sheets import lookup_labels

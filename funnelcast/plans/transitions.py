@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelcast.constants import AD_METRICS
 from funnelcast.plans.segments import counted_snapshots, percent_of_total
 from funnelcast.plans.sheets import lookup_labels
 from funnelcast.session import collect_bounded, read_table
@@ -240,3 +241,17 @@ def dwell_runs_frame(snapshots: DataFrame, step_days: int = 7) -> DataFrame:
 def stage_dwell_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long pairs stay in each stage: runs of consecutive weeks per stage and length."""
     return dwell_runs_frame(read_table(spark, data_dir, "segment_snapshots")).select("segment", "weeks", "runs")
+
+
+def stage_engagement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where pairs go next from each stage, by the engagements they showed in that week.
+
+    A move with several engagements counts once under each; one without any counts under ``none``.
+    """
+    kinds = [m for m in AD_METRICS if m != "impressions"]
+    moves = next_week_pairs(pair_partitioned(read_table(spark, data_dir, "segment_snapshots")), keep=kinds)
+    shown = F.array_compact(F.array(*[F.when(F.col(m) > 0, F.lit(m)) for m in kinds]))
+    shown = F.when(F.size(shown) > 0, shown).otherwise(F.array(F.lit("none")))
+    counts = moves.select("src", "dst", F.explode(shown).alias("engagement")).groupBy("src", "engagement", "dst")
+    counts = counts.agg(F.count(F.lit(1)).alias("transitions"))
+    return counts.withColumn("percent", percent_of_total(counts, "transitions", ("src", "engagement")))
