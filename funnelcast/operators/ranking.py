@@ -1,8 +1,8 @@
 """Distributed numbering of rows in a global order.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-Here the table is range-partitioned on the order keys (Spark samples the
-keys, so a hot value is split across partitions), sorted within partitions,
+Here the table is range-partitioned on the order keys (rows that are equal in
+all of them share a partition, so pass keys that tell rows apart), sorted within partitions,
 and each row gets its position inside its partition.  Only the per-partition
 row counts (one row per partition) come to the driver, where they become
 offsets that a broadcast join adds back.
@@ -10,9 +10,11 @@ offsets that a broadcast join adds back.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.session import checkpointed, collect_bounded
@@ -62,29 +64,35 @@ def chunk_rows(df: DataFrame, order_by: Sequence[Column | str], size: int = 100_
 
 
 def exact_quantiles(values: DataFrame, col: str, probs: Sequence[float]) -> tuple[int, list[float | None]]:
-    """Linear-interpolation quantiles (position ``1 + p (n - 1)``) from a distributed sort.
+    """Linear-interpolation quantiles (position ``1 + p (n - 1)``) over all non-null values.
 
-    Only the rows at the needed positions reach the driver.
+    Equal values are counted first, so one common value is one row.  The counts are then
+    split into ranges; their totals say which ranges hold the needed positions, and only
+    those are searched.
     """
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    numbered = global_row_number(v, ["v"])
-    n = numbered.count()
+    counts = v.groupBy("v").agg(F.count(F.lit(1)).alias("k")).repartitionByRange("v")
+    ranges = checkpointed(counts.withColumn("part", F.spark_partition_id()))
+    totals = collect_bounded(ranges.groupBy("part").agg(F.sum("k").alias("k")), MAX_PARTITIONS, "partition counts")
+    ends = list(itertools.accumulate(r["k"] for r in sorted(totals, key=lambda r: r["part"])))
+    parts = sorted(r["part"] for r in totals)
+    n = ends[-1] if ends else 0
     if n == 0:
         return 0, [None for _ in probs]
-    wanted: set[int] = set()
-    spots = []
-    for p in probs:
-        h = 1 + p * (n - 1)
-        lo = int(h // 1)
-        hi = min(lo + 1, n)
-        spots.append((h, lo, hi))
-        wanted.update((lo, hi))
-    rows = numbered.where(F.col("row_num").isin(sorted(wanted))).select("row_num", "v").collect()
-    at = {int(r["row_num"]): float(r["v"]) for r in rows}
+    spots = [1 + p * (n - 1) for p in probs]
+    wanted = sorted({position for h in spots for position in (int(h), min(int(h) + 1, n))})
+    found: dict[int, float] = {}
+    for i, positions in itertools.groupby(wanted, key=lambda position: bisect.bisect_left(ends, position)):
+        before = ends[i - 1] if i else 0
+        last = F.sum("k").over(Window.partitionBy("part").orderBy("v")) + before
+        places = F.array(*[F.lit(position) for position in positions])
+        held = F.filter(places, lambda place: (place > F.col("last") - F.col("k")) & (place <= F.col("last")))
+        rows = ranges.where(F.col("part") == parts[i]).withColumn("last", last).select("v", F.explode(held).alias("place"))
+        found |= {r["place"]: r["v"] for r in rows.collect()}
     out = []
-    for h, lo, hi in spots:
-        frac = h - lo
-        out.append(at[lo] + frac * (at[hi] - at[lo]) if frac > 0 else at[lo])
+    for h in spots:
+        low, high = found[int(h)], found[min(int(h) + 1, n)]
+        out.append(low + (h - int(h)) * (high - low) if h > int(h) else low)
     return n, out
 
 

@@ -9,11 +9,11 @@ category name.
 
 Scale notes: the ranking window runs on the aggregated groups, so a hot
 creative contributes one row per distinct value, not one per delivery row.
-The top-N filters are rank filters Spark turns into a partial
-``WindowGroupLimit`` before the shuffle, so each map task sends at most n
-rows per window partition; the limit threshold is raised to cover the deep
-cut.  The company filter of the deep cut sits on a window partition column
-and is pushed below the window.  The full ranking of every value has no
+Both cuts share one ranking, whose rank filter Spark turns into a partial
+``WindowGroupLimit`` before the shuffle, so each map task sends at most as
+many rows per window partition as the deep cut holds.  Spark does so up to
+``spark.sql.optimizer.windowGroupLimitThreshold``, which ``build_session``
+raises to cover the deep cut.  The full ranking of every value has no
 such limit, so it uses a distributed global order instead of a window, and
 one hot creative is spread over many tasks.
 """
@@ -111,20 +111,19 @@ def top_n_report_frame(
     expanded_category: str = EXPANDED_CATEGORY,
     expanded_name: str = EXPANDED_CATEGORY_NAME,
 ) -> DataFrame:
-    """Regular top-n cut of every category plus the expanded cut of one category, appended."""
-    spark = facts.sparkSession
-    needed = max(n, expanded_n) + 1
-    current = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    if current < needed:
-        spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", str(needed))
-    groups = group_totals_frame(facts)
-    regular = rank_in_group(groups).where(F.col("value_rank") <= n)
-    expanded = (
-        rank_in_group(groups.where(F.col("demographic_category") == expanded_category))
-        .where(F.col("value_rank") <= expanded_n)
-        .withColumn("demographic_category", F.lit(expanded_name))
+    """Regular top-n cut of every category plus the expanded cut of one category.
+
+    Values are ranked once; a row that belongs to both cuts is then listed under both names.
+    """
+    deep = F.col("demographic_category") == expanded_category
+    ranked = rank_in_group(group_totals_frame(facts)).where(F.col("value_rank") <= max(n, expanded_n))
+    cuts = F.array_compact(
+        F.array(
+            F.when(F.col("value_rank") <= n, F.col("demographic_category")),
+            F.when(deep & (F.col("value_rank") <= expanded_n), F.lit(expanded_name)),
+        )
     )
-    both = regular.unionByName(expanded)
+    both = ranked.withColumn("cut", F.explode(cuts)).withColumn("demographic_category", F.col("cut"))
     return with_collapsed_fields(both).select(
         *[F.col(c) for c in REPORT_COLUMNS]
     ).withColumns(

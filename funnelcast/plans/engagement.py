@@ -133,9 +133,12 @@ def clean_store(spark: SparkSession, root: str) -> KeyedStore:
     return KeyedStore(spark, root, keys=CLEAN_SCHEMA.fieldNames(), schema=CLEAN_SCHEMA, partition_by=["event_date"])
 
 
-def engagement_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, de-duplicated engagement rows appended to a date-partitioned clean table."""
-    store = clean_store(spark, f"{new_work_dir(spark, 'engagement_clean')}/clean")
+def engagement_clean_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Valid, de-duplicated engagement rows added to the date-partitioned table at ``root`` (default: a new one).
+
+    Loading the same rows again adds none.
+    """
+    store = clean_store(spark, root or f"{new_work_dir(spark, 'engagement_clean')}/clean")
     store.merge_batch(clean_rows(read_table(spark, data_dir, "engagement_daily")))
     return store.read()
 

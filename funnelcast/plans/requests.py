@@ -46,11 +46,11 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
 def context_keys_frame(log: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     """Keys of the request contexts, gathered per numbered chunk and then merged.
 
-    Both steps are aggregations with map-side combining: a chunk's key set is
+    Only the keys are moved for the numbering, never the values.  Both steps are aggregations with map-side combining: a chunk's key set is
     a handful of rows however many requests it holds.
     """
-    numbered = numbered_requests(log.select(*ORDER, "request_context"), size)
-    per_chunk = map_key_census(numbered, "request_context", ("chunk_id",))
+    keys = log.select(*ORDER, F.map_keys("request_context").alias("keys"))
+    per_chunk = numbered_requests(keys, size).select("chunk_id", F.explode("keys").alias("key")).distinct()
     return per_chunk.select("key").distinct()
 
 
@@ -60,13 +60,16 @@ def request_context_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_store(spark: SparkSession, root: str, schema) -> KeyedStore:
-    """Request table keyed by request id, in hash buckets so a merge rewrites only touched buckets."""
-    return KeyedStore(spark, root, keys=["request_id"], schema=schema, bucket_by=["request_id"], buckets=16)
+    """Request table keyed by request id."""
+    return KeyedStore(spark, root, keys=["request_id"], schema=schema)
 
 
-def request_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request once, merged into a keyed table that a rerun leaves unchanged."""
+def request_log_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each request once, merged into the keyed table at ``root`` (default: a new one).
+
+    Loading the same log again leaves the table's rows unchanged.
+    """
     log = read_table(spark, data_dir, "request_log")
-    store = request_store(spark, f"{new_work_dir(spark, 'request_log')}/requests", log.schema)
+    store = request_store(spark, root or f"{new_work_dir(spark, 'request_log')}/requests", log.schema)
     store.merge_batch(log)
     return store.read()

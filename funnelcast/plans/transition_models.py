@@ -12,9 +12,10 @@ a member in ``src`` moves to ``dst`` the following week:
   each move.
 
 The case table is built once by Spark (windows over pairs, bounded by the
-calendar) and checkpointed; each fit is an MLlib job over it, so the
-dominant origin stage is spread over all executors rather than held by one
-Python worker.  Fits run a few at a time from driver threads.
+calendar) and stored by origin stage, so each fit reads only its own stage's
+rows.  A fit is an MLlib job, so the dominant origin stage is spread over all
+executors rather than held by one Python worker.  Fits run a few at a time
+from driver threads.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 
 from funnelcast.constants import AD_METRICS, MIN_LABEL_SUPPORT
 from funnelcast.operators.vectors import metric_vector
+from funnelcast.plans.sheets import score_sheet_long
 from funnelcast.plans.transitions import PAIR, class_scores, next_week_pairs, pair_partitioned
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table
+from funnelcast.sources.sinks import clustered_for_write
 
 FIT_THREADS = 4
 MAX_PAIRS = 1_000_000
@@ -41,12 +44,19 @@ def holdout_flag(seed: int = 0, test_fraction: float = TEST_FRACTION):
     return bucket < int(test_fraction * 1_000_000)
 
 
+def stored_by_origin(cases: DataFrame) -> DataFrame:
+    """The cases as a stored table in one folder per origin stage."""
+    path = f"{new_work_dir(cases.sparkSession, 'transition_cases')}/cases"
+    clustered_for_write(cases, ["src"]).write.partitionBy("src").parquet(path)
+    return cases.sparkSession.read.schema(cases.schema).parquet(path)
+
+
 def metric_cases(snapshots: DataFrame) -> DataFrame:
-    """Transitions with the origin week's metric vector (nulls as 0) and a held-out flag, checkpointed."""
+    """Transitions with the origin week's metric vector (nulls as 0) and a held-out flag, stored by origin."""
     from pyspark.ml.functions import array_to_vector
 
     moves = next_week_pairs(pair_partitioned(snapshots), keep=AD_METRICS)
-    return checkpointed(
+    return stored_by_origin(
         moves.select(
             *PAIR,
             "period",
@@ -98,11 +108,12 @@ def binary_f_score(scored: DataFrame) -> float:
     return 0.0 if tp == 0 else 100.0 * 2 * tp / (2 * tp + fp + fn)
 
 
-def transition_engagement_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out F-score of a logistic model per stage transition, from the origin week's metrics."""
+def engagement_model_scores(snapshots: DataFrame) -> DataFrame:
+    """Fits and stores a logistic model per transition; returns each one's held-out F-score and case counts."""
     from pyspark.ml.classification import LogisticRegression
 
-    cases = metric_cases(read_table(spark, data_dir, "segment_snapshots"))
+    spark = snapshots.sparkSession
+    cases = metric_cases(snapshots)
     model_dir = new_work_dir(spark, "transition_models")
 
     def fit(item):
@@ -119,6 +130,29 @@ def transition_engagement_models(spark: SparkSession, data_dir: str) -> DataFram
     return spark.createDataFrame(rows, "src int, dst int, n_cases bigint, positives bigint, f_score double")
 
 
+def transition_engagement_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out F-score of a logistic model per stage transition, from the origin week's metrics."""
+    return engagement_model_scores(read_table(spark, data_dir, "segment_snapshots"))
+
+
+def transition_scores_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported scores of each sheet beside those of models fitted to the study panel now."""
+    models = checkpointed(engagement_model_scores(read_table(spark, data_dir, "panel_snapshots")))
+    fitted = [F.struct(*[F.lit(v).alias(k) for k, v in r.asDict().items()]) for r in collect_bounded(models, MAX_PAIRS, "models")]
+    sheets = read_table(spark, data_dir, "score_sheet").select("sheet_id").distinct()
+    # Every sheet is set against the same few models: one list of them beside each sheet's id.
+    modelled = sheets.select("sheet_id", F.inline(F.array(*fitted))) if fitted else models.select(F.lit(0).alias("sheet_id"), "*")
+    scores = score_sheet_long(spark, data_dir).where(F.col("src").isNotNull()).withColumnRenamed("score", "sheet_score")
+    both = scores.unionByName(modelled, allowMissingColumns=True).groupBy("sheet_id", "src", "dst")
+    out = both.agg(
+        F.max("sheet_score").alias("sheet_score"),
+        F.max("n_cases").cast("bigint").alias("n_cases"),
+        F.max("positives").cast("bigint").alias("positives"),
+        F.max("f_score").alias("model_score"),
+    )
+    return out.withColumn("difference", F.col("model_score") - F.col("sheet_score"))
+
+
 def transition_importances(spark: SparkSession, data_dir: str, trees: int = 20, depth: int = 5) -> DataFrame:
     """Whole-number percent importance of each metric per stage transition, from a random forest."""
     from pyspark.ml.classification import RandomForestClassifier
@@ -155,7 +189,7 @@ def history_cases(snapshots: DataFrame, stages: list[int], lags: int = 3, step_d
     onehot = [
         (F.col(f"prev_{k}.s") == F.lit(s)).cast("double") for k in range(1, lags + 1) for s in stages
     ]
-    return checkpointed(
+    return stored_by_origin(
         moves.where(ok).select(
             *PAIR,
             "period",

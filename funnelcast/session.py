@@ -14,6 +14,8 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelcast.constants import EXPANDED_TOP_N
+
 
 def build_session(master: str = "local[*]", app_name: str = "funnelcast", **conf: str) -> SparkSession:
     """Session with the settings the jobs rely on: UTC, ANSI, adaptive execution."""
@@ -25,6 +27,7 @@ def build_session(master: str = "local[*]", app_name: str = "funnelcast", **conf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", str(EXPANDED_TOP_N + 1))
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():

@@ -14,19 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: What stands for a null in text exports.
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = None) -> None:
     """Overwrite a delimited text folder with a header line.
 
     ``n_files`` fixes the file count; otherwise the plan's partitioning decides.
-    Spaces around values stay.  Nulls and empty strings are both written as empty
-    fields and read back as null.
+    Spaces around values stay.  A null is written as ``NULL_MARK``; read with that as
+    ``nullValue``, empty strings stay apart from nulls.
     """
     out = df.repartition(n_files) if n_files else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
-        .option("emptyValue", "")
+        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -1,11 +1,16 @@
 """A keyed parquet table that batches are merged into.
 
-Spark cannot overwrite a folder it is reading in the same job, so a merge
-first writes the merged slices to a staging folder under the store, then
-replaces exactly those partitions of the store (dynamic partition
-overwrite).  Merges are idempotent: merging the same rows again, in any
-batches, leaves the store unchanged, so a retried micro-batch or a rerun job
-cannot double-apply data.
+Every merge writes one new folder that holds only its own batch; nothing stored is read or
+replaced, so a small batch costs little however large the table is.  Reading combines the
+folders into one row per key.  ``compact`` writes the combined rows as one folder now and
+then, to keep reads cheap.
+
+A folder counts from the moment its marker file exists, which is created last and in one
+step: a merge or compaction stopped at any point leaves the table as it was.  Merge rules
+are idempotent, so a batch that arrives again, whole or in other pieces, changes nothing.
+Folders that a compaction has superseded stay on storage for readers that still use them;
+``superseded`` lists them for a clean-up job.  Readers may run at any time; merges and
+compactions of one table run one after another.
 """
 
 from __future__ import annotations
@@ -14,12 +19,10 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from funnelcast.sources.sinks import clustered_for_write
 
-
 MergeFn = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -28,27 +31,32 @@ def keep_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    where, system = _file_system(spark, path)
+    return system.exists(where)
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    where, system = _file_system(spark, path)
+    return sorted(s.getPath().getName() for s in system.listStatus(where)) if system.exists(where) else []
 
 
 class KeyedStore:
-    """Parquet table holding one row per key, partitioned for selective rewrites.
+    """Parquet table with one row per key.
 
-    ``partition_by`` names stored partition columns; ``bucket_by`` adds a
-    hash bucket column over those key columns so that a batch rewrites only
-    the buckets it touches.  ``merge`` combines stored and incoming rows of
-    the touched partitions into one row per key (default: keep one copy).
+    ``merge`` combines rows into one per key; it must give the same result however often and
+    in whatever groups it is applied (default: keep one copy).  ``partition_by`` names key
+    columns to split each folder by, so that filters on them skip files.
+
+    Folders are named ``merges=<first>-<last>`` after the merges they cover, compacted ones with a
+    further part that lets a stopped compaction be tried again.
     """
 
     def __init__(
@@ -58,8 +66,6 @@ class KeyedStore:
         keys: Sequence[str],
         schema: StructType,
         partition_by: Sequence[str] = (),
-        bucket_by: Sequence[str] = (),
-        buckets: int = 0,
         merge: MergeFn = keep_one,
     ) -> None:
         self.spark = spark
@@ -67,69 +73,59 @@ class KeyedStore:
         self.keys = list(keys)
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.bucket_by = list(bucket_by)
-        self.buckets = buckets
         self.merge = merge
-        self.data_path = f"{self.root}/data"
-
-    def _with_bucket(self, df: DataFrame) -> DataFrame:
-        if self.buckets and self.bucket_by:
-            return df.withColumn("_bucket", F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)).cast("int"))
-        return df
 
-    @property
-    def _parts(self) -> list[str]:
-        return self.partition_by + (["_bucket"] if self.buckets and self.bucket_by else [])
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """Finished folders: those that make up the table, and those that a compaction covers."""
+        live: list[str] = []
+        covered: list[str] = []
+        spans = [(*map(int, name.split("-")[:2]), name) for name in _names(self.spark, f"{self.root}/finished")]
+        # By first merge, the widest span first: whatever ends within the span before it is covered.
+        reach = -1
+        for _, last, name in sorted(spans, key=lambda s: (s[0], -s[1])):
+            (live if last > reach else covered).append(name)
+            reach = max(reach, last)
+        return live, covered
+
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/data/merges={name}"
+
+    def superseded(self) -> list[str]:
+        """Paths that no new reader uses any more."""
+        return [self._folder(name) for name in self._folders()[1]]
 
     def read(self) -> DataFrame:
-        """The stored rows with the declared columns (empty before the first merge)."""
-        if not path_exists(self.spark, self.data_path):
+        """The stored rows, one per key (empty before the first merge)."""
+        live = self._folders()[0]
+        if not live:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-
-    def _stored_schema(self) -> StructType:
-        s = StructType(list(self.schema.fields))
-        if self.buckets and self.bucket_by:
-            s = s.add("_bucket", IntegerType())
-        return s
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+        stored = reader.parquet(*[self._folder(name) for name in live])
+        stored = stored.select(*self.schema.fieldNames())
+        # A single folder was merged when it was written.
+        rows = stored if len(live) == 1 else self.merge(stored, self.keys)
+        return rows.select(*self.schema.fieldNames())
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        """Write a folder, then its marker.  A second writer of the same folder fails."""
+        if self.partition_by:
+            rows = clustered_for_write(rows, self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self._folder(name))
+        marker, system = _file_system(self.spark, f"{self.root}/finished/{name}")
+        system.create(marker, False).close()
 
     def merge_batch(self, batch: DataFrame) -> None:
-        """Merge a batch into the store, rewriting only the partitions it touches.
+        """Add a batch to the table.
 
-        The merge groups by the full key, so copies and hot keys are combined
-        map-side before the shuffle; the merged rows are then rebalanced on
-        the stored partition columns, which lets adaptive execution split a
-        large partition (a busy day or week) over several tasks and files.
+        Rows are grouped by the full key, so copies and hot keys combine before the shuffle.
         """
-        parts = self._parts
-        incoming = self._with_bucket(batch.select(*self.schema.fieldNames()))
-        exists = path_exists(self.spark, self.data_path)
-        if exists:
-            stored = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-            if parts:
-                touched = incoming.select(*parts).distinct()
-                # Touched partitions are bounded by the partition columns'
-                # domain (periods, buckets), never by the row count.
-                stored = stored.join(F.broadcast(touched), parts, "left_semi")
-            combined = stored.unionByName(incoming)
-        else:
-            combined = incoming
-        merged = self.merge(combined, self.keys + [p for p in parts if p not in self.keys])
-        if parts:
-            merged = clustered_for_write(merged, parts)
-        if not exists:
-            # Nothing stored yet, so nothing is read back: write the table directly.
-            writer = merged.write.mode("overwrite")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(self.data_path)
-            return
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        writer = staged.write.mode("overwrite")
-        if parts:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-        writer.parquet(self.data_path)
-        _delete_path(self.spark, staging)
+        # Unfinished folders keep their number, so an interrupted merge is never written over.
+        number = 1 + max((int(n.split("-")[1]) for n in _names(self.spark, f"{self.root}/data")), default=-1)
+        self._write(self.merge(batch.select(*self.schema.fieldNames()), self.keys), f"{number:010d}-{number:010d}")
+
+    def compact(self) -> None:
+        """Combine the table's folders into one."""
+        live = self._folders()[0]
+        if len(live) > 1:
+            first, last = live[0].split("-")[0], live[-1].split("-")[1]
+            self._write(self.read(), f"{first}-{last}-{uuid.uuid4().hex[:8]}")

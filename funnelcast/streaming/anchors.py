@@ -34,15 +34,13 @@ def keep_latest(df: DataFrame, keys) -> DataFrame:
 
 
 def anchor_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Anchor table partitioned by metric and hash buckets of the pair."""
+    """Anchor table split by metric."""
     return KeyedStore(
         spark,
         root,
         keys=KEYS,
         schema=ANCHOR_SCHEMA,
         partition_by=["metric"],
-        bucket_by=["account_urn", "member_id"],
-        buckets=16,
         merge=keep_latest,
     )
 

@@ -33,9 +33,7 @@ def keep_earliest(df: DataFrame, keys) -> DataFrame:
 
 
 def key_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(
-        spark, root, keys=["key"], schema=KEY_SCHEMA, bucket_by=["key"], buckets=8, merge=keep_earliest
-    )
+    return KeyedStore(spark, root, keys=["key"], schema=KEY_SCHEMA, merge=keep_earliest)
 
 
 def run_key_stream(

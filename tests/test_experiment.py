@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from funnelcast.constants import PRICE_BLOCKS, PRICE_FACTORS
-from funnelcast.operators.ranking import global_row_number
+from funnelcast.operators.ranking import exact_quantiles, global_row_number
 from funnelcast.operators.stats import f_upper_tail, model_terms, normal_quantile, shapiro_wilk
 from funnelcast.plans import experiment
 
@@ -197,3 +197,12 @@ def test_rank_within_groups_splits_a_hot_group(spark):
     merged = got.merge(pdf, on=["g", "score", "value"], suffixes=("", "_exp"))
     assert len(merged) == len(rows)
     assert (merged.r == merged.r_exp).all()
+
+
+def test_quantiles_with_one_dominant_value(spark):
+    values = [5.0] * 5000 + [float(i) for i in range(300)] + [None] * 7
+    n, got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "price double"), "price", (0, 0.01, 0.25, 0.97, 1))
+    known = np.array([v for v in values if v is not None])
+    assert n == len(known)
+    assert got == pytest.approx(np.quantile(known, (0, 0.01, 0.25, 0.97, 1)))
+    assert exact_quantiles(spark.createDataFrame([], "price double"), "price", (0.5,)) == (0, [None])

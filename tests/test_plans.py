@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from funnelcast.plans import demographics, exposure, transitions
+from funnelcast.plans import demographics, exposure, segments, transitions
 
 
 def _plan(df) -> str:
@@ -41,4 +41,10 @@ def test_transition_reports_shuffle_once_by_pair_before_windows(spark, sf001):
 def test_top_n_limits_groups_before_the_shuffle(spark, sf001):
     facts = spark.read.parquet(f"{sf001}/demographic_daily.parquet")
     plan = _plan(demographics.top_n_report_frame(facts))
-    assert plan.count(", Partial") >= 2 and "WindowGroupLimit" in plan
+    assert plan.count(", Partial") == 1 and "WindowGroupLimit" in plan
+    assert plan.count("Location: InMemoryFileIndex") == 1
+
+
+def test_stage_lift_reads_the_table_once(spark, sf001):
+    snaps = spark.read.parquet(f"{sf001}/segment_snapshots.parquet")
+    assert _plan(segments.stage_metric_lift_frame(snaps)).count("Location: InMemoryFileIndex") == 1

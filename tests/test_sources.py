@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
+import glob
 import io
 import os
 
+from pyspark.sql import functions as F
+
+from funnelcast.plans.engagement import engagement_clean_load
+from funnelcast.plans.requests import request_log_dedup
 from funnelcast.sources import (
     KeyedStore,
     compact_files,
@@ -17,7 +23,7 @@ from funnelcast.sources import (
     write_partitioned,
     write_snapshot,
 )
-from funnelcast.sources.sinks import model_roundtrip
+from funnelcast.sources.sinks import NULL_MARK, model_roundtrip
 
 
 def test_date_range_scan_pushes_filters_and_prunes_columns(spark, sf001):
@@ -89,6 +95,15 @@ def test_clustered_write_splits_by_account_and_sorts(spark, tmp_out):
         assert vals == sorted(vals)
 
 
+def test_text_exports_keep_empty_and_padded_values_apart(spark, tmp_out):
+    rows = [(" acct-1", 1), ("acct-1", 2), ("", 3), (None, 4), ('a|"b"', 5)]
+    df = spark.createDataFrame(rows, "urn string, id int")
+    write_csv(df, f"{tmp_out}/out", sep="|")
+    reader = spark.read.option("header", True).option("sep", "|").option("nullValue", NULL_MARK)
+    back = reader.schema(df.schema).csv(f"{tmp_out}/out")
+    assert {tuple(r) for r in back.collect()} == set(rows)
+
+
 def test_keyed_store_merges_idempotently(spark, tmp_out, sf001):
     snaps = spark.read.parquet(f"{sf001}/segment_snapshots.parquet")
     store = KeyedStore(
@@ -98,10 +113,48 @@ def test_keyed_store_merges_idempotently(spark, tmp_out, sf001):
     store.merge_batch(halves[0])
     store.merge_batch(halves[1])
     store.merge_batch(snaps)
-    got = store.read()
-    expected = snaps.dropDuplicates(["account_id", "member_id", "period"])
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0
+    got = store.read().collect()
+    expected = snaps.dropDuplicates(["account_id", "member_id", "period"]).collect()
+    assert len(got) == len(expected)
+    assert set(got) == set(expected)
+
+
+def _scores(spark, rows):
+    return spark.createDataFrame(rows, "day date, id long, score int")
+
+
+def _highest(df, keys):
+    return df.groupBy(*keys).agg(F.max("score").alias("score"))
+
+
+def test_stopped_merge_leaves_the_store_as_it_was(spark, tmp_out):
+    day = dt.date(2021, 3, 1)
+    schema = _scores(spark, []).schema
+    store = KeyedStore(spark, f"{tmp_out}/store", ["day", "id"], schema, partition_by=["day"], merge=_highest)
+    assert store.read().count() == 0
+    store.merge_batch(_scores(spark, [(day, 1, 5), (None, 2, 7), (day, 1, 6)]))
+    before = {name: os.path.getmtime(name) for name in glob.glob(f"{tmp_out}/store/data/**", recursive=True)}
+    # A merge that stopped after writing rows but before it finished.
+    _scores(spark, [(day, 1, 99)]).write.partitionBy("day").parquet(f"{tmp_out}/store/data/merges=0000000001-0000000001")
+    want = {(day, 1, 6), (None, 2, 7)}
+    assert {tuple(r) for r in store.read().collect()} == want
+    store.merge_batch(_scores(spark, [(day, 3, 1), (day, 1, 2)]))
+    want |= {(day, 3, 1)}
+    assert {tuple(r) for r in store.read().collect()} == want
+    # Nothing written before was touched.
+    assert all(os.path.getmtime(name) == time for name, time in before.items() if os.path.isfile(name))
+    store.compact()
+    assert {tuple(r) for r in store.read().collect()} == want
+    assert len(store.superseded()) == 2
+    store.merge_batch(_scores(spark, [(day, 3, 4)]))
+    assert {tuple(r) for r in store.read().collect()} == want - {(day, 3, 1)} | {(day, 3, 4)}
+
+
+def test_loading_the_same_rows_twice_adds_none(spark, tmp_out, sf0001):
+    for job in (engagement_clean_load, request_log_dedup):
+        root = f"{tmp_out}/{job.__name__}"
+        first = job(spark, sf0001, root).count()
+        assert job(spark, sf0001, root).count() == first > 0
 
 
 def test_model_round_trip(spark, tmp_out):

@@ -10,7 +10,7 @@ from funnelcast.streaming.hourly import read_hourly_totals, run_hourly_stream
 from funnelcast.streaming.anchors import run_anchor_stream
 from funnelcast.plans.exposure import anchors_frame
 from funnelcast.streaming.hourly import classify_rows, hourly_partials, hourly_totals
-from _checks.streaming.jobs import stage_landing
+from funnelcast.streaming.jobs import stage_landing
 
 
 def _rows(df):
@@ -19,7 +19,7 @@ def _rows(df):
 
 def _split_landing(spark, df, order_col, work):
     """Stage the table as 4 files, then expose them to the stream two at a time."""
-    stage_landing(df, order_col, f"{work}/all")
+    stage_landing(df, order_col, f"{work}/all", n_files=4)
     files = sorted(glob.glob(f"{work}/all/part-*.parquet"))
     landing = f"{work}/landing"
     os.makedirs(landing)
@@ -49,6 +49,8 @@ def test_anchor_stream_restart_and_replay(spark, data_root):
     _drop_last_commit(f"{work}/cp")
     store = run_anchor_stream(spark, landing, facts.schema, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
     assert _rows(store.read()) == expected
+    store.compact()
+    assert _rows(store.read()) == expected
 
 
 def test_hourly_stream_replay_does_not_double_count(spark, data_root):
