@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-#: What stands for a null in text exports.
+#: Makes Spark's reader tell quoted empty strings from empty fields, which by default are both null.
 NULL_MARK = "\\N"
 
 
@@ -22,15 +22,14 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = No
     """Overwrite a delimited text folder with a header line.
 
     ``n_files`` fixes the file count; otherwise the plan's partitioning decides.
-    Spaces around values stay.  A null is written as ``NULL_MARK``; read with that as
-    ``nullValue``, empty strings stay apart from nulls.
+    Spaces around values stay.  A null is an empty field and an empty string two quotes;
+    read with ``NULL_MARK`` as ``nullValue`` to keep them apart.
     """
     out = df.repartition(n_files) if n_files else df
     (
         out.write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
-        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
