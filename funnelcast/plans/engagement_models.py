@@ -3,20 +3,17 @@
 Which recency bands predict how many months a pair engages?  The training
 table is the exposure feature table for one metric (total engagements by
 default): 30 band counts as features and the engaged-month label (0 to 12)
-as classes.  All fits are MLlib estimators, so the rows stay on the
-executors; only coefficients, importances and small Gram matrices reach
-the driver.
+as classes.  The rows stay on the executors; only coefficients, importances
+and small matrices reach the driver.
 
-The logistic fits reproduce the usual "C = 1" L2 model on unscaled
-features: MLlib minimises the mean log loss plus ``regParam / 2 * |W|^2``,
-so ``regParam = 1 / n`` gives the summed loss plus ``|W|^2 / 2``.
+The logistic fits are the usual "C = 1" L2 model on unscaled features: the
+summed log loss plus ``|W|^2 / 2``.  All folds are fitted in the same passes.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +21,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.constants import BAND_NAMES, OBJECTIVE_PREFIXES
 from funnelcast.operators.ranking import global_row_number
+from funnelcast.operators.softmax import SoftmaxModel, fit_softmax, held_out_hits
 from funnelcast.plans.exposure import exposure_features_frame
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, right_sized
 
@@ -32,8 +30,7 @@ log = logging.getLogger(__name__)
 FEATURES: tuple[str, ...] = tuple(f"{p}_{b}" for _, p in OBJECTIVE_PREFIXES for b in BAND_NAMES)
 MODEL_METRIC = "total_engagements"
 FOLDS = 10
-MAX_CLASSES = 1_000
-FIT_THREADS = 4
+MAX_CLASSES = 100
 # Bytes per training row: 30 counts stored twice (columns and vector) plus keys.
 ROW_BYTES = 600
 
@@ -68,66 +65,57 @@ def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     return numbered.withColumn("fold", F.pmod(position - 1, F.lit(folds)).cast("int")).drop("_rn")
 
 
-def logistic(n_rows: int, max_iter: int = 5000):
-    """Multinomial L2 logistic regression equal to C = 1 on unscaled features, run to convergence."""
-    from pyspark.ml.classification import LogisticRegression
+def pattern_counts(rows: DataFrame) -> DataFrame:
+    """Equal training rows as one row with their ``count``, stored for repeated passes.
 
-    return LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        family="multinomial",
-        regParam=1.0 / max(n_rows, 1),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-10,
-    )
+    The passes compute far more than they read, so even a small table is spread over all cores.
+    """
+    features = F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features")
+    counted = checkpointed(rows.groupBy("label", "fold", features).count())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return counted if counted.rdd.getNumPartitions() >= cores else checkpointed(counted.repartition(cores))
 
 
-def fit_logistic(rows: DataFrame, n_rows: int, max_iter: int = 5000):
-    """Fit to the optimum; an error, not a worse model, when ``max_iter`` steps do not reach it."""
-    model = logistic(n_rows, max_iter).fit(rows)
-    if model.summary.totalIterations >= max_iter:
-        raise RuntimeError(f"the logistic fit did not converge in {max_iter} iterations")
+def fit_all_rows(patterns: DataFrame) -> SoftmaxModel:
+    """The logistic model of every row."""
+    classes = np.array(_present_classes(patterns), dtype=float)
+    model = SoftmaxModel(classes, np.zeros((len(classes), len(FEATURES) + 1)))
+    fit_softmax(patterns, [model])
     return model
 
 
-def coefficient_rows(model, classes: Sequence[int], fold: int | None = None) -> list[tuple]:
-    """``(fold, class, feature, coefficient)`` for the given classes of a fitted model."""
-    matrix = model.coefficientMatrix.toArray()
-    out = []
-    for c in classes:
-        for j, name in enumerate(FEATURES):
-            out.append((fold, int(c), name, float(matrix[int(c), j])))
-    return out
+def coefficient_rows(model: SoftmaxModel) -> list[tuple]:
+    """``(fold, class, feature, coefficient)`` for the classes of a fitted model."""
+    return [
+        (model.held_out, int(c), name, float(weight))
+        for c, weights in zip(model.classes, model.weights, strict=True)
+        for name, weight in zip(FEATURES, weights[:-1], strict=True)
+    ]
 
 
 def _present_classes(df: DataFrame) -> list[int]:
     return sorted(int(r["label"]) for r in collect_bounded(df.select("label").distinct(), MAX_CLASSES, "classes"))
 
 
-def cross_validate(spark: SparkSession, rows: DataFrame, folds: int = FOLDS):
-    """Fit one model per fold on the other folds; return per-fold accuracy rows and coefficient rows."""
-    folded = with_folds(rows, folds)
-    # The folds are fitted side by side, so a small table needs no more than a task for each.
-    folded = right_sized(checkpointed(folded), rows.count(), ROW_BYTES, min_partitions=1)
-    present = sorted(int(r["fold"]) for r in folded.select("fold").distinct().collect())
+def fit_folds(patterns: DataFrame) -> list[SoftmaxModel]:
+    """One model per fold, fitted on the other folds, starting from the model of all rows."""
+    start = fit_all_rows(patterns)
+    seen = collect_bounded(patterns.select("fold", "label").distinct(), FOLDS * MAX_CLASSES, "classes by fold")
+    models = []
+    for fold in sorted({r["fold"] for r in seen}):
+        present = np.isin(start.classes, [r["label"] for r in seen if r["fold"] != fold])
+        models.append(SoftmaxModel(start.classes[present], start.weights[present], held_out=int(fold)))
+    fit_softmax(patterns, models)
+    return models
 
-    def run(f: int):
-        train = folded.where(F.col("fold") != f)
-        test = folded.where(F.col("fold") == f)
-        n_train = train.count()
-        model = fit_logistic(train, n_train)
-        scored = model.transform(test).agg(
-            F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")
-        ).collect()[0]
-        coefs = coefficient_rows(model, _present_classes(train), f)
-        return (f, int(scored["n"]), float(scored["acc"])), coefs
 
-    with ThreadPoolExecutor(FIT_THREADS) as pool:
-        results = list(pool.map(run, present))
-    return [r for r, _ in results], [c for _, cs in results for c in cs]
+def cross_validate(rows: DataFrame, folds: int = FOLDS) -> tuple[list[tuple], list[tuple]]:
+    """Per-fold accuracy rows and coefficient rows of the models fitted on the other folds."""
+    patterns = pattern_counts(with_folds(rows, folds))
+    models = fit_folds(patterns)
+    hits = held_out_hits(patterns, models) if models else {}
+    accuracy = [(fold, n, right / n) for fold, (n, right) in sorted(hits.items())]
+    return accuracy, [row for model in models for row in coefficient_rows(model)]
 
 
 COEF_SCHEMA = "fold int, class int, feature string, coefficient double"
@@ -135,7 +123,7 @@ COEF_SCHEMA = "fold int, class int, feature string, coefficient double"
 
 def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold accuracy of the multiclass logistic model; fold coefficients and the mean are stored."""
-    accs, coefs = cross_validate(spark, training_table(spark, data_dir))
+    accs, coefs = cross_validate(training_table(spark, data_dir))
     out_dir = new_work_dir(spark, "engagement_level_models")
     spark.createDataFrame(coefs, COEF_SCHEMA).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
     result = spark.createDataFrame(accs, "fold int, n_test bigint, accuracy double")
@@ -147,7 +135,7 @@ def engagement_level_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_coefficient_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold and class, features ranked by signed coefficient, then name, both descending."""
-    _, coefs = cross_validate(spark, training_table(spark, data_dir))
+    _, coefs = cross_validate(training_table(spark, data_dir))
     df = spark.createDataFrame(coefs, COEF_SCHEMA)
     # Each window partition holds the 30 features of one fold and class.
     w = Window.partitionBy("fold", "class").orderBy(F.col("coefficient").desc(), F.col("feature").desc())
@@ -156,10 +144,8 @@ def engagement_coefficient_ranks(spark: SparkSession, data_dir: str) -> DataFram
 
 def engagement_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and population variance of each band's coefficient across the classes present."""
-    rows = training_table(spark, data_dir)
-    n = rows.count()
-    model = fit_logistic(right_sized(rows, n, ROW_BYTES), n)
-    coefs = spark.createDataFrame(coefficient_rows(model, _present_classes(rows)), COEF_SCHEMA)
+    model = fit_all_rows(pattern_counts(training_table(spark, data_dir).withColumn("fold", F.lit(0))))
+    coefs = spark.createDataFrame(coefficient_rows(model), COEF_SCHEMA)
     return coefs.groupBy("feature").agg(
         F.median("coefficient").alias("median"),
         F.avg("coefficient").alias("mean"),

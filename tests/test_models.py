@@ -9,9 +9,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
 
 from funnelcast.constants import AD_METRICS, TRAINING_END, TRAINING_START
+from funnelcast.operators.softmax import SoftmaxModel, fit_softmax
 from funnelcast.plans import engagement_models as em
 from funnelcast.plans import segments, transition_models
 
@@ -40,12 +40,29 @@ def test_logistic_matches_reference_minimiser(spark):
     x = rng.normal(size=(n, d))
     true_w = rng.normal(size=(k, d))
     y = np.argmax(x @ true_w.T + rng.gumbel(size=(n, k)), axis=1)
-    pdf = pd.DataFrame({"label": y.astype(float), "x": list(x)})
-    df = spark.createDataFrame(pdf).select("label", array_to_vector("x").alias("features"))
-    model = em.logistic(n, max_iter=500).setTol(1e-12).fit(df)
-    got = model.coefficientMatrix.toArray()
-    ref = _softmax_l2_gd(x, y, k)
-    np.testing.assert_allclose(got, ref, atol=2e-3)
+    pdf = pd.DataFrame({"label": y.astype(float), "features": list(x), "count": 1, "fold": 0})
+    model = SoftmaxModel(np.arange(3.0), np.zeros((k, d + 1)))
+    fit_softmax(spark.createDataFrame(pdf), [model])
+    np.testing.assert_allclose(model.weights[:, :-1], _softmax_l2_gd(x, y, k), atol=1e-5)
+
+
+def test_fold_models_stand_at_their_optimum(spark, sf001):
+    folded = em.with_folds(em.training_table(spark, sf001))
+    models = em.fit_folds(em.pattern_counts(folded))
+    table = folded.toPandas()
+    hits = {r[0]: r for r in em.cross_validate(em.training_table(spark, sf001))[0]}
+    assert len(models) == 10
+    for model in models:
+        train, test = table[table.fold != model.held_out], table[table.fold == model.held_out]
+        x = np.column_stack([train[list(em.FEATURES)].to_numpy(float), np.ones(len(train))])
+        p = model.probabilities(x)
+        assert model.classes.tolist() == sorted(set(train.label))
+        gradient = (p - (train.label.to_numpy()[:, None] == model.classes)).T @ x
+        gradient[:, :-1] += model.weights[:, :-1]
+        assert np.abs(gradient).max() < 1e-4
+        x = np.column_stack([test[list(em.FEATURES)].to_numpy(float), np.ones(len(test))])
+        right = model.classes[model.probabilities(x).argmax(axis=1)] == test.label
+        assert hits[model.held_out] == (model.held_out, len(test), pytest.approx(right.mean()))
 
 
 def test_folds_are_balanced_within_labels(spark, sf001):
