@@ -270,14 +270,18 @@ def top_engaged_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_engaged_frame(read_table(spark, data_dir, "engagement_daily"))
 
 
-def approx_members_frame(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct members per account and month (HyperLogLog++, mergeable map-side)."""
+def approx_members_frame(facts: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct members per account and month.
+
+    The sketches start as short lists and only grow to ``2 ** precision`` registers with the
+    members they see, so the many small accounts cost little; the standard error is below 1%.
+    """
     return (
         facts.where(F.col("header.member_id").isNotNull())
         .select("account_urn", month_start(partition_date("date_partition")).alias("month"), F.col("header.member_id").alias("member_id"))
         .where(F.col("month").isNotNull())
         .groupBy("account_urn", "month")
-        .agg(F.approx_count_distinct("member_id", rsd).alias("members"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("member_id", precision)).alias("members"))
     )
 
 
