@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -18,22 +18,25 @@ from pyspark.sql import functions as F
 NULL_MARK = "\\N"
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = None) -> None:
-    """Overwrite a delimited text folder with a header line.
+def write_csv(df: DataFrame, path: str, sep: str = ",", n_files: int | None = None) -> int:
+    """Overwrite a delimited text folder with a header line; returns the rows, counted while they are written.
 
     ``n_files`` fixes the file count; otherwise the plan's partitioning decides.
     Spaces around values stay.  A null is an empty field and an empty string two quotes;
     read with ``NULL_MARK`` as ``nullValue`` to keep them apart.
     """
     out = df.repartition(n_files) if n_files else df
+    written = Observation()
     (
-        out.write.mode("overwrite")
+        out.observe(written, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
         .option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return written.get.get("rows", 0)
 
 
 def write_snapshot(
@@ -106,15 +109,17 @@ def compact_files(
     sep: str = "|",
     row_bytes: int = 200,
     target_bytes: int = 256 * 1024 * 1024,
+    rows_in: int | None = None,
 ) -> tuple[int, int]:
     """Rewrite a table into fewer files without the ``drop`` columns.
 
     Without ``n_files`` the count follows the data: about ``target_bytes``
     per file at ``row_bytes`` per row, so a large table is not squeezed
     through one task.  Returns ``(rows_in, rows_out)``, counted from the
-    source and from the written copy, as a load check.
+    source (unless the caller knows ``rows_in``) and from the written copy, as a load check.
     """
-    rows_in = df.count()
+    if rows_in is None:
+        rows_in = df.count()
     files = n_files or max(1, -(-rows_in * row_bytes // target_bytes))
     out = df.drop(*drop).coalesce(files)
     writer = out.write.mode("overwrite").format(fmt)

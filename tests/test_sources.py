@@ -80,6 +80,8 @@ def test_snapshot_glob_and_compaction(spark, tmp_out):
     assert both.count() == 6 and "run_date" in both.columns
     rows_in, rows_out = compact_files(both, os.path.join(tmp_out, "compact"), 1, drop=["account_id"])
     assert rows_in == rows_out == 6
+    assert write_csv(both, os.path.join(tmp_out, "export")) == 6
+    assert write_csv(both.where("account_id < 0"), os.path.join(tmp_out, "empty")) == 0
 
 
 def test_clustered_write_splits_by_account_and_sorts(spark, tmp_out):
