@@ -150,3 +150,32 @@ def test_coefficient_summary_over_present_classes(spark, sf0001):
     got = em.engagement_coefficient_summary(spark, sf0001).toPandas()
     assert sorted(got.feature) == sorted(em.FEATURES)
     assert (got.var_pop >= 0).all()
+
+
+def test_exported_scores_stand_beside_fitted_ones(spark, tmp_out):
+    # Made-up panel: members in stage 0 with many impressions move to stage 1 next week, and always back after it.
+    rng = np.random.default_rng(2)
+    rows, cases, moved = [], 0, 0
+    for member in range(300):
+        stage = 0
+        for week in range(5):
+            impressions = int(rng.integers(0, 100))
+            day = dt.date(2021, 2, 1) + dt.timedelta(days=7 * week)
+            rows.append((1, member, day, stage, impressions, *[0] * (len(AD_METRICS) - 1)))
+            following = int(stage == 0 and impressions > 70)
+            if stage == 0 and week < 4:
+                cases, moved = cases + 1, moved + following
+            stage = following
+    schema = "account_id bigint, member_id bigint, period date, segment int, " + ", ".join(f"{m} bigint" for m in AD_METRICS)
+    spark.createDataFrame(rows + rows[:50], schema).write.parquet(os.path.join(tmp_out, "panel_snapshots.parquet"))
+    dashes = ["-"] * 8
+    sheets = [(1, "0", "-", '"75.5"', *dashes), (2, " 1", "40.0", "-", *dashes)]
+    columns = "sheet_id bigint, src string, " + ", ".join(f"d{i} string" for i in range(10))
+    spark.createDataFrame(sheets, columns).write.parquet(os.path.join(tmp_out, "score_sheet.parquet"))
+    got = {(r.sheet_id, r.src, r.dst): r for r in transition_models.transition_scores_from_sheets(spark, tmp_out).collect()}
+    assert set(got) == {(1, 0, 1), (2, 0, 1), (2, 1, 0)}
+    both, model_only, sheet_only = got[1, 0, 1], got[2, 0, 1], got[2, 1, 0]
+    assert (both.n_cases, both.positives, both.sheet_score) == (cases, moved, 75.5)
+    assert both.model_score > 80 and both.difference == pytest.approx(both.model_score - 75.5)
+    assert model_only.sheet_score is None and model_only.difference is None and model_only.model_score == both.model_score
+    assert sheet_only.sheet_score == 40.0 and sheet_only.n_cases is None and sheet_only.model_score is None
