@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-A trie counts which byte follows each context of up to five bytes in the training texts.  A
+A trie counts which byte follows each context of up to six bytes in the training texts.  A
 byte never seen after the longest context escapes to the next shorter one, with the chance
 of new bytes estimated from how many different ones the context had (absolute discount), and
 bytes that the longer context already ruled out are excluded there.  A shorter context counts
@@ -8,34 +8,43 @@ a byte once for each longer one it followed, as it is only asked where those fai
 mass only depends on the context escaped from, so the whole trie becomes lookup tables, and a
 text's score is the sum of one table entry per byte.
 
-Texts are read as lower-case words with single spaces and an end mark.  Counting runs over
-all training texts.  The trie sent to the tasks keeps every string that makes up at least
-one part in ``resolution`` of the training bytes, so at most that many strings of a length;
-what it leaves out counts as escapes.  For comparison each text also gets the score of a
-smoothed word model, whose rare words are looked up by a join instead.
+Texts are read as lower-case words with single spaces and an end mark.  Every string of the
+training texts counts, however rare, so the trie grows with them and is never held in one
+place: its strings are dealt out by the last ``TAIL`` bytes of their context.  The distinct
+strings of each block of texts visit the groups that can score them, and the scores return to
+the block.  Only strings of up to ``TAIL`` bytes go to every task.  For comparison each text
+also gets the score of a smoothed word model, whose rare words are looked up by a join.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from funnelcast.llm.common import per_text, words_of
+from funnelcast.llm.common import words_of
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, ship_package
 
-ORDER = 5
+ORDER = 6
 END = b"\n"
 #: Taken off every count; the sum over a context's bytes is its chance of a new one.
 DISCOUNT = 0.3
-#: Bytes of text handled at a time, and entries gathered before they are passed on.
+#: Strings whose contexts end in the same bytes are kept together; there are at most 2^16 strings of this length.
+TAIL = 2
+#: Bytes of text handled at a time, bytes scored together, and entries gathered before they are passed on.
 PIECE_BYTES = 1_000_000
-FLUSH_ENTRIES = 1_500_000
+BLOCK_BYTES = 16_000_000
+FLUSH_ENTRIES = 3_000_000
 #: Words with at least this share of all tokens are sent to the tasks; there can be no more of them than its inverse.
 COMMON_WORD_SHARE = 2.0**-17
 
@@ -69,22 +78,50 @@ def _bodies(piece: list[list[bytes]]) -> list[bytes]:
     return [b" ".join(words) + END for words in piece]
 
 
-_COUNTS = pa.schema([("word", pa.binary()), ("code", pa.int64()), ("n", pa.int64())])
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned numbers as compressed differences, which are small between sorted codes."""
+    return zlib.compress(np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of all parts in order, with the sums of their counts."""
+    if not parts:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    codes, where = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
+    return codes, np.bincount(where, np.concatenate([part[1] for part in parts])).astype(np.uint64)
+
+
+def by_tail(codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The codes and counts in up to 256 groups, by the last ``TAIL`` bytes of the context."""
+    tails = (codes >> np.uint64(8)) & _mask(TAIL)
+    groups = ((tails * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
+    order = np.argsort(groups, kind="stable")
+    ends = np.cumsum(np.bincount(groups, minlength=256))
+    for group, places in enumerate(np.split(order, ends[:-1])):
+        if len(places):
+            yield group, codes[places], counts[places]
+
+
+_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("group", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (end mark included) and of byte strings, gathered over the partition."""
+    """Counts of words (end mark included), and packed counts of byte strings by group."""
     words: Counter = Counter()
-    codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def passed_on() -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(list(words.values()), pa.int64())],
-            schema=_COUNTS,
-        )
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(codes), pa.binary()), pa.array(codes.view(np.int64)), pa.array(counts)], schema=_COUNTS
-        )
+        rows = [{"word": word, "n": n} for word, n in words.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
+        rows = [{"group": g, "codes": pack(codes), "counts": pack(n)} for g, codes, n in by_tail(*merged(parts))]
+        yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
+        words.clear()
+        parts.clear()
 
     for batch in batches:
         texts = (value.as_py() for value in batch.column("text"))
@@ -92,13 +129,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text_words in piece:
                 words.update(text_words)
             words[END] += len(piece)
-            new, n = np.unique(context_codes(_bodies(piece))[0], return_counts=True)
-            codes, where = np.unique(np.concatenate([codes, new]), return_inverse=True)
-            counts = np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
-            if len(codes) + len(words) > FLUSH_ENTRIES:
+            parts.append(np.unique(context_codes(_bodies(piece))[0], return_counts=True))
+            if sum(len(codes) for codes, _ in parts) + len(words) > FLUSH_ENTRIES:
                 yield from passed_on()
-                words.clear()
-                codes, counts = codes[:0], counts[:0]
     yield from passed_on()
 
 
@@ -150,90 +183,159 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, np.where(found, at, 0)
 
 
-def build_trie(strings: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
-    """Tables from the kept strings (codes, counts by length 1 up) and contexts (codes, totals by length 0 up)."""
+def string_counts(codes: np.ndarray, counts: np.ndarray, shortest: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Strings of each length from ``shortest`` up (codes, counts), from the distinct longest ones.
+
+    The longest count occurrences, the others once for every byte that stood before them.
+    """
+    strings = [(codes, counts.astype(float))]
+    for length in range(ORDER, shortest - 1, -1):
+        codes, n = np.unique(codes & _mask(length), return_counts=True)
+        strings.append((codes, n.astype(float)))
+    return strings[::-1]
+
+
+def build_trie(strings: list[tuple[np.ndarray, np.ndarray]]) -> Trie:
+    """Tables from all strings (codes, counts by length 1 up) that share their contexts' last bytes."""
     log = lambda x: np.log10(np.maximum(x, 1e-300))
-    parts = []
-    for (codes, counts), (nodes, totals) in zip(strings, contexts, strict=True):
-        _, parent = _find(nodes, codes >> np.uint64(8))
-        parts.append((parent, np.bincount(parent, counts, len(nodes)), np.bincount(parent, minlength=len(nodes))))
-    logs = []
-    for order, (nodes, totals) in enumerate(contexts):
-        parent, kept, distinct = parts[order]
-        columns = [log(totals), log((DISCOUNT * distinct + totals - kept) / np.maximum(totals, 1))]
+    filled = lambda table: table if len(table) else np.zeros((1, *table.shape[1:]))  # place 0 stands for strings not found
+    contexts, logs = [], []
+    for order, (codes, counts) in enumerate(strings):
+        nodes, parent = np.unique(codes >> np.uint64(8), return_inverse=True)
+        totals, distinct = np.bincount(parent, counts, len(nodes)), np.bincount(parent, minlength=len(nodes))
+        columns = [log(totals), log(DISCOUNT * distinct / np.maximum(totals, 1))]
         if order:
             shorter, short_counts = strings[order - 1]
-            _, up = _find(contexts[order - 1][0], nodes & _mask(order - 1))
-            _, short = _find(shorter, strings[order][0] & _mask(order))
-            ruled_out = np.bincount(parent, short_counts[short], len(nodes))
-            rest = contexts[order - 1][1][up] - ruled_out
-            missing = contexts[order - 1][1][up] - parts[order - 1][1][up]
-            new = DISCOUNT * (parts[order - 1][2][up] - distinct) + missing
+            short_nodes, short_totals, short_distinct = contexts[-1]
+            _, up = _find(short_nodes, nodes & _mask(order - 1))
+            _, short = _find(shorter, codes & _mask(order))
+            rest = short_totals[up] - np.bincount(parent, short_counts[short], len(nodes))
+            new = DISCOUNT * (short_distinct[up] - distinct)
             columns += [log(rest), np.where(rest > 0, log(new / np.maximum(rest, 1)), 0.0)]
         else:
             columns += [np.zeros(len(nodes))] * 2
-        logs.append(np.stack(columns, axis=1))
+        contexts.append((nodes, totals, distinct))
+        logs.append(filled(np.stack(columns, axis=1)))
     return Trie(
         [codes for codes, _ in strings],
-        [log(counts - DISCOUNT) for _, counts in strings],
-        [nodes for nodes, _ in contexts],
+        [filled(log(counts - DISCOUNT)) for _, counts in strings],
+        [nodes for nodes, _, _ in contexts],
         logs,
         -float(np.log10(max(1, 256 - len(strings[0][0])))),
     )
 
 
-def train_trie(codes: DataFrame, resolution: int) -> Trie:
-    """The trie of all counted strings (``code``, ``n``) above one part in ``resolution``."""
-    masks = F.array(*(F.lit((1 << (8 * i)) - 1).cast("long") for i in range(1, ORDER + 2)))
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("length")
-    # Each string counts once for every byte that stood before it; the longest ones count occurrences.
-    strings = (
-        codes.select("code", "n", lengths)
-        .select("length", F.col("code").bitwiseAND(F.get(masks, F.col("length") - 1)).alias("code"), "n",
-                F.when(F.col("length") <= ORDER, F.col("code").bitwiseAND(F.get(masks, F.col("length")))).alias("longer"))
-        .groupBy("length", "code", "longer")
-        .agg(F.sum("n").alias("total"))
-        .groupBy("length", "code")
-        .agg(F.sum("total").alias("total"), F.sum(F.when(F.col("longer").isNull(), F.col("total")).otherwise(1)).alias("n"))
-    )
-    strings = checkpointed(strings)
-    all_bytes = strings.where("length = 1").agg(F.sum("total")).first()[0] or 0
-    contexts = strings.groupBy((F.col("length") - 1).alias("length"), F.expr("shiftright(code, 8)").alias("code")).agg(
-        F.sum("total").alias("total"), F.sum("n").alias("n")
-    )
-    often = F.col("total") * F.lit(resolution) >= F.lit(all_bytes)
+def _beginnings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct strings one byte longer than ``TAIL`` in each batch of packed codes."""
+    for batch in batches:
+        found = [np.unique(unpack(codes.as_py()) & _mask(TAIL + 1), return_counts=True)[0] for codes in batch.column("codes")]
+        codes = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], names=["code"])
+
+
+def short_strings(packed: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All strings of up to ``TAIL`` bytes with their counts, by length."""
+    longer = packed.select("codes").mapInArrow(_beginnings, "code long").distinct()
+    rows = longer.groupBy(F.col("code").bitwiseAND((1 << 8 * TAIL) - 1).alias("code")).count().collect()
+    rows.sort()
+    codes = np.array([row[0] for row in rows], np.uint64)
+    strings = [(codes, np.array([row[1] for row in rows], float))]
+    for length in range(TAIL - 1, 0, -1):
+        codes, n = np.unique(codes & _mask(length), return_counts=True)
+        strings.append((codes, n.astype(float)))
+    return strings[::-1]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows (``kept``, ``text``) with the number of their block, and each block's distinct strings by group."""
+    first, read, block = TaskContext.get().partitionId() << 32, 0, 0
+    names = ["kept", "text", "block", "group", "codes"]
+    parts: list[np.ndarray] = []
+
+    def strings(kind: pa.DataType) -> pa.RecordBatch:
+        codes = np.unique(np.concatenate(parts), return_counts=True)[0]
+        rows = [(group, pack(own)) for group, own, _ in by_tail(codes, codes)]
+        n = len(rows)
+        columns = [pa.nulls(n, kind), pa.nulls(n, pa.string()), pa.array([first + block] * n, pa.int64())]
+        columns += [pa.array([row[0] for row in rows], pa.int32()), pa.array([row[1] for row in rows], pa.binary())]
+        parts.clear()
+        return pa.RecordBatch.from_arrays(columns, names=names)
 
-    def tables(counted: DataFrame, first: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        kept = counted.where(often).select("length", "code", "n").toArrow()
-        length, code, n = (kept.column(i).to_numpy() for i in range(3))
-        order = np.argsort(code)
-        length, code, n = length[order], code[order].astype(np.uint64), n[order].astype(float)
-        return [(code[length == i], n[length == i]) for i in range(first, first + ORDER + 1)]
+    for batch in batches:
+        kind = batch.schema.field(0).type
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+        numbers = (read + np.cumsum(sizes) - sizes) // BLOCK_BYTES
+        read += int(sizes.sum())
+        for number in np.unique(numbers).tolist():
+            if number != block and parts:
+                yield strings(kind)
+            block = number
+            start, end = np.searchsorted(numbers, [number, number + 1]).tolist()
+            own = batch.slice(start, end - start)
+            n = own.num_rows
+            columns = [*own.columns, pa.array([first + block] * n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            for piece in _pieces(value.as_py() for value in own.column(1)):
+                parts.append(np.unique(context_codes(_bodies(piece))[0], return_counts=True)[0])
+    if parts:
+        yield strings(kind)
+
+
+def _group_scorer(short: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores the blocks' strings; each group's training counts come before them and have no block."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, trie = None, [], None
+        for batch in batches:
+            groups, blocks = batch.column("group").to_numpy(), batch.column("block")
+            kinds = groups * 2 + blocks.is_valid().to_numpy(zero_copy_only=False)
+            for rows in np.split(np.arange(len(kinds)), np.flatnonzero(np.diff(kinds)) + 1):
+                if not len(rows):
+                    continue
+                start, n = int(rows[0]), len(rows)
+                if groups[start] != current:
+                    current, parts, trie = groups[start], [], None
+                packed = batch.column("codes").slice(start, n)
+                codes = [unpack(value.as_py()) for value in packed]
+                if kinds[start] % 2 == 0:
+                    parts += zip(codes, (unpack(value.as_py()) for value in batch.column("counts").slice(start, n)), strict=True)
+                    continue
+                if trie is None:
+                    trie, parts = build_trie(short + string_counts(*merged(parts), TAIL + 1)), []
+                scores = [trie.score(own).astype(np.float32).tobytes() for own in codes]
+                yield pa.RecordBatch.from_arrays(
+                    [blocks.slice(start, n), packed, pa.array(scores, pa.binary())], names=["block", "codes", "scores"]
+                )
 
-    return build_trie(tables(strings, 1), tables(contexts, 0))
+    return run
 
 
-def _scorer(trie: Trie, common: dict[bytes, float]) -> Callable[[list[str | None]], dict[str, list]]:
+def _block_scorer(common: dict[bytes, float], schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Per text: tokens, trie score, the word model's sum over common words, and the other words."""
 
-    def run(texts: list[str | None]) -> dict[str, list]:
+    def run(rows: pa.Table, scored: pa.Table) -> pa.Table:
+        table = np.concatenate([unpack(value.as_py()) for value in scored.column("codes")])
+        scores = np.concatenate([np.frombuffer(value.as_py(), np.float32) for value in scored.column("scores")])
+        order = np.argsort(table)
+        table, scores = table[order], scores[order].astype(float)
         out: dict[str, list] = {"n_tokens": [], "score": [], "common_score": [], "rare": []}
-        for piece in _pieces(texts):
+        for piece in _pieces(value.as_py() for value in rows.column("text")):
             codes, starts = context_codes(_bodies(piece))
             distinct, where = np.unique(codes, return_inverse=True)
-            out["score"] += np.add.reduceat(trie.score(distinct)[where], starts).tolist()
+            out["score"] += np.add.reduceat(scores[np.searchsorted(table, distinct)][where], starts).tolist()
             for words in piece:
                 words.append(END)
                 found = [common.get(word) for word in words]
                 out["n_tokens"].append(len(words))
                 out["common_score"].append(sum(x for x in found if x is not None))
                 out["rare"].append([word for word, x in zip(words, found, strict=True) if x is None])
-        return out
+        columns = [rows.column("kept"), *(pa.array(out[name], schema.field(name).type) for name in schema.names[1:])]
+        return pa.Table.from_arrays(columns, names=schema.names)
 
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], resolution: int = 1 << 22) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, keep: list[str]) -> DataFrame:
     """Scores every document's text by a trie and a word model of the ``training`` texts.
 
     Returns the ``keep`` columns, ``n_tokens`` (words and the end), ``n_known`` (seen in
@@ -241,26 +343,40 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], resolutio
     ``score`` (trie), both as log10 probability.  Null texts count as empty.
     """
     ship_package(docs.sparkSession)
-    counted = (
-        training.select(F.col("text").cast("string").alias("text"))
-        .mapInArrow(_count, "word binary, code long, n long")
-        .groupBy("word", "code")
-        .agg(F.sum("n").alias("n"))
+    counted = checkpointed(
+        training.select(F.col("text").cast("string").alias("text")).mapInArrow(
+            _count, "word binary, n long, group int, codes binary, counts binary"
+        )
     )
-    counted = checkpointed(counted)
-    vocabulary = counted.where("word is not null").select("word", "n")
-    size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = size
-    trie = train_trie(counted.where("code is not null").select("code", "n"), resolution)
+    packed = counted.where("codes is not null")
+    vocabulary = checkpointed(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = F.col("n") >= F.lit(tokens * COMMON_WORD_SHARE)
     frequent = collect_bounded(vocabulary.where(is_common), int(1 / COMMON_WORD_SHARE), "common words")
     common = {bytes(row.word): float(np.log10(row.n + 0.5)) for row in frequent}
 
-    path = new_work_dir(docs.sparkSession, "text-scores")
-    per_text(
-        docs, keep, _scorer(trie, common), "n_tokens long, score double, common_score double, rare array<binary>"
+    spark = docs.sparkSession
+    rows = docs.select(F.struct(*keep).alias("kept"), F.col("text").cast("string").alias("text"))
+    folder = new_work_dir(spark, "text-blocks")
+    kept = StructType().add("kept", rows.schema["kept"].dataType)
+    schema = StructType([*kept]).add("text", "string").add("block", "long").add("group", "integer").add("codes", "binary")
+    rows.mapInArrow(_blocks, schema).write.option("compression", "zstd").parquet(folder)
+    blocks = spark.read.schema(schema).parquet(folder)
+    scores = (
+        packed.select("group", F.lit(None).cast("long").alias("block"), "codes", "counts")
+        .unionByName(blocks.where("codes is not null").select("group", "block", "codes"), allowMissingColumns=True)
+        .repartition("group")
+        .sortWithinPartitions("group", F.col("block").asc_nulls_first())
+        .mapInArrow(_group_scorer(short_strings(packed)), "block long, codes binary, scores binary")
+    )
+    made = StructType.fromDDL("n_tokens long, score double, common_score double, rare array<binary>")
+    out = StructType([*kept, *made])
+    texts = blocks.where("codes is null").select("kept", "text", "block")
+    path = new_work_dir(spark, "text-scores")
+    texts.groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(
+        _block_scorer(common, to_arrow_schema(out)), out
     ).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    scored = docs.sparkSession.read.parquet(path)
+    scored = spark.read.parquet(path)
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(vocabulary.where(~is_common), "word", "left")
@@ -269,7 +385,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str], resolutio
     )
     each = float(np.log10(tokens + 0.5 * (distinct + 1)))
     return scored.drop("rare").join(rare, "row", "left").select(
-        *keep,
+        "kept.*",
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -11,7 +11,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,15 +118,31 @@ def test_trie_gives_probabilities_and_word_model_matches(spark, odd):
     assert row.n_tokens == 9 and row.train_tokens == total and row.n_known == sum(counts[w] > 0 for w in words)
     assert math.isclose(row.base_score, base) and row.base_score < row.score < 0
     assert len(rows) == 49
-    pairs = language_model._count([pa.RecordBatch.from_pydict({"text": ["abracadabra", None]})])
-    codes = next(b for b in pairs if b.column(1).null_count == 0 and b.num_rows)
-    table = spark.createDataFrame(list(zip(*(codes.column(i).to_pylist() for i in (1, 2)), strict=True)), "code long, n long")
-    trie = language_model.train_trie(table, 1 << 22)
-    for context in (b"\n\n\n\n\n", b"\n\nabr", b"zzzzz"):
+    codes = language_model.context_codes([b"abracadabra\n", b"\n"])[0]
+    trie = language_model.build_trie(language_model.string_counts(*np.unique(codes, return_counts=True)))
+    for context in (b"\n\n\n\n\n\n", b"\n\n\nabr", b"zzzzzz", b"\n\n\n\n\n", b"\n\nabr", b"zzzzz"):
         following = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
         assert math.isclose((10 ** trie.score(following)).sum(), 1.0, rel_tol=1e-9)
 
 
+def test_trie_keeps_rare_strings_and_equals_one_built_in_one_place(spark):
+    rng = random.Random(8)
+    common = "the cat sat on the mat " * 250_000
+    rows = [(i, "".join(rng.choices("abcdefgh  ", k=300)), "a") for i in range(40)] + [(40, common, "a"), (41, "xyzzyq", "a")]
+    docs = documents(spark, rows)
+    training = docs.where("doc_id % 2 = 0 or doc_id = 41")
+    bodies = [b" ".join(language_model.words_of(r.text)) + b"\n" for r in training.collect()]
+    codes = language_model.context_codes(bodies)[0]
+    trie = language_model.build_trie(language_model.string_counts(*np.unique(codes, return_counts=True)))
+    got = {r.doc_id: r.score for r in language_model.score_texts(docs, training, ["doc_id"]).collect()}
+    assert len(got) == 42
+    for doc_id, text, _ in rows:
+        body = b" ".join(language_model.words_of(text)) + b"\n"
+        assert math.isclose(got[doc_id], trie.score(language_model.context_codes([body])[0]).sum(), rel_tol=1e-5)
+    # Seen once among 5.7 million bytes, and still known after its first letters.
+    assert got[41] > -9
+
+
 def test_quality_learns_from_good_and_unlabelled_text(spark, odd):
     rng = random.Random(1)
     plain = lambda: " ".join(rng.choice("alpha beta gamma delta omega sigma kappa".split()) + rng.choice(["", ",", "."]) for _ in range(80))
