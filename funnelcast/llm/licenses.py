@@ -1,8 +1,11 @@
 """Licences of files, from their own notices or from the nearest directory that states one.
 
-Every line of every file is compared with short licence notices by the cosine of TF-IDF
-weights, with document frequencies counted over all files.  A line can only come near a
-notice when it shares some of the notice's heaviest words, which leaves few lines to weigh.
+Lines and paragraphs of every file are compared with the notices that licences ask for, and
+whole licence files with the full licence texts, by the cosine of TF-IDF weights.  Document
+frequencies of all terms are counted over all files.  Years and holders of copyright lines are
+left out first, as they differ from file to file.  A stretch can only come near a notice when
+it shares some of the notice's heaviest words, which leaves few stretches to weigh.  SPDX tags
+are taken as they stand.
 
 A licence file (LICENSE, LICENCE, COPYING or NOTICE, with any ending) speaks for its
 directory.  Files without a notice of their own take the licence of the nearest directory
@@ -11,8 +14,10 @@ at or above theirs that has one, found by joining directories with their ancesto
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
+from importlib.resources import files as package_files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +38,35 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("proprietary", "All rights reserved"),
+    ("MIT", "MIT License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at"""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *(
+        (f"{short}-{version}", f"""This {work} is free software; you can redistribute it and/or modify it under the terms of the
+        GNU {name} as published by the Free Software Foundation; either version {version.removesuffix(".0")} of the License, or
+        (at your option) any later version.""")
+        for short, name, versions in (
+            ("GPL", "General Public License", ("2.0", "3.0")),
+            ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+            ("AGPL", "Affero General Public License", ("3.0",)),
+        )
+        for version in versions
+        for work in ("program", "library")
+    ),
 )
+#: Licences whose whole text also stands at the head of files.
+SHORT_TEXTS = ("MIT", "BSD-2-Clause", "BSD-3-Clause")
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)\b"
 _SEPARATORS = r"[^a-z0-9]+"
+_HOLDER = (
+    r"(?im)\bcopyright[ \t]+(?:\(c\)|\u00a9|\d{4})[^\n]*?"
+    r"(?=\ball rights reserved|\blicen[sc]ed under|\breleased under|\bthis |\bpermission is|\buse of this|$)"
+)
+_COMMENT_MARK = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)?[ \t]*"
+_SPDX = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]+)"
 
 
 def _terms(text: Column) -> Column:
@@ -46,59 +77,101 @@ def _notice_terms(notice: str) -> Counter:
     return Counter("".join(c if c.isascii() and c.isalnum() else " " for c in notice.lower()).split())
 
 
+def licence_texts() -> list[tuple[str, str]]:
+    """The full texts of licences by SPDX identifier."""
+    folder = package_files("funnelcast.llm") / "licence_texts"
+    return sorted((entry.name.removesuffix(".txt"), entry.read_text("utf-8")) for entry in folder.iterdir())
+
+
+def _similar(stretches: DataFrame, templates: list[tuple[str, Counter]], frequencies: DataFrame, weight: dict, total: int, threshold: float) -> DataFrame:
+    """The best template of each ``stretch`` with cosine of at least ``threshold``."""
+    rows = []
+    for number, (licence, terms) in enumerate(templates):
+        norm = math.sqrt(sum((n * weight[term]) ** 2 for term, n in terms.items()))
+        rows += [(number, licence, term, n * weight[term] / norm) for term, n in terms.items()]
+    schema = "template int, licence string, term string, template_weight double"
+    template_weights = F.broadcast(stretches.sparkSession.createDataFrame(rows, schema))
+    # Equal stretches are weighed once.
+    weighed = (
+        stretches.select("stretch")
+        .distinct()
+        .select("stretch", F.explode(_terms(F.col("stretch"))).alias("term"))
+        .groupBy("stretch", "term")
+        .agg(F.count("*").alias("n"))
+        .join(frequencies, "term", "left")
+        .withColumn("weight", F.col("n") * (1 + F.log(F.lit(1.0 + total) / (1 + F.coalesce("files", F.lit(0))))))
+    )
+    norms = weighed.groupBy("stretch").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return (
+        weighed.join(template_weights, "term")
+        .groupBy("stretch", "template", "licence")
+        .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot"))
+        .join(norms, "stretch")
+        .select("stretch", _match(F.col("licence"), F.col("dot") / F.col("norm")))
+        .where(F.col("match.similarity") >= threshold)
+        .groupBy("stretch")
+        .agg(F.max("match").alias("match"))
+    )
+
+
+def _match(licence: Column, similarity: Column) -> Column:
+    """Matches in order: reserved rights stand beside many licences, so they only speak where nothing else does."""
+    return F.struct((licence != "proprietary").alias("grants"), similarity.alias("similarity"), licence.alias("licence")).alias("match")
+
+
 def notice_lines(files: DataFrame, threshold: float = 0.8, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """The best notice of each file (``path``, ``text``) with cosine of at least ``threshold``: ``path, licence, similarity``."""
-    spark = files.sparkSession
-    counted = [(licence, _notice_terms(notice)) for licence, notice in notices]
-    vocabulary = sorted({term for _, terms in counted for term in terms})
+    """The best licence of each file (``path``, ``text``) with cosine of at least ``threshold``: ``path, licence, similarity``."""
+    full = licence_texts()
+    whole = [(licence, _notice_terms(text)) for licence, text in full]
+    # The paragraphs that grant permission tell short licences apart.
+    short = [(licence, part) for licence, text in full if licence in SHORT_TEXTS for part in text.split("\n\n") if "ermi" in part]
+    counted = [(licence, _notice_terms(notice)) for licence, notice in (*notices, *short)]
+    vocabulary = sorted({term for _, terms in counted + whole for term in terms})
     texts = files.select("path", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    known = F.array(*map(F.lit, vocabulary))
-    frequencies = dict(
-        texts.select(F.explode(F.array_intersect(_terms(F.col("text")), known)).alias("term")).groupBy("term").count().collect()
+    frequencies = checkpointed(
+        texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
     )
+    known = dict(frequencies.where(F.col("term").isin(vocabulary)).collect())
     total = files.count()
-    weight = {term: 1 + math.log((1 + total) / (1 + frequencies.get(term, 0))) for term in vocabulary}
-    unknown = 1 + math.log(1 + total)
-    rows, telling = [], set()
-    for number, (licence, terms) in enumerate(counted):
+    weight = {term: 1 + math.log((1 + total) / (1 + known.get(term, 0))) for term in vocabulary}
+    telling, shares = set(), []
+    for _, terms in counted:
         squares = {term: (n * weight[term]) ** 2 for term, n in terms.items()}
-        norm = sum(squares.values())
-        rows += [(number, licence, term, n * weight[term] / math.sqrt(norm)) for term, n in terms.items()]
+        shares.append([{"term": term, "share": square / sum(squares.values())} for term, square in squares.items()])
         # Without any of the heaviest terms, what is left of the notice cannot reach the threshold.
-        left = norm
+        left = norm = sum(squares.values())
         for term in sorted(squares, key=squares.get, reverse=True):
             if left < threshold**2 * norm:
                 break
             telling.add(term)
             left -= squares[term]
-    notice_weights = F.broadcast(spark.createDataFrame(rows, "notice int, licence string, term string, notice_weight double"))
-    term_weights = F.broadcast(spark.createDataFrame(list(weight.items()), "term string, weight double"))
-
-    lines = texts.select("path", F.explode(F.split("text", r"\n")).alias("line")).where(
-        F.col("line").rlike(r"(?i)(?<![a-z0-9])(" + "|".join(sorted(telling)) + r")(?![a-z0-9])")
-    )
-    # Equal lines are weighed once.
-    weighed = (
-        lines.select("line")
-        .distinct()
-        .select("line", F.explode(_terms(F.col("line"))).alias("term"))
-        .groupBy("line", "term")
-        .count()
-        .join(term_weights, "term", "left")
-        .withColumn("weight", F.col("count") * F.coalesce("weight", F.lit(unknown)))
-    )
-    norms = weighed.groupBy("line").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    best = (
-        weighed.join(notice_weights, "term")
-        .groupBy("line", "notice", "licence")
-        .agg(F.sum(F.col("weight") * F.col("notice_weight")).alias("dot"))
-        .join(norms, "line")
-        .select("line", F.struct((F.col("dot") / F.col("norm")).alias("similarity"), "licence").alias("match"))
-        .where(F.col("match.similarity") >= threshold)
-        .groupBy("line")
-        .agg(F.max("match").alias("match"))
+    tells = r"(?i)(?<![a-z0-9])(" + "|".join(sorted(telling)) + r")(?![a-z0-9])"
+
+    # The cosine is at most the root of the share of a notice's squared weights whose terms the stretch has.
+    notice_shares = F.from_json(F.lit(json.dumps(shares)), "array<array<struct<term: string, share: double>>>")
+    words = F.array_intersect(_terms(F.col("stretch")), F.array(*map(F.lit, sorted({term for _, terms in counted for term in terms}))))
+
+    def covered(own: Column) -> Column:
+        shared = lambda word: F.when(F.array_contains(F.col("words"), word["term"]), word["share"]).otherwise(0.0)
+        return F.aggregate(own, F.lit(0.0), lambda total, word: total + shared(word)) >= threshold**2 - 1e-9
+
+    plain = F.regexp_replace(F.regexp_replace("text", _COMMENT_MARK, ""), _HOLDER, "")
+    stretches = (
+        texts.where(F.col("text").rlike(tells))
+        .select("path", plain.alias("text"))
+        .select("path", F.explode(F.array_union(F.split("text", r"\n"), F.split("text", r"\n\s*\n"))).alias("stretch"))
+        .where(F.col("stretch").rlike(tells))
+        .withColumn("words", words)
+        .where(F.exists(notice_shares, covered))
+        .drop("words")
     )
-    return lines.join(best, "line").groupBy("path").agg(F.max("match").alias("match")).select("path", "match.licence", "match.similarity")
+    licence_files = texts.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)).select("path", plain.alias("stretch"))
+    tagged = texts.select("path", F.regexp_extract("text", _SPDX, 1).alias("licence")).where("licence != ''")
+    found = tagged.select("path", _match(F.col("licence"), F.lit(1.0)))
+    for part, templates in ((stretches, counted), (licence_files, whole)):
+        best = _similar(part, templates, frequencies, weight, total, threshold)
+        found = found.unionByName(part.join(best, "stretch").select("path", "match"))
+    return found.groupBy("path").agg(F.max("match").alias("match")).select("path", "match.licence", "match.similarity")
 
 
 def _directory(path: Column) -> Column:

@@ -18,7 +18,7 @@ from funnelcast.llm import language_model, simhash
 from funnelcast.llm.components import connected_components
 from funnelcast.llm.decontamination import find_benchmark_items, infix_distance
 from funnelcast.llm.exact_dedup import equal_text_groups
-from funnelcast.llm.licenses import scan_licenses
+from funnelcast.llm.licenses import licence_texts, scan_licenses
 from funnelcast.llm.mixing import cyclic_weights, mix_sources
 from funnelcast.llm.quality import score_quality, train_quality
 from funnelcast.llm.secret_scan import find_secrets, scan_secrets
@@ -219,3 +219,18 @@ def test_licences_come_from_notices_and_directories(spark):
     got = {r.path: (r.licence, r.stated_in) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c.py": ("MIT", "a"), "a/b/d.py": ("CC-BY-4.0", "a/b/d.py"),
                    "e.py": (None, None), "": (None, None), "a2/f.py": (None, None)}
+
+
+def test_licences_of_real_headers_and_licence_files(spark):
+    # The holders are made up for the test.
+    gpl = """# frobnicate - turns knobs\n#\n# Copyright (C) 2020 Acme\n#
+# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n\nprint()"""
+    full = dict(licence_texts())
+    files = {f"{name}/LICENSE": ("Copyright (c) 2020 Acme Inc.\nAll rights reserved.\n\n" + text, name) for name, text in full.items()}
+    files |= {"BSD-3-Clause/src/a.c": ("int x;", "BSD-3-Clause"), "gpl.py": (gpl, "GPL-3.0"), "tag.c": ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+              "one.py": ("Copyright 2020 Acme. Licensed under the Apache License, Version 2.0", "Apache-2.0"),
+              "own.py": ("Copyright (c) 2020 Acme Inc. All rights reserved.", "proprietary"), "title": ("MIT License", "MIT"), "none.py": ("print(license)", None)}
+    rows = [(path, text) for path, (text, _) in files.items()] + [(f"x/{i}", f"other words {i}") for i in range(300)]
+    got = {r.path: r.licence for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: got[path] for path in files} == {path: licence for path, (_, licence) in files.items()}
