@@ -3,7 +3,7 @@
 Two layers find spans in every whole text.  The first matches three fixed shapes: a
 credential-like name followed by a value (``assign``), cloud access key ids (``access``)
 and long hexadecimal strings (``hex``).  The second reads the text as assignments: each
-``name = literal``, ``name: literal`` or ``name => literal`` becomes a pair, a name that is
+``name = literal``, ``name: literal``, ``name => literal`` or ``name: type = literal`` becomes a pair, a name that is
 assigned another name takes over that one's literal, and a literal counts as a secret
 (``literal``) when its target name is sensitive and the literal could be a credential.
 
@@ -34,6 +34,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;()\[\]{}]+))""")
+_TYPE = r"""(?:&(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[A-Za-z_][\w.]*(?:[<\[][^=\n"'(){};]{0,200}[>\]])?[?!]?"""
+#: What stands between the colon of a typed declaration and its value.
+_TYPED = re.compile(rf"[ \t]*{_TYPE}(?:[ \t]*\|[ \t]*{_TYPE})*[ \t]*=(?![=>~])")
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 _IDENTIFIER = re.compile(r"[A-Za-z_$][\w.$-]*\Z", re.ASCII)
 
@@ -83,6 +86,8 @@ def assignments(text: str) -> Iterator[tuple[str, str, int, int, bool]]:
             start -= 1
         if start == end or text.startswith(("=", "/"), at):
             continue
+        if op.group() == ":" and (typed := _TYPED.match(text, at)) is not None:
+            at = typed.end()
         value = _VALUE.match(text, at)
         if value is not None:
             group = value.lastindex

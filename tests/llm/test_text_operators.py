@@ -179,6 +179,17 @@ def test_secrets_follow_names(odd):
     assert scan_secrets(odd).count() == 9
 
 
+@pytest.mark.parametrize(
+    "declaration",
+    ['password: str = "%s"', 'const apiKey: string = "%s";', "val dbPassword: String? = '%s'", 'static SECRET_KEY: &\'static str = "%s";',
+     'auth_token: Optional[str] = "%s"', 'let token: string | null = "%s"'],
+)
+def test_secrets_of_typed_declarations(declaration):
+    secret = "q8Zr51mmXtPw"  # made up for the test
+    text = declaration % secret
+    assert ("literal", secret) in {(kind, text[a:b]) for a, kind, b in find_secrets(text)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é</p>" * 400
     rows = [(1, "http://a/\r\nx%", big), (2, "u", big), (3, None, "tiny"), (4, "u", "tiny"), (5, "u", None), (None, "u", big)]
