@@ -1,57 +1,20 @@
-"""Members ranked by how likely they are to reach each other funnel stage.
+"""Members ranked by how likely they are to reach each other funnel stage, and why.
 
 For every origin stage and later stage there is a logistic model from a week's metrics.  All
-of them are fitted together by Newton's method: one pass over the cases sums the loss,
-gradient and curvature of every model, and the driver takes the steps from these sums, which
-hold a few hundred numbers a model whatever the number of cases.  Newton's method does not
-depend on the scale of the metrics, so raw counts need some ten passes.
+of them are fitted in the same passes over the snapshots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.constants import AD_METRICS
+from funnelcast.operators.logistic import fit_binary_models, log_odds, model_table
 from funnelcast.operators.ranking import rank_within_groups
 from funnelcast.operators.vectors import metric_vector
 from funnelcast.plans.transitions import MAX_STAGES, PAIR, pair_partitioned
-from funnelcast.session import checkpointed, collect_bounded, read_table, ship_package, small_table
-
-MAX_PASSES = 200
-#: A model is done when a full step would lower its loss by less than this share.
-TOLERANCE = 1e-12
-
-
-@dataclass
-class Model:
-    """Intercept and weights of one model, and the step that is being tried from them."""
-
-    at: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(1))
-    loss: float = np.inf
-    done: bool = False
-
-    def update(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
-        """Take the tried step, or half of it next time if the loss rose; the intercept has no penalty."""
-        tried = self.at + self.step
-        penalty = np.r_[0.0, np.ones(len(tried) - 1)]
-        loss += 0.5 * float(penalty @ tried**2)
-        if loss > self.loss * (1 + TOLERANCE):
-            self.step = self.step / 2
-            self.done = not np.any(np.abs(self.step) > 1e-12 * (1 + np.abs(self.at)))
-            return
-        self.at, self.loss = tried, loss
-        gradient = gradient + penalty * tried
-        curvature = curvature + np.diag(penalty)
-        scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 1e-12))
-        self.step = -scale * np.linalg.lstsq(curvature * np.outer(scale, scale), scale * gradient, rcond=None)[0]
-        self.done = abs(float(gradient @ self.step)) <= TOLERANCE * (1 + loss)
+from funnelcast.session import checkpointed, collect_bounded, read_table, small_table
 
 
 def later_stage_rows(snapshots: DataFrame, stages: list[int]) -> DataFrame:
@@ -69,73 +32,43 @@ def later_stage_rows(snapshots: DataFrame, stages: list[int]) -> DataFrame:
     return rows.withColumn("reached", reached).drop("later")
 
 
-def _loss_sums(cases: DataFrame, stages: list[int], weights: dict[int, dict[int, np.ndarray]]) -> dict:
-    """Per (src, dst): loss, gradient and curvature over all cases at the given weights, as one flat array."""
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for src, group in batch.groupby("src"):
-                if src not in weights:
-                    continue
-                x = np.column_stack([np.ones(len(group)), np.stack(group["x"].to_numpy())])
-                reached = np.stack(group["reached"].to_numpy())
-                for dst, w in weights[src].items():
-                    z, y = x @ w, reached[:, stages.index(dst)]
-                    p = np.exp(-np.logaddexp(0, -z))
-                    parts = (np.logaddexp(0, z) - y * z).sum(), x.T @ (p - y), ((x * (p * (1 - p))[:, None]).T @ x).ravel()
-                    sums[src, dst] = sums.get((src, dst), 0.0) + np.concatenate([np.atleast_1d(v) for v in parts])
-        for (src, dst), values in sums.items():
-            yield pd.DataFrame({"src": src, "dst": dst, "pos": np.arange(len(values)), "value": values})
-
-    sums = cases.mapInPandas(partial, "src int, dst int, pos int, value double")
-    by_place = sums.groupBy("src", "dst", "pos").agg(F.sum("value").alias("value"))
-    in_order = F.array_sort(F.collect_list(F.struct("pos", "value"))).getField("value")
-    lists = by_place.groupBy("src", "dst").agg(in_order.alias("values"))
-    return {(r["src"], r["dst"]): np.array(r["values"]) for r in collect_bounded(lists, MAX_STAGES**2, "stage models")}
-
-
-def fit_later_stage_models(cases: DataFrame, stages: list[int]) -> dict[tuple[int, int], np.ndarray]:
-    """Intercept and weights per (src, dst) whose cases include both labels.
-
-    Each minimises the summed log loss plus half the squared norm of its weights.
-    """
-    ship_package(cases.sparkSession)
-    positives = F.array(*[F.sum(F.col("reached")[i]) for i in range(len(stages))])
-    counts = cases.groupBy("src").agg(F.count(F.lit(1)).alias("n"), positives.alias("positives"))
-    models = {
-        (r["src"], dst): Model(np.zeros(1 + len(AD_METRICS)), np.zeros(1 + len(AD_METRICS)))
-        for r in collect_bounded(counts, MAX_STAGES, "stages")
-        for dst, k in zip(stages, r["positives"])
-        if dst != r["src"] and 0 < k < r["n"]
-    }
-    for _ in range(MAX_PASSES):
-        weights: dict[int, dict[int, np.ndarray]] = {}
-        for (src, dst), model in models.items():
-            if not model.done:
-                weights.setdefault(src, {})[dst] = model.at + model.step
-        if not weights:
-            return {key: model.at for key, model in models.items()}
-        size = 1 + len(AD_METRICS)
-        for key, sums in _loss_sums(cases, stages, weights).items():
-            models[key].update(float(sums[0]), sums[1 : 1 + size], sums[1 + size :].reshape(size, size))
-    raise RuntimeError(f"the models did not converge in {MAX_PASSES} passes")
-
-
-def member_transition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair's probability of reaching each other stage, from its latest week, ranked per move."""
+def scored_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every counted row of the stored snapshots, and the fitted models of reaching each other stage."""
     snapshots = read_table(spark, data_dir, "segment_snapshots")
     found = collect_bounded(snapshots.select("segment").where("segment is not null").distinct(), MAX_STAGES, "stages")
     stages = sorted(r["segment"] for r in found)
     rows = checkpointed(later_stage_rows(snapshots, stages))
-    fitted = fit_later_stage_models(rows.where(~F.col("latest")), stages)
-    weights = [(src, dst, float(w[0]), w[1:].tolist()) for (src, dst), w in fitted.items()]
-    models = spark.createDataFrame(weights, "src int, dst int, base double, weights array<double>")
-    scored = rows.where("latest").join(small_table(models, MAX_STAGES**2, "stage models"), "src")
-    terms = F.zip_with("x", "weights", lambda a, b: a * b)
-    z = F.aggregate(terms, F.col("base"), lambda total, term: total + term)
-    scored = scored.select(*PAIR, "src", "dst", (1 / (1 + F.exp(-z))).alias("probability"))
+    return rows, model_table(spark, fit_binary_models(rows.where(~F.col("latest")), stages))
+
+
+def member_transition_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair's probability of reaching each other stage, from its latest week, ranked per move."""
+    rows, models = scored_members(spark, data_dir)
+    scored = rows.where("latest").join(models, "src")
+    scored = scored.select(*PAIR, "src", "dst", (1 / (1 + F.exp(-log_odds()))).alias("probability"))
     order = [F.col("probability").desc(), *[F.col(c).asc() for c in PAIR]]
     return rank_within_groups(scored, ["src", "dst"], order, "rank").select(
         *PAIR, "src", "dst", "probability", F.col("rank").cast("bigint")
     )
+
+
+def member_transition_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each metric of a pair's latest week raises or lowers its log odds of reaching each other stage.
+
+    A contribution is measured from the mean of the metric over all cases that the models of
+    the pair's stage learnt from, so an average member has none.
+    """
+    rows, models = scored_members(spark, data_dir)
+    means = F.array(*[F.avg(F.col("x")[i]) for i in range(len(AD_METRICS))])
+    means = rows.where("not latest").groupBy("src").agg(means.alias("means"))
+    models = models.join(small_table(means, MAX_STAGES, "stages"), "src")
+    explained = rows.where("latest").join(F.broadcast(models), "src")
+    parts = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.col("x")[i].cast("bigint").alias("value"),
+            (F.col("weights")[i] * (F.col("x")[i] - F.col("means")[i])).alias("contribution"),
+        )
+        for i, metric in enumerate(AD_METRICS)
+    ]
+    return explained.select(*PAIR, "src", "dst", F.inline(F.array(*parts)))

@@ -5,31 +5,35 @@ support (at least 20 cases of each label), one classifier predicts whether
 a member in ``src`` moves to ``dst`` the following week:
 
 - from the origin week's fourteen metrics (logistic regression, scored by the
-  F-score of the positive label on held-out cases, models kept on storage);
+  F-score of the positive label on held-out cases, coefficients stored as a table);
 - from the member's three previous weekly stages (one-hot categories,
   logistic regression, support-weighted precision, recall and F-score);
 - tree ensembles on the metrics, whose importances say which metrics drive
   each move.
 
 The case table is built once by Spark (windows over pairs, bounded by the
-calendar) and stored by origin stage, so each fit reads only its own stage's
-rows.  A fit is an MLlib job, so the dominant origin stage is spread over all
-executors rather than held by one Python worker.  Fits run a few at a time
-from driver threads.
+calendar).  All logistic models are fitted in the same passes over it and
+scored in one more.  Cases of the stage-history models differ only in their
+stages, so they are counted first, and the passes read a few thousand rows
+whatever the number of members.  The forests are one MLlib job per move, over
+cases stored by origin stage, so the dominant stage is spread over all executors.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.constants import AD_METRICS, MIN_LABEL_SUPPORT
+from funnelcast.operators.logistic import fit_binary_models, model_table, score_binary_models
 from funnelcast.operators.vectors import metric_vector
 from funnelcast.plans.sheets import score_sheet_long
-from funnelcast.plans.transitions import PAIR, class_scores, next_week_pairs, pair_partitioned
+from funnelcast.plans.transitions import PAIR, next_week_pairs, pair_partitioned
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table
 from funnelcast.sources.sinks import clustered_for_write
 
@@ -70,7 +74,8 @@ def metric_cases(snapshots: DataFrame) -> DataFrame:
 
 def eligible_transitions(cases: DataFrame, min_support: int = MIN_LABEL_SUPPORT) -> list[tuple[int, int, int, int]]:
     """``(src, dst, n_cases, positives)`` for every dst != src with enough cases of both labels."""
-    per_pair = cases.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
+    n = F.col("n") if "n" in cases.columns else F.lit(1)
+    per_pair = cases.groupBy("src", "dst").agg(F.sum(n).alias("k"))
     rows = collect_bounded(per_pair, MAX_PAIRS, "stage pairs")
     totals: dict[int, int] = {}
     for r in rows:
@@ -97,37 +102,33 @@ def _run_all(items: list, fn: Callable) -> list:
         return list(pool.map(fn, items))
 
 
-def binary_f_score(scored: DataFrame) -> float:
-    """F-score of the positive label, in percent (0 when nothing is predicted or present)."""
-    r = scored.agg(
-        F.count_if((F.col("prediction") == 1) & (F.col("label") == 1)).alias("tp"),
-        F.count_if((F.col("prediction") == 1) & (F.col("label") == 0)).alias("fp"),
-        F.count_if((F.col("prediction") == 0) & (F.col("label") == 1)).alias("fn"),
-    ).collect()[0]
-    tp, fp, fn = int(r["tp"]), int(r["fp"]), int(r["fn"])
-    return 0.0 if tp == 0 else 100.0 * 2 * tp / (2 * tp + fp + fn)
+def fit_and_score(cases: DataFrame, name: str) -> DataFrame:
+    """Fits a logistic model per eligible move to the cases not held out, and scores it on the others.
 
+    ``cases`` is a stored table of ``src``, ``dst``, ``x``, ``held_out`` and ``n``.  The fitted
+    models are written to a table of that ``name``.  A move whose training cases all have one
+    label gets a model that never foretells it.
+    """
+    spark = cases.sparkSession
+    eligible = {(src, dst): (n, p) for src, dst, n, p in eligible_transitions(cases)}
+    outcomes = sorted({dst for _, dst in eligible})
+    reached = F.array(*[(F.col("dst") == dst).cast("double") for dst in outcomes])
+    fitted = fit_binary_models(cases.where("not held_out").withColumn("reached", reached), outcomes, eligible) if eligible else {}
+    never = {key: np.array([-1.0]) for key in eligible if key not in fitted}
+    models = model_table(spark, fitted | never)
+    models.write.parquet(f"{new_work_dir(spark, name)}/models")
+    rows = [(*key, *counts) for key, counts in eligible.items()]
+    counts = spark.createDataFrame(rows, "src int, dst int, n_cases bigint, positives bigint")
+    return counts.join(score_binary_models(cases.where("held_out"), models), ["src", "dst"], "left")
 
-def engagement_model_scores(snapshots: DataFrame) -> DataFrame:
-    """Fits and stores a logistic model per transition; returns each one's held-out F-score and case counts."""
-    from pyspark.ml.classification import LogisticRegression
-
-    spark = snapshots.sparkSession
-    cases = metric_cases(snapshots)
-    model_dir = new_work_dir(spark, "transition_models")
-
-    def fit(item):
-        src, dst, n, p = item
-        data = _labelled(cases, src, dst)
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(
-            data.where(~F.col("held_out"))
-        )
-        model.write().overwrite().save(f"{model_dir}/src={src}/dst={dst}")
-        f = binary_f_score(model.transform(data.where(F.col("held_out"))))
-        return (src, dst, n, p, f)
 
-    rows = _run_all(eligible_transitions(cases), fit)
-    return spark.createDataFrame(rows, "src int, dst int, n_cases bigint, positives bigint, f_score double")
+def engagement_model_scores(snapshots: DataFrame) -> DataFrame:
+    """Held-out F-score and case counts of a logistic model per transition, from the origin week's metrics."""
+    moves = next_week_pairs(pair_partitioned(snapshots), keep=AD_METRICS)
+    x = metric_vector(AD_METRICS).alias("x")
+    cases = checkpointed(moves.select("src", "dst", x, holdout_flag().alias("held_out"), F.lit(1).cast("long").alias("n")))
+    scores = fit_and_score(cases, "transition_models")
+    return scores.select("src", "dst", "n_cases", "positives", F.coalesce("f_score", F.lit(0.0)).alias("f_score"))
 
 
 def transition_engagement_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,56 +176,31 @@ def transition_importances(spark: SparkSession, data_dir: str, trees: int = 20,
 
 
 def history_cases(snapshots: DataFrame, stages: list[int], lags: int = 3, step_days: int = 7) -> DataFrame:
-    """Transitions whose pair also has rows 7, 14 and 21 days earlier, with those stages one-hot encoded."""
-    from pyspark.ml.functions import array_to_vector
+    """Counts of the transitions whose pair also has rows 7, 14 and 21 days earlier, by all their stages.
 
+    ``x`` has a 0 or 1 per earlier week and stage.
+    """
     counted = pair_partitioned(snapshots)
     w = Window.partitionBy(*PAIR).orderBy("period")
     prev = [F.lag(F.struct(F.col("period").alias("p"), F.col("segment").alias("s")), k).over(w) for k in range(1, lags + 1)]
-    with_prev = counted.select(*PAIR, "period", "segment", *[p.alias(f"prev_{k}") for k, p in enumerate(prev, 1)])
-    moves = next_week_pairs(with_prev, step_days, keep=[f"prev_{k}" for k in range(1, lags + 1)])
-    ok = F.lit(True)
-    for k in range(1, lags + 1):
-        ok = ok & (F.col(f"prev_{k}.p") == F.date_sub(F.col("period"), step_days * k))
-    onehot = [
-        (F.col(f"prev_{k}.s") == F.lit(s)).cast("double") for k in range(1, lags + 1) for s in stages
-    ]
-    return stored_by_origin(
-        moves.where(ok).select(
-            *PAIR,
-            "period",
-            "src",
-            "dst",
-            array_to_vector(F.array(*onehot)).alias("features"),
-            holdout_flag().alias("held_out"),
-        )
-    )
+    names = [f"prev_{k}" for k in range(1, lags + 1)]
+    with_prev = counted.select(*PAIR, "period", "segment", *[p.alias(name) for name, p in zip(names, prev, strict=True)])
+    moves = next_week_pairs(with_prev, step_days, keep=names)
+    unbroken = [F.col(f"{name}.p") == F.date_sub("period", step_days * k) for k, name in enumerate(names, 1)]
+    earlier = [F.col(f"{name}.s").alias(name) for name in names]
+    known = moves.where(functools.reduce(Column.__and__, unbroken)).withColumn("held_out", holdout_flag())
+    counts = known.groupBy("src", "dst", "held_out", *earlier).agg(F.count("*").alias("n"))
+    onehot = [(F.col(name) == stage).cast("double") for name in names for stage in stages]
+    return counts.select("src", "dst", "held_out", "n", F.array(*onehot).alias("x"))
 
 
 def stage_history_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage transition, a logistic model on the three previous stages; held-out weighted scores."""
-    from pyspark.ml.classification import LogisticRegression
-
     snaps = read_table(spark, data_dir, "segment_snapshots")
     stage_rows = collect_bounded(
         snaps.where(F.col("segment").isNotNull()).select("segment").distinct(), 1_000, "stage ids"
     )
     stages = sorted(int(r["segment"]) for r in stage_rows)
-    cases = history_cases(snaps, stages)
-
-    def fit(item):
-        src, dst, n, _ = item
-        data = _labelled(cases, src, dst)
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100).fit(
-            data.where(~F.col("held_out"))
-        )
-        scored = model.transform(data.where(F.col("held_out")))
-        r = class_scores(scored, [], "label", "prediction").collect()
-        if not r:
-            return (src, dst, n, None, None, None)
-        return (src, dst, n, float(r[0]["precision"]), float(r[0]["recall"]), float(r[0]["f_score"]))
-
-    rows = _run_all(eligible_transitions(cases), fit)
-    return spark.createDataFrame(
-        rows, "src int, dst int, n_cases bigint, precision double, recall double, f_score double"
-    )
+    scores = fit_and_score(checkpointed(history_cases(snaps, stages)), "stage_history_models")
+    weighted = [F.col(f"weighted_{score}").alias(score) for score in ("precision", "recall", "f_score")]
+    return scores.select("src", "dst", "n_cases", *weighted)

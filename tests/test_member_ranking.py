@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from funnelcast.plans.member_ranking import fit_later_stage_models, later_stage_rows, member_transition_ranking
+from funnelcast.operators.logistic import fit_binary_models
+from funnelcast.plans.member_ranking import later_stage_rows, member_transition_explanations, member_transition_ranking
 from funnelcast.session import read_table
 
 
@@ -12,7 +13,7 @@ def test_fitted_models_have_no_gradient_left(spark, sf001):
     snapshots = read_table(spark, sf001, "segment_snapshots")
     stages = sorted(r[0] for r in snapshots.select("segment").where("segment is not null").distinct().collect())
     cases = later_stage_rows(snapshots, stages).where("not latest").cache()
-    models = fit_later_stage_models(cases, stages)
+    models = fit_binary_models(cases, stages)
     table = cases.toPandas()
     eligible = 0
     for src, group in table.groupby("src"):
@@ -37,3 +38,15 @@ def test_every_pair_is_ranked_once_per_stage(spark, sf0001):
     for _, group in got.groupby(["src", "dst"]):
         ordered = group.sort_values(["probability", "account_id", "member_id"], ascending=[False, True, True])
         assert list(ordered["rank"]) == list(range(1, len(group) + 1))
+
+
+def test_contributions_add_up_to_the_log_odds(spark, sf0001):
+    key = ["account_id", "member_id", "src", "dst"]
+    parts = member_transition_explanations(spark, sf0001).toPandas()
+    assert not parts.duplicated([*key, "metric"]).any()
+    ranked = member_transition_ranking(spark, sf0001).toPandas().set_index(key)["probability"]
+    total = parts.groupby(key)["contribution"].sum()
+    assert len(total) * 14 == len(parts) and total.index.sort_values().equals(ranked.index.sort_values())
+    constant = np.log(ranked / (1 - ranked)) - total
+    spread = constant.groupby(["src", "dst"]).agg(lambda values: values.max() - values.min())
+    assert spread.max() < 1e-6
