@@ -57,6 +57,22 @@ def global_row_number(
     )
 
 
+def running_total(df: DataFrame, order_by: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of the whole-number column ``amount`` over all rows up to this one, in the order given.
+
+    Rows equal in every order key share a total.  As in ``global_row_number``, rows are split
+    into ranges of the order, and only the totals of the ranges come to the driver.
+    """
+    ranges = checkpointed(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    sums = ranges.groupBy("_range").agg(F.sum(amount).alias("total"))
+    totals = sorted(map(tuple, collect_bounded(sums, MAX_PARTITIONS, "ranges")))
+    before = itertools.accumulate((total for _, total in totals), initial=0)
+    offsets = [(number, start) for (number, _), start in zip(totals, before)]
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_range int, _start long"))
+    inside = F.sum(amount).over(Window.partitionBy("_range").orderBy(*order_by))
+    return ranges.join(starts, "_range").withColumn(name, F.col("_start") + inside).drop("_range", "_start")
+
+
 def chunk_rows(df: DataFrame, order_by: Sequence[Column | str], size: int = 100_000) -> DataFrame:
     """Number rows globally and assign ``chunk_id = floor((row_num - 1) / size)``, chunks from 0."""
     numbered = global_row_number(df, order_by)

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelcast.operators.ranking import chunk_rows
+from funnelcast.operators.ranking import chunk_rows, global_row_number
 from funnelcast.session import new_work_dir, read_table
+from funnelcast.sources.readers import scan_orc
 from funnelcast.sources.store import KeyedStore
 
 ORDER = ("logged_at", "request_id")
@@ -59,6 +60,34 @@ def request_context_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return context_keys_frame(read_table(spark, data_dir, "request_log"))
 
 
+def context_features(entries: DataFrame) -> DataFrame:
+    """Every distinct ``key`` and ``value`` with its count of ``requests``, numbered from 0, the most frequent first."""
+    counts = entries.where("key is not null").groupBy("key", "value").agg(F.count("*").alias("requests"))
+    numbered = global_row_number(counts, [F.desc("requests"), "key", "value"], "number")
+    return numbered.select((F.col("number") - 1).cast("int").alias("number"), "key", "value", "requests")
+
+
+def request_feature_frame(log: DataFrame, features_path: str) -> DataFrame:
+    """Each request once, with the sorted numbers of the features in its context; stores the feature list.
+
+    A request without entries, or with null values only, has an empty list.
+    """
+    once = log.select("request_id", "request_context").dropDuplicates(["request_id"])
+    entries = once.select("request_id", F.explode_outer("request_context"))
+    entries = entries.withColumn("key", F.when(F.col("value").isNotNull(), F.col("key")))
+    context_features(entries).write.parquet(features_path)
+    features = log.sparkSession.read.parquet(features_path).select("number", "key", "value")
+    found = entries.join(features, ["key", "value"], "left")
+    return found.groupBy("request_id").agg(F.array_sort(F.collect_list("number")).alias("features"))
+
+
+def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log's contexts as numbered features, read from an ORC copy of the log."""
+    log, root = read_table(spark, data_dir, "request_log"), new_work_dir(spark, "request_features")
+    log.write.orc(f"{root}/log")
+    return request_feature_frame(scan_orc(spark, f"{root}/log", log.schema), f"{root}/features")
+
+
 def request_store(spark: SparkSession, root: str, schema) -> KeyedStore:
     """Request table keyed by request id."""
     return KeyedStore(spark, root, keys=["request_id"], schema=schema)

@@ -16,13 +16,15 @@ stages x stages rows per period before any unpartitioned step.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.constants import AD_METRICS
-from funnelcast.plans.segments import counted_snapshots, percent_of_total
+from funnelcast.plans.segments import MAX_PERIODS, counted_snapshots, percent_of_total
 from funnelcast.plans.sheets import lookup_labels
 from funnelcast.session import collect_bounded, read_table
 
@@ -255,3 +257,36 @@ def stage_engagement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = moves.select("src", "dst", F.explode(shown).alias("engagement")).groupBy("src", "engagement", "dst")
     counts = counts.agg(F.count(F.lit(1)).alias("transitions"))
     return counts.withColumn("percent", percent_of_total(counts, "transitions", ("src", "engagement")))
+
+
+def population_forecast(snapshots: DataFrame, weeks: int = 52) -> DataFrame:
+    """Expected pairs per stage for every week from the latest period on, if moves keep their shares.
+
+    Snapshots are counted per period and stage, and per move; the forecast itself only needs
+    these counts.  A stage that no transition leaves keeps its pairs.
+    """
+    spark = snapshots.sparkSession
+    sizes = counted_snapshots(snapshots).groupBy("period", "segment").agg(F.count("*").alias("pairs"))
+    found = collect_bounded(sizes, MAX_STAGES * MAX_PERIODS, "stage sizes")
+    stages = sorted({r["segment"] for r in found})
+    place = {stage: i for i, stage in enumerate(stages)}
+    moves = np.zeros((len(stages), len(stages)))
+    for r in collect_bounded(move_counts(snapshots), MAX_STAGES**2, "moves"):
+        moves[place[r["src"]], place[r["dst"]]] = r["transitions"]
+    moves += np.diag(moves.sum(axis=1) == 0)
+    shares = moves / moves.sum(axis=1, keepdims=True)
+    latest = max((r["period"] for r in found), default=None)
+    members = np.zeros(len(stages))
+    for r in found:
+        members[place[r["segment"]]] += r["pairs"] if r["period"] == latest else 0
+    rows = []
+    for week in range(weeks + 1 if stages else 0):
+        period = latest + dt.timedelta(weeks=week)
+        rows += [(period, week, stage, float(n)) for stage, n in zip(stages, members, strict=True)]
+        members = members @ shares
+    return spark.createDataFrame(rows, "period date, weeks_ahead int, segment int, members double")
+
+
+def stage_population_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members per funnel stage over the coming year if they keep moving as they have."""
+    return population_forecast(read_table(spark, data_dir, "segment_snapshots"))

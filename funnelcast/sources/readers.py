@@ -111,7 +111,17 @@ def scan_glob(
     return reader.load(pattern)
 
 
-def sql_view(df: DataFrame, name: str, sql: str) -> DataFrame:
-    """Register ``df`` as a temporary view and run a query over it."""
+def sql_view(df: DataFrame, name: str, sql: str, **parameters: object) -> DataFrame:
+    """Register ``df`` as a temporary view and run a query over it, with its ``:name`` parameters bound as values."""
     df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(sql)
+    return df.sparkSession.sql(sql, args=parameters)
+
+
+def scan_dates(spark: SparkSession, path: str, dates: DataFrame, date_column: str) -> DataFrame:
+    """Rows of a table partitioned by ``date_column`` whose date is in the column of that name of ``dates``.
+
+    The dates are read while the query runs, and only their folders are.  Spark prunes by a
+    joined table only where that table is filtered, so null dates are left out by comparison.
+    """
+    wanted = dates.select(date_column).where(F.col(date_column) > F.lit("0001-01-01").cast("date")).distinct()
+    return spark.read.parquet(path).join(F.broadcast(wanted), date_column, "left_semi")

@@ -12,7 +12,7 @@ import pytest
 
 from funnelcast.constants import PRICE_BLOCKS, PRICE_FACTORS
 from funnelcast.operators.ranking import exact_quantiles, global_row_number
-from funnelcast.operators.stats import f_upper_tail, model_terms, normal_quantile, shapiro_wilk
+from funnelcast.operators.stats import f_upper_tail, log_normal_cdf, model_terms, normal_quantile, shapiro_wilk
 from funnelcast.plans import experiment
 
 
@@ -206,3 +206,35 @@ def test_quantiles_with_one_dominant_value(spark):
     assert n == len(known)
     assert got == pytest.approx(np.quantile(known, (0, 0.01, 0.25, 0.97, 1)))
     assert exact_quantiles(spark.createDataFrame([], "price double"), "price", (0.5,)) == (0, [None])
+
+
+def test_transform_normality_equals_the_sorted_sum(spark, sf001):
+    got = {r["transform"]: r for r in experiment.price_transform_normality(spark, sf001).collect()}
+    price = spark.read.parquet(f"{sf001}/price_trials.parquet").where("price > 0").toPandas()["price"].to_numpy()
+    kinds = {"raw": price, "sqrt": price**0.5, "log": np.log(price), "reciprocal": 1 / price, "reciprocal_sqrt": price**-0.5}
+    normal = NormalDist()
+    for kind, x in kinds.items():
+        z, n = np.sort((x - x.mean()) / x.std(ddof=1)), len(x)
+        below = np.array([normal.cdf(v) for v in z])
+        above = np.array([normal.cdf(-v) for v in z])
+        with np.errstate(divide="ignore"):
+            terms = (2 * np.arange(1, n + 1) - 1) * (np.log(below) + np.log(above[::-1]))
+        assert got[kind]["n"] == n
+        if np.isfinite(terms).all():
+            assert got[kind]["a2"] == pytest.approx(-n - terms.sum() / n, rel=1e-6)
+        assert 0 <= got[kind]["p_value"] <= 1
+
+
+def test_transform_normality_needs_eight_different_prices(spark):
+    same = spark.createDataFrame([(3.0,)] * 9 + [(None,), (-1.0,)], "price double")
+    few = spark.createDataFrame([(float(i),) for i in range(1, 8)], "price double")
+    for trials, n in ((same, 9), (few, 7), (few.limit(0), 0)):
+        assert {tuple(r)[1:] for r in experiment.transform_normality_frame(trials).collect()} == {(n, None, None)}
+
+
+def test_far_tails_have_a_logarithm():
+    z = np.array([-50.0, -37.0, -36.999999, 0.0, 9.0])
+    logs = log_normal_cdf(z)
+    assert logs[1] == pytest.approx(logs[2], rel=1e-6) and logs[3] == pytest.approx(np.log(0.5))
+    assert logs[0] == pytest.approx(-1254.831, abs=1e-2)
+    assert logs[4] == pytest.approx(-1.1286e-19, rel=1e-3)
