@@ -31,7 +31,7 @@ from funnelcast.functions.dates import (
 )
 from funnelcast.functions.text import strip_prefix
 from funnelcast.session import new_work_dir, read_table
-from funnelcast.sources.store import KeyedStore
+from funnelcast.sources.sinks import read_batches, write_batch
 
 ACCOUNT_PREFIX = "acct-"
 
@@ -128,19 +128,14 @@ def clean_rows(facts: DataFrame) -> DataFrame:
     )
 
 
-def clean_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Date-partitioned clean table; merging is idempotent because the key is the whole row."""
-    return KeyedStore(spark, root, keys=CLEAN_SCHEMA.fieldNames(), schema=CLEAN_SCHEMA, partition_by=["event_date"])
+def engagement_clean_load(spark: SparkSession, data_dir: str, root: str | None = None, load: int = 0) -> DataFrame:
+    """Valid, de-duplicated engagement rows from all loads of the table at ``root`` (default: a new one).
 
-
-def engagement_clean_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Valid, de-duplicated engagement rows added to the date-partitioned table at ``root`` (default: a new one).
-
-    Loading the same rows again adds none.
+    The facts are added as batch ``load``, one folder per date; loading the same rows again adds none.
     """
-    store = clean_store(spark, root or f"{new_work_dir(spark, 'engagement_clean')}/clean")
-    store.merge_batch(clean_rows(read_table(spark, data_dir, "engagement_daily")))
-    return store.read()
+    path = f"{root or new_work_dir(spark, 'engagement_clean')}/clean"
+    write_batch(clean_rows(read_table(spark, data_dir, "engagement_daily")), path, load, ["event_date"])
+    return read_batches(spark, path, CLEAN_SCHEMA).dropDuplicates()
 
 
 def late_arrival_frame(facts: DataFrame, late_hours: float = 48.0) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from funnelcast.operators.ranking import chunk_rows, global_row_number
 from funnelcast.session import new_work_dir, read_table
 from funnelcast.sources.readers import scan_orc
-from funnelcast.sources.store import KeyedStore
+from funnelcast.sources.sinks import read_batches, write_batch
 
 ORDER = ("logged_at", "request_id")
 CHUNK_SIZE = 100_000
@@ -88,17 +88,12 @@ def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_feature_frame(scan_orc(spark, f"{root}/log", log.schema), f"{root}/features")
 
 
-def request_store(spark: SparkSession, root: str, schema) -> KeyedStore:
-    """Request table keyed by request id."""
-    return KeyedStore(spark, root, keys=["request_id"], schema=schema)
+def request_log_dedup(spark: SparkSession, data_dir: str, root: str | None = None, load: int = 0) -> DataFrame:
+    """Each request once, from all loads of the table at ``root`` (default: a new one).
 
-
-def request_log_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Each request once, merged into the keyed table at ``root`` (default: a new one).
-
-    Loading the same log again leaves the table's rows unchanged.
+    The log is added as batch ``load``; loading it again leaves the table's rows unchanged.
     """
     log = read_table(spark, data_dir, "request_log")
-    store = request_store(spark, root or f"{new_work_dir(spark, 'request_log')}/requests", log.schema)
-    store.merge_batch(log)
-    return store.read()
+    path = f"{root or new_work_dir(spark, 'request_log')}/requests"
+    write_batch(log.dropDuplicates(["request_id"]), path, load)
+    return read_batches(spark, path, log.schema).dropDuplicates(["request_id"])

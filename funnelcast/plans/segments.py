@@ -4,7 +4,7 @@ Daily statistics are summed per pair and period, standardised against all
 pairs of the same period (or with a scaler frozen on a training month), and
 each pair is assigned the stage of the nearest centroid of a saved k-means
 model.  Stage snapshots are stored one folder per week and can be read back
-as one table; delivered snapshots merge idempotently into a keyed store.
+as one table; snapshots that are delivered again change nothing.
 
 Scale notes: the weekly rollup is computed once and checkpointed to the
 shared folder, because both the per-period statistics and the scoring read
@@ -26,8 +26,7 @@ from funnelcast.constants import AD_METRICS, EXPOSURE_END, PERIOD_ORIGIN, TRAINI
 from funnelcast.functions.dates import parse_date, period_start
 from funnelcast.operators.vectors import metric_vector, nearest_centroid, standardized
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, small_table
-from funnelcast.sources.sinks import clustered_for_write
-from funnelcast.sources.store import KeyedStore
+from funnelcast.sources.sinks import clustered_for_write, read_batches, write_batch
 
 PAIR = ("account_id", "member_id")
 
@@ -348,16 +347,15 @@ SNAPSHOT_SCHEMA = StructType(
 )
 
 
-def snapshot_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Keyed store of stage snapshots, one row per account, member and week, partitioned by week."""
-    return KeyedStore(spark, root, keys=["account_id", "member_id", "period"], schema=SNAPSHOT_SCHEMA, partition_by=["period"])
+def snapshot_store_upsert(spark: SparkSession, data_dir: str, root: str | None = None, delivery: int = 0) -> DataFrame:
+    """One snapshot per account, member and week from all deliveries to the table at ``root`` (default: a new one).
 
-
-def snapshot_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the delivered snapshots into the keyed store and return its contents."""
-    store = snapshot_store(spark, f"{new_work_dir(spark, 'snapshot_store')}/store")
-    store.merge_batch(read_table(spark, data_dir, "segment_snapshots"))
-    return store.read()
+    The delivered snapshots are added as batch ``delivery``, one folder per week.
+    """
+    keys = ["account_id", "member_id", "period"]
+    path = f"{root or new_work_dir(spark, 'snapshot_store')}/snapshots"
+    write_batch(read_table(spark, data_dir, "segment_snapshots").dropDuplicates(keys), path, delivery, ["period"])
+    return read_batches(spark, path, SNAPSHOT_SCHEMA).dropDuplicates(keys)
 
 
 def counted_snapshots(snapshots: DataFrame) -> DataFrame:

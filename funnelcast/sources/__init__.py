@@ -1,9 +1,10 @@
-"""Readers, writers and the keyed store."""
+"""Readers and writers."""
 
 from funnelcast.sources.readers import (
     clean_header,
     scan_csv,
     scan_date_range,
+    scan_dates,
     scan_glob,
     scan_orc,
     scan_report_csv,
@@ -12,24 +13,27 @@ from funnelcast.sources.readers import (
 from funnelcast.sources.sinks import (
     compact_files,
     model_roundtrip,
+    read_batches,
+    write_batch,
     write_clustered,
     write_csv,
     write_partitioned,
     write_snapshot,
 )
-from funnelcast.sources.store import KeyedStore
 
 __all__ = [
-    "KeyedStore",
     "clean_header",
     "compact_files",
     "model_roundtrip",
+    "read_batches",
     "scan_csv",
     "scan_date_range",
+    "scan_dates",
     "scan_glob",
     "scan_orc",
     "scan_report_csv",
     "sql_view",
+    "write_batch",
     "write_clustered",
     "write_csv",
     "write_partitioned",

@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 #: Makes Spark's reader tell quoted empty strings from empty fields, which by default are both null.
@@ -80,6 +81,31 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], fmt: str =
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def write_batch(df: DataFrame, path: str, batch: int = 0, keys: Sequence[str] = ()) -> None:
+    """Write one batch of a table that grows by batches, split further by ``keys``.
+
+    A batch that is written again, after a failure or by a repeated load, takes the place of
+    its first attempt; other batches are neither read nor touched.
+    """
+    write_partitioned(df.withColumn("batch", F.lit(batch).cast("long")), path, ["batch", *keys])
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All batches of a table written by ``write_batch``, none if it was never written.
+
+    Rows that several batches hold are repeated; the caller groups them by its keys.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    columns = schema.fieldNames()
+    return spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path).select(*columns)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

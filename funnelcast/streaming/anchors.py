@@ -1,10 +1,9 @@
 """Last-engagement anchors maintained continuously as engagement rows arrive.
 
-Each micro-batch is reduced to its latest engaged day per metric and pair,
-under the same counting rules as the batch anchor job, and merged into a
-keyed anchor table by taking the later date.  Taking a maximum is
-idempotent and order-free, so late rows, replayed batches and restarts
-leave the table equal to the batch job over all rows.
+Each micro-batch is reduced to its latest engaged day per metric and pair, under the same
+counting rules as the batch anchor job, and stored; reading takes the latest day per key.
+A replayed batch replaces its first attempt, so late rows, replays and restarts leave the
+result equal to the batch job over all rows.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from funnelcast.plans.exposure import anchors_frame
-from funnelcast.sources.store import KeyedStore
+from funnelcast.sources.sinks import read_batches, write_batch
 from funnelcast.streaming.common import landing_stream, run_to_end, start_batches
 
 ANCHOR_SCHEMA = StructType(
@@ -28,37 +27,19 @@ ANCHOR_SCHEMA = StructType(
 KEYS = ["metric", "account_urn", "member_id"]
 
 
-def keep_latest(df: DataFrame, keys) -> DataFrame:
-    """Merge rule: the latest anchor per key."""
-    return df.groupBy(*keys).agg(F.max("anchor_date").alias("anchor_date"))
-
-
-def anchor_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Anchor table split by metric."""
-    return KeyedStore(
-        spark,
-        root,
-        keys=KEYS,
-        schema=ANCHOR_SCHEMA,
-        partition_by=["metric"],
-        merge=keep_latest,
-    )
-
-
 def run_anchor_stream(
     spark: SparkSession,
     source_dir: str,
     source_schema: StructType,
-    store_root: str,
+    table: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-) -> KeyedStore:
-    """Process the engagement rows present in ``source_dir`` into the anchor store and stop."""
-    store = anchor_store(spark, store_root)
+) -> DataFrame:
+    """Process the engagement rows present in ``source_dir`` and return the anchors of the ``table`` so far."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(anchors_frame(batch))
+        write_batch(anchors_frame(batch), table, batch_id, ["metric"])
 
     stream = landing_stream(spark, source_dir, source_schema, max_files_per_trigger)
     run_to_end(start_batches(stream, handle, checkpoint_dir))
-    return store
+    return read_batches(spark, table, ANCHOR_SCHEMA).groupBy(*KEYS).agg(F.max("anchor_date").alias("anchor_date"))

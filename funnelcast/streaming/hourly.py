@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from funnelcast.constants import ENGAGEMENT_METRICS
 from funnelcast.functions.dates import is_partition_hour, partition_hour_start
-from funnelcast.sources.store import path_exists
+from funnelcast.sources.sinks import path_exists
 from funnelcast.streaming.common import landing_stream, run_to_end, start_batches
 
 LATE_AFTER_DAYS = 7

@@ -29,11 +29,11 @@ def files_at_once(spark: SparkSession) -> int:
 
 
 def streaming_engagement_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last-engagement anchors, kept in a keyed table as engagement rows arrive."""
+    """Last-engagement anchors, kept up to date as engagement rows arrive."""
     facts = read_table(spark, data_dir, "engagement_daily")
     work = new_work_dir(spark, "stream_anchors")
     stage_landing(facts, "received_at", f"{work}/landing")
-    store = run_anchor_stream(
+    return run_anchor_stream(
         spark,
         f"{work}/landing",
         facts.schema,
@@ -41,7 +41,6 @@ def streaming_engagement_anchors(spark: SparkSession, data_dir: str) -> DataFram
         f"{work}/checkpoint",
         max_files_per_trigger=files_at_once(spark),
     )
-    return store.read()
 
 
 def streaming_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def streaming_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "request_log")
     work = new_work_dir(spark, "stream_keys")
     stage_landing(log, "logged_at", f"{work}/landing")
-    store = run_key_stream(
+    return run_key_stream(
         spark,
         f"{work}/landing",
         log.schema,
@@ -73,4 +72,3 @@ def streaming_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/checkpoint",
         max_files_per_trigger=files_at_once(spark),
     )
-    return store.read()

@@ -1,9 +1,8 @@
 """The set of request-context keys, kept current as the request log streams in.
 
-Each micro-batch yields its keys with the earliest time each was logged;
-merging into the keyed store keeps the earliest time per key.  A minimum is
-idempotent and order-free, so restarts and replays leave the table equal to
-the census over the whole log.
+Each micro-batch stores its keys with the earliest time each was logged; reading takes the
+earliest time per key.  A replayed batch replaces its first attempt, so restarts leave the
+result equal to the census over the whole log.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from funnelcast.sources.store import KeyedStore
+from funnelcast.sources.sinks import read_batches, write_batch
 from funnelcast.streaming.common import landing_stream, run_to_end, start_batches
 
 KEY_SCHEMA = StructType([StructField("key", StringType()), StructField("first_logged_at", TimestampType())])
@@ -27,29 +26,19 @@ def first_seen_keys(log: DataFrame) -> DataFrame:
     )
 
 
-def keep_earliest(df: DataFrame, keys) -> DataFrame:
-    """Merge rule: the earliest first-seen time per key."""
-    return df.groupBy(*keys).agg(F.min("first_logged_at").alias("first_logged_at"))
-
-
-def key_store(spark: SparkSession, root: str) -> KeyedStore:
-    return KeyedStore(spark, root, keys=["key"], schema=KEY_SCHEMA, merge=keep_earliest)
-
-
 def run_key_stream(
     spark: SparkSession,
     source_dir: str,
     source_schema: StructType,
-    store_root: str,
+    table: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-) -> KeyedStore:
-    """Process the request-log files present in ``source_dir`` into the key store and stop."""
-    store = key_store(spark, store_root)
+) -> DataFrame:
+    """Process the request-log files present in ``source_dir`` and return all keys of the ``table`` so far."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(first_seen_keys(batch))
+        write_batch(first_seen_keys(batch), table, batch_id)
 
     stream = landing_stream(spark, source_dir, source_schema, max_files_per_trigger)
     run_to_end(start_batches(stream, handle, checkpoint_dir))
-    return store
+    return read_batches(spark, table, KEY_SCHEMA).groupBy("key").agg(F.min("first_logged_at").alias("first_logged_at"))

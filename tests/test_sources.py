@@ -1,4 +1,4 @@
-"""Readers and writers: round trips, pushdown, dynamic overwrite, compaction and the keyed store."""
+"""Readers and writers: round trips, pushdown, dynamic overwrite, compaction and tables that grow by batches."""
 
 from __future__ import annotations
 
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from funnelcast.plans.engagement import engagement_clean_load
 from funnelcast.plans.requests import request_log_dedup
+from funnelcast.plans.segments import snapshot_store_upsert
 from funnelcast.sources import (
-    KeyedStore,
     compact_files,
+    read_batches,
     scan_date_range,
     scan_glob,
     scan_report_csv,
+    write_batch,
     write_clustered,
     write_csv,
     write_partitioned,
@@ -106,57 +108,31 @@ def test_text_exports_keep_empty_and_padded_values_apart(spark, tmp_out):
     assert {tuple(r) for r in back.collect()} == set(rows)
 
 
-def test_keyed_store_merges_idempotently(spark, tmp_out, sf001):
-    snaps = spark.read.parquet(f"{sf001}/segment_snapshots.parquet")
-    store = KeyedStore(
-        spark, os.path.join(tmp_out, "store"), ["account_id", "member_id", "period"], snaps.schema, partition_by=["period"]
-    )
-    halves = snaps.randomSplit([0.5, 0.5], seed=3)
-    store.merge_batch(halves[0])
-    store.merge_batch(halves[1])
-    store.merge_batch(snaps)
-    got = store.read().collect()
-    expected = snaps.dropDuplicates(["account_id", "member_id", "period"]).collect()
-    assert len(got) == len(expected)
-    assert set(got) == set(expected)
-
-
-def _scores(spark, rows):
-    return spark.createDataFrame(rows, "day date, id long, score int")
-
-
-def _highest(df, keys):
-    return df.groupBy(*keys).agg(F.max("score").alias("score"))
-
-
-def test_stopped_merge_leaves_the_store_as_it_was(spark, tmp_out):
-    day = dt.date(2021, 3, 1)
-    schema = _scores(spark, []).schema
-    store = KeyedStore(spark, f"{tmp_out}/store", ["day", "id"], schema, partition_by=["day"], merge=_highest)
-    assert store.read().count() == 0
-    store.merge_batch(_scores(spark, [(day, 1, 5), (None, 2, 7), (day, 1, 6)]))
-    before = {name: os.path.getmtime(name) for name in glob.glob(f"{tmp_out}/store/data/**", recursive=True)}
-    # A merge that stopped after writing rows but before it finished.
-    _scores(spark, [(day, 1, 99)]).write.partitionBy("day").parquet(f"{tmp_out}/store/data/merges=0000000001-0000000001")
-    want = {(day, 1, 6), (None, 2, 7)}
-    assert {tuple(r) for r in store.read().collect()} == want
-    store.merge_batch(_scores(spark, [(day, 3, 1), (day, 1, 2)]))
-    want |= {(day, 3, 1)}
-    assert {tuple(r) for r in store.read().collect()} == want
-    # Nothing written before was touched.
-    assert all(os.path.getmtime(name) == time for name, time in before.items() if os.path.isfile(name))
-    store.compact()
-    assert {tuple(r) for r in store.read().collect()} == want
-    assert len(store.superseded()) == 2
-    store.merge_batch(_scores(spark, [(day, 3, 4)]))
-    assert {tuple(r) for r in store.read().collect()} == want - {(day, 3, 1)} | {(day, 3, 4)}
+def test_a_batch_written_again_replaces_itself(spark, tmp_out):
+    day, table = dt.date(2021, 3, 1), f"{tmp_out}/table"
+    schema = spark.createDataFrame([], "day date, id long, score int").schema
+
+    def write(rows, batch):
+        write_batch(spark.createDataFrame(rows, schema), table, batch, ["day"])
+
+    def stored():
+        return sorted((tuple(r) for r in read_batches(spark, table, schema).collect()), key=str)
+
+    assert stored() == []
+    write([(day, 1, 5), (None, 2, 7)], 0)
+    before = {name: os.path.getmtime(name) for name in glob.glob(f"{table}/batch=0/**/*.parquet", recursive=True)}
+    write([(day, 1, 6), (day, 3, None)], 1)
+    write([(day, 1, 6), (day, 3, None)], 1)
+    assert stored() == sorted([(day, 1, 5), (None, 2, 7), (day, 1, 6), (day, 3, None)], key=str)
+    assert before == {name: os.path.getmtime(name) for name in before}
 
 
 def test_loading_the_same_rows_twice_adds_none(spark, tmp_out, sf0001):
-    for job in (engagement_clean_load, request_log_dedup):
+    for job in (engagement_clean_load, request_log_dedup, snapshot_store_upsert):
         root = f"{tmp_out}/{job.__name__}"
         first = job(spark, sf0001, root).count()
         assert job(spark, sf0001, root).count() == first > 0
+        assert job(spark, sf0001, root, 1).count() == first
 
 
 def test_model_round_trip(spark, tmp_out):

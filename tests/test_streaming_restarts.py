@@ -44,13 +44,11 @@ def test_anchor_stream_restart_and_replay(spark, data_root):
     for part in (files[:2], files[2:]):
         for f in part:
             os.link(f, os.path.join(landing, os.path.basename(f)))
-        store = run_anchor_stream(spark, landing, facts.schema, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
-    assert _rows(store.read().select("metric", "account_urn", "member_id", "anchor_date")) == expected
+        anchors = run_anchor_stream(spark, landing, facts.schema, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
+    assert _rows(anchors) == expected
     _drop_last_commit(f"{work}/cp")
-    store = run_anchor_stream(spark, landing, facts.schema, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
-    assert _rows(store.read()) == expected
-    store.compact()
-    assert _rows(store.read()) == expected
+    anchors = run_anchor_stream(spark, landing, facts.schema, f"{work}/store", f"{work}/cp", max_files_per_trigger=1)
+    assert _rows(anchors) == expected
 
 
 def test_hourly_stream_replay_does_not_double_count(spark, data_root):
