@@ -4,7 +4,7 @@ Lines and paragraphs of every file are compared with the notices that licences a
 whole licence files with the full licence texts, by the cosine of TF-IDF weights.  Document
 frequencies of all terms are counted over all files.  Years and holders of copyright lines are
 left out first, as they differ from file to file.  A stretch can only come near a notice when
-it shares some of the notice's heaviest words, which leaves few stretches to weigh.  SPDX tags
+it shares some of the notice's rarest words, which leaves few stretches to weigh.  SPDX tags
 are taken as they stand.
 
 A licence file (LICENSE, LICENCE, COPYING or NOTICE, with any ending) speaks for its
@@ -14,7 +14,6 @@ at or above theirs that has one, found by joining directories with their ancesto
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
 from importlib.resources import files as package_files
@@ -84,32 +83,31 @@ def licence_texts() -> list[tuple[str, str]]:
 
 
 def _similar(stretches: DataFrame, templates: list[tuple[str, Counter]], frequencies: DataFrame, weight: dict, total: int, threshold: float) -> DataFrame:
-    """The best template of each ``stretch`` with cosine of at least ``threshold``."""
+    """The best template with cosine of at least ``threshold`` for the ``key`` of each ``stretch``."""
     rows = []
     for number, (licence, terms) in enumerate(templates):
         norm = math.sqrt(sum((n * weight[term]) ** 2 for term, n in terms.items()))
         rows += [(number, licence, term, n * weight[term] / norm) for term, n in terms.items()]
     schema = "template int, licence string, term string, template_weight double"
     template_weights = F.broadcast(stretches.sparkSession.createDataFrame(rows, schema))
-    # Equal stretches are weighed once.
+    # Equal stretches are weighed once, and only their keys move with the terms.
     weighed = (
-        stretches.select("stretch")
-        .distinct()
-        .select("stretch", F.explode(_terms(F.col("stretch"))).alias("term"))
-        .groupBy("stretch", "term")
+        stretches.dropDuplicates(["key"])
+        .select("key", F.explode(_terms(F.col("stretch"))).alias("term"))
+        .groupBy("key", "term")
         .agg(F.count("*").alias("n"))
         .join(frequencies, "term", "left")
         .withColumn("weight", F.col("n") * (1 + F.log(F.lit(1.0 + total) / (1 + F.coalesce("files", F.lit(0))))))
     )
-    norms = weighed.groupBy("stretch").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    norms = weighed.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     return (
         weighed.join(template_weights, "term")
-        .groupBy("stretch", "template", "licence")
+        .groupBy("key", "template", "licence")
         .agg(F.sum(F.col("weight") * F.col("template_weight")).alias("dot"))
-        .join(norms, "stretch")
-        .select("stretch", _match(F.col("licence"), F.col("dot") / F.col("norm")))
+        .join(norms, "key")
+        .select("key", _match(F.col("licence"), F.col("dot") / F.col("norm")))
         .where(F.col("match.similarity") >= threshold)
-        .groupBy("stretch")
+        .groupBy("key")
         .agg(F.max("match").alias("match"))
     )
 
@@ -134,43 +132,34 @@ def notice_lines(files: DataFrame, threshold: float = 0.8, notices: tuple[tuple[
     known = dict(frequencies.where(F.col("term").isin(vocabulary)).collect())
     total = files.count()
     weight = {term: 1 + math.log((1 + total) / (1 + known.get(term, 0))) for term in vocabulary}
-    telling, shares = set(), []
+    telling = set()
     for _, terms in counted:
         squares = {term: (n * weight[term]) ** 2 for term, n in terms.items()}
-        shares.append([{"term": term, "share": square / sum(squares.values())} for term, square in squares.items()])
-        # Without any of the heaviest terms, what is left of the notice cannot reach the threshold.
+        # Without any of its rarest terms, what is left of the notice cannot reach the threshold.
         left = norm = sum(squares.values())
-        for term in sorted(squares, key=squares.get, reverse=True):
+        for term in sorted(squares, key=lambda term: known.get(term, 0)):
             if left < threshold**2 * norm:
                 break
             telling.add(term)
             left -= squares[term]
-    tells = r"(?i)(?<![a-z0-9])(" + "|".join(sorted(telling)) + r")(?![a-z0-9])"
 
-    # The cosine is at most the root of the share of a notice's squared weights whose terms the stretch has.
-    notice_shares = F.from_json(F.lit(json.dumps(shares)), "array<array<struct<term: string, share: double>>>")
-    words = F.array_intersect(_terms(F.col("stretch")), F.array(*map(F.lit, sorted({term for _, terms in counted for term in terms}))))
-
-    def covered(own: Column) -> Column:
-        shared = lambda word: F.when(F.array_contains(F.col("words"), word["term"]), word["share"]).otherwise(0.0)
-        return F.aggregate(own, F.lit(0.0), lambda total, word: total + shared(word)) >= threshold**2 - 1e-9
+    def tells(text: Column) -> Column:
+        return F.arrays_overlap(_terms(text), F.array(*map(F.lit, sorted(telling))))
 
     plain = F.regexp_replace(F.regexp_replace("text", _COMMENT_MARK, ""), _HOLDER, "")
     stretches = (
-        texts.where(F.col("text").rlike(tells))
+        texts.where(tells(F.col("text")))
         .select("path", plain.alias("text"))
         .select("path", F.explode(F.array_union(F.split("text", r"\n"), F.split("text", r"\n\s*\n"))).alias("stretch"))
-        .where(F.col("stretch").rlike(tells))
-        .withColumn("words", words)
-        .where(F.exists(notice_shares, covered))
-        .drop("words")
+        .where(tells(F.col("stretch")))
     )
     licence_files = texts.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)).select("path", plain.alias("stretch"))
     tagged = texts.select("path", F.regexp_extract("text", _SPDX, 1).alias("licence")).where("licence != ''")
     found = tagged.select("path", _match(F.col("licence"), F.lit(1.0)))
     for part, templates in ((stretches, counted), (licence_files, whole)):
+        part = checkpointed(part.withColumn("key", F.sha2("stretch", 256)))
         best = _similar(part, templates, frequencies, weight, total, threshold)
-        found = found.unionByName(part.join(best, "stretch").select("path", "match"))
+        found = found.unionByName(part.join(best, "key").select("path", "match"))
     return found.groupBy("path").agg(F.max("match").alias("match")).select("path", "match.licence", "match.similarity")
 
 
