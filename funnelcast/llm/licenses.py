@@ -157,7 +157,7 @@ def notice_lines(files: DataFrame, threshold: float = 0.8, notices: tuple[tuple[
     tagged = texts.select("path", F.regexp_extract("text", _SPDX, 1).alias("licence")).where("licence != ''")
     found = tagged.select("path", _match(F.col("licence"), F.lit(1.0)))
     for part, templates in ((stretches, counted), (licence_files, whole)):
-        part = checkpointed(part.withColumn("key", F.sha2("stretch", 256)))
+        part = checkpointed(part.withColumn("key", F.unhex(F.md5("stretch"))))
         best = _similar(part, templates, frequencies, weight, total, threshold)
         found = found.unionByName(part.join(best, "key").select("path", "match"))
     return found.groupBy("path").agg(F.max("match").alias("match")).select("path", "match.licence", "match.similarity")
