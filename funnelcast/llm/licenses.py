@@ -38,7 +38,6 @@ NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
     ("proprietary", "All rights reserved"),
     ("MIT", "MIT License"),
-    ("MIT", "The MIT License (MIT)"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
         compliance with the License. You may obtain a copy of the License at"""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL

@@ -241,7 +241,7 @@ def test_licences_of_real_headers_and_licence_files(spark):
     files = {f"{name}/LICENSE": ("Copyright (c) 2020 Acme Inc.\nAll rights reserved.\n\n" + text, name) for name, text in full.items()}
     files |= {"BSD-3-Clause/src/a.c": ("int x;", "BSD-3-Clause"), "gpl.py": (gpl, "GPL-3.0"), "tag.c": ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
               "one.py": ("Copyright 2020 Acme. Licensed under the Apache License, Version 2.0", "Apache-2.0"),
-              "own.py": ("Copyright (c) 2020 Acme Inc. All rights reserved.", "proprietary"), "title": ("MIT License", "MIT"), "none.py": ("print(license)", None)}
+              "own.py": ("Copyright (c) 2020 Acme Inc. All rights reserved.", "proprietary"), "title": ("MIT License", "MIT"), "long title": ("The MIT License (MIT)", "MIT"), "none.py": ("print(license)", None)}
     rows = [(path, text) for path, (text, _) in files.items()] + [(f"x/{i}", f"other words {i}") for i in range(300)]
     got = {r.path: r.licence for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert {path: got[path] for path in files} == {path: licence for path, (_, licence) in files.items()}
