@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 
 from funnelcast.constants import AD_METRICS, EXPOSURE_END, PERIOD_ORIGIN, TRAINING_END, TRAINING_START
 from funnelcast.functions.dates import parse_date, period_start
+from funnelcast.operators.kmeans import fit_clusters
 from funnelcast.operators.vectors import metric_vector, nearest_centroid, standardized
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, small_table
 from funnelcast.sources.sinks import clustered_for_write, read_batches, write_batch
@@ -318,18 +319,13 @@ def choose_segment_count(
     spark: SparkSession, data_dir: str, ks: Sequence[int] = (2, 4, 6, 8, 10)
 ) -> DataFrame:
     """Within-cluster cost and silhouette of k-means fits for several k, to pick the stage count."""
-    from pyspark.ml.evaluation import ClusteringEvaluator
-
-    training = checkpointed(_training_vectors(read_table(spark, data_dir, "ad_stats_daily")))
-    rows = []
-    evaluator = ClusteringEvaluator(featuresCol="z", predictionCol="segment", distanceMeasure="squaredEuclidean")
-    for k in ks:
-        model = fit_segment_model(training, k=k, max_iter=50)
-        scored = model.transform(training)
-        kmeans = model.stages[-1]
-        n_clusters = len(kmeans.clusterCenters())
-        silhouette = evaluator.evaluate(scored) if n_clusters > 1 else None
-        rows.append((int(k), float(kmeans.summary.trainingCost), silhouette, int(n_clusters)))
+    training = checkpointed(training_rows(read_table(spark, data_dir, "ad_stats_daily")).select("x"))
+    places = range(len(AD_METRICS))
+    scale = training.agg(*[f(F.col("x")[i]) for f in (F.avg, F.stddev_samp) for i in places]).first()
+    means, sds = ([F.lit(v) for v in part] for part in (scale[: len(places)], scale[len(places) :]))
+    points = checkpointed(training.select(standardized([F.col("x")[i] for i in places], means, sds).alias("z")))
+    fits = zip(ks, fit_clusters(points, ks), strict=True)
+    rows = [(k, fit.cost, fit.silhouette, int((fit.rows > 0).sum())) for k, fit in fits]
     return spark.createDataFrame(rows, "k int, cost double, silhouette double, clusters int")
 
 
