@@ -6,9 +6,9 @@ larger target runs slower against this clock and so sends more.  Serving all que
 order of finish times and stopping when the total budget is used gives every source its
 share, spread evenly over the mix.  Sources short of tokens are sent again, up to a limit.
 
-Whole documents leave a small gap at the end of each source's share.  The largest document
-that still fits is added there, so that sources of few documents come near their target too
-(unless a budget of its own ends the mix earlier).
+Whole documents leave a gap at the end of each source's share.  Further passes over documents
+that still fit are added there, largest first, until none fits, so that sources of few or long
+documents come near their target too (unless a budget of its own ends the mix earlier).
 
 Running totals come from two levels, sums of ranges and order within a range, so the largest
 source and the global order are spread over as many tasks as they need.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelcast.llm.common import WORD_PATTERN
@@ -54,7 +54,7 @@ def source_targets(sources: DataFrame, max_passes: int = 3) -> DataFrame:
     )
 
 
-def _source_key(column: str = "source") -> F.Column:
+def _source_key(column: str = "source") -> Column:
     """A key that is never null: the source behind a mark, or nothing for the null source."""
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
@@ -66,6 +66,22 @@ def cyclic_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     return sources.select("source", ((place - 1) % cycle + 1).alias("weight"))
 
 
+def _with_running_total(rows: DataFrame, keys: list[str], amount: str) -> DataFrame:
+    """Adds ``before``: the sum of ``amount`` over the earlier rows of the same ``keys`` in ticket order.
+
+    Sums of ticket ranges come first, then the order within each range.
+    """
+    ranges = rows.groupBy(*keys, "range").agg(F.sum(amount).alias("range_total"))
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(*keys, "range", F.coalesce(F.sum("range_total").over(earlier), F.lit(0)).alias("before_range"))
+    within = Window.partitionBy(*keys, "range").orderBy("ticket", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.join(ranges, [*keys, "range"])
+        .withColumn("before", F.col("before_range") + F.coalesce(F.sum(amount).over(within), F.lit(0)))
+        .drop("before_range")
+    )
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, max_passes: int = 3, total_budget: int | None = None, seed: int = 17
 ) -> DataFrame:
@@ -81,26 +97,22 @@ def mix_sources(
             "doc_id",
             _source_key().alias("source_key"),
             F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD_PATTERN)).cast("long").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("ticket"),
+            F.xxhash64(F.lit(seed), "doc_id", F.col("text").cast("string")).alias("ticket"),
         )
     )
     bits = max(1, math.ceil(math.log2(max(2, sizes.count() / RANGE_ROWS))))
     sizes = sizes.withColumn("range", F.shiftrightunsigned("ticket", 64 - bits).cast("long"))
-    ranges = sizes.groupBy("source_key", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(
-        ranges.groupBy("source_key")
-        .agg(F.sum("range_size").alias("source_size"))
+        sizes.groupBy("source_key")
+        .agg(F.sum("size").alias("source_size"))
         .join(weights.select(_source_key().alias("source_key"), "weight"), "source_key"),
         max_passes,
     )
-    earlier = Window.partitionBy("source_key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("sent", F.coalesce(F.sum("range_size").over(earlier), F.lit(0))).join(targets, "source_key")
-    queue = Window.partitionBy("source_key", "range").orderBy("ticket", "doc_id", "size")
-    queued = sizes.join(ranges, ["source_key", "range"]).withColumn(
-        "sent", F.col("sent") + F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0))
-    )
     queued = checkpointed(
-        queued.select("doc_id", "source_key", "size", "source_size", "target", "ticket", "sent")
+        _with_running_total(sizes, ["source_key"], "size")
+        .withColumn("sent", F.col("before") + F.col("size"))
+        .drop("before")
+        .join(targets, "source_key")
     )
     end = _closing_time(queued, max_passes, total_budget)
     # A pass is in the mix when it ends by the closing time: pass p of a document ends at p * source_size + sent.
@@ -108,31 +120,63 @@ def mix_sources(
     served = queued.withColumn(
         "passes", F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_passes), room))).otherwise(0).cast("long")
     )
-    gaps = served.groupBy("source_key").agg(
-        (F.max("target") * end - F.sum(F.col("size") * F.col("passes"))).alias("gap")
-    )
-    fitting = (
-        served.where((F.col("passes") < max_passes) & (F.col("size") > 0))
-        .groupBy("source_key", "size")
-        .agg(F.min(F.struct("passes", "ticket", "doc_id")).alias("next"))
-        .join(gaps, "source_key")
-        .where((F.col("size") <= F.col("gap")) & F.lit(total_budget is None))
-        .groupBy("source_key")
-        .agg(F.max_by("next", "size").alias("next"))
-        .select("source_key", F.col("next.ticket").alias("ticket"), F.lit(1).alias("added"))
-    )
-    passes = F.least(F.lit(max_passes), F.col("passes") + F.coalesce("added", F.lit(0)))
-    return served.join(fitting, ["source_key", "ticket"], "left").select(
+    if total_budget is None:
+        served = _fill_gaps(served, max_passes)
+    return served.select(
         "doc_id",
         "size",
         "source_size",
         "target",
-        (F.col("size") * passes).alias("taken"),
-        passes.alias("passes"),
+        (F.col("size") * F.col("passes")).alias("taken"),
+        "passes",
         F.try_divide("sent", "target").alias("virtual_finish"),
     )
 
 
+def _fill_gaps(served: DataFrame, max_passes: int) -> DataFrame:
+    """Adds ``passes`` to documents that fit between what their source has sent and its target.
+
+    A gap is smaller than one document, so a source has fewer sizes that fit than its longest
+    text has words.  One pass over these sizes, largest first, takes as many of each as fit;
+    afterwards every document left is larger than the gap left.
+    """
+    free = (F.lit(max_passes) - F.col("passes")).alias("free")
+    gaps = served.groupBy("source_key").agg(
+        F.floor(F.max("target") - F.sum(F.col("size") * F.col("passes")) + 1e-6).alias("gap")
+    )
+    fitting = (
+        served.where("size > 0")
+        .select("source_key", "size", free)
+        .where("free > 0")
+        .join(gaps, "source_key")
+        .where("size <= gap")
+        .groupBy("source_key", "gap", "size")
+        .agg(F.sum("free").alias("free"))
+        .groupBy("source_key", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "free")), asc=False).alias("sizes"))
+    )
+
+    def take(left: Column, size: Column) -> Column:
+        count = F.least(size["free"], F.floor(left["gap"] / size["size"]))
+        chosen = F.array(F.struct(size["size"].alias("size"), count.alias("count")))
+        return F.when(
+            count > 0,
+            F.struct((left["gap"] - count * size["size"]).alias("gap"), F.concat(left["chosen"], chosen).alias("chosen")),
+        ).otherwise(left)
+
+    nothing = F.struct(F.col("gap"), F.expr("cast(array() as array<struct<size: bigint, count: bigint>>)").alias("chosen"))
+    chosen = fitting.select("source_key", F.inline(F.aggregate("sizes", nothing, take, lambda left: left["chosen"])))
+    chosen = checkpointed(chosen)
+    keys = ["source_key", "size"]
+    added = F.greatest(F.lit(0), F.least(F.col("free"), F.col("count") - F.col("before")))
+    filled = (
+        _with_running_total(served.join(chosen, keys).withColumn("free", F.lit(max_passes) - F.col("passes")), keys, "free")
+        .withColumn("passes", F.col("passes") + added)
+        .select(served.columns)
+    )
+    return served.join(chosen, keys, "left_anti").select(served.columns).unionByName(filled)
+
+
 def _closing_time(queued: DataFrame, max_passes: int, total_budget: int | None) -> float:
     """The virtual time at which the documents served in order of finish times use up the budget.
 
@@ -141,7 +185,7 @@ def _closing_time(queued: DataFrame, max_passes: int, total_budget: int | None)
     in which the budget ends, and only that one is put in order.
     """
     if total_budget is None:
-        return 1.0
+        total_budget = queued.agg(F.sum("size")).first()[0] or 0
     passes = queued.where("size > 0 and target > 0").select(
         "size",
         F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))).alias("pass"),
