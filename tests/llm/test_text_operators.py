@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from funnelcast.llm import language_model, simhash
 from funnelcast.llm.components import connected_components
 from funnelcast.llm.decontamination import find_benchmark_items, infix_distance
-from funnelcast.llm.exact_dedup import equal_text_groups
+from funnelcast.llm.exact_dedup import chunks_of, equal_text_groups
 from funnelcast.llm.licenses import licence_texts, scan_licenses
 from funnelcast.llm.mixing import cyclic_weights, mix_sources
 from funnelcast.llm.quality import score_quality, train_quality
@@ -56,8 +57,30 @@ def test_equal_texts_keep_the_longest(odd):
 def test_colliding_chunk_hashes_do_not_join_texts(odd):
     weak = equal_text_groups(odd, chunk_hash=lambda chunk: F.length(chunk).cast("long") % 3)
     strong = equal_text_groups(odd)
+    sure = equal_text_groups(odd, chunk_hash=lambda chunk: F.length(chunk).cast("long") % 3, most_collisions=0)
     key = lambda r: (r.doc_id is None, r.doc_id or 0, r.text_sha256)
-    assert sorted(weak.collect(), key=key) == sorted(strong.collect(), key=key)
+    assert sorted(weak.collect(), key=key) == sorted(strong.collect(), key=key) == sorted(sure.collect(), key=key)
+
+
+@pytest.mark.parametrize("first, last", [("a", "z"), ("а", "я"), ("α", "ω"), ("一", "龥"), ("ぁ", "ん"), ("가", "힣"), ("ا", "ي"), ("अ", "ह"), ("ก", "ฮ")])
+def test_texts_of_any_script_have_several_chunks(spark, first, last):
+    rng = random.Random(6)
+    text = "".join(chr(rng.randint(ord(first), ord(last))) for _ in range(20_000))
+    chunks = spark.range(1).select(chunks_of(F.lit(text)).alias("c")).first().c
+    assert "".join(chunks).encode("latin-1").decode() == text
+    assert 20 <= len(chunks) <= 1000
+
+
+def test_equal_texts_are_those_of_brute_force(spark):
+    rng = random.Random(7)
+    parts = ["水は流れる。" * 40, "плавно течёт " * 30, "plain words " * 50, " ", "\n", "\u00a0"]
+    docs = [(i, "".join(rng.choices(parts, k=rng.randint(0, 4))), "a") for i in range(200)]
+    groups = {}
+    for i, text, _ in docs:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text), []).append((-len(text), i))
+    want = {i: (min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
+    got = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in equal_text_groups(documents(spark, docs)).collect()}
+    assert got == want
 
 
 @pytest.mark.parametrize("crowded", [1000, 1])
@@ -105,6 +128,37 @@ def test_mix_meets_targets_and_reruns_agree(spark, odd):
     assert mix_sources(odd.limit(0), cyclic_weights(odd.limit(0))).count() == 0
 
 
+def test_mix_leaves_no_gap_that_a_document_fits(spark):
+    rng = random.Random(9)
+    rows = [(i if i % 9 else None, "w " * rng.choice([3, 40, 41, 200, 900]), rng.choice(["a", "b", "c", "d", None])) for i in range(160)]
+    rows += [(500, "w " * 7, "e"), (500, "w " * 7, "e"), (501, "", "e"), (502, None, "f")]
+    docs = documents(spark, rows)
+    weights = cyclic_weights(docs)
+    got = mix_sources(docs, weights).collect()
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: i % 3 + 1 for i, s in enumerate(order)}
+    # Brute force: sources at their limit leave the rest to the others.
+    target, full = {}, set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        share = {s: left * weight[s] / sum(weight[o] for o in order if o not in full) for s in order if s not in full}
+        over = {s for s in share if share[s] > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    target = share | {s: 3 * sizes[s] for s in full}
+    assert len(set(sizes.values())) == len(sizes) and len(got) == len(rows)
+    for source, size in sizes.items():
+        group = [r for r in got if r.source_size == size]
+        gap = target[source] - sum(r.taken for r in group)
+        unused = [r.size for r in group if r.size and r.taken < 3 * r.size]
+        assert {round(r.target, 3) for r in group} == {round(target[source], 3)}
+        assert -0.01 <= gap and (gap < 1 or gap < min(unused))
+
+
 def test_trie_gives_probabilities_and_word_model_matches(spark, odd):
     docs = documents(spark, [(i, f"the cat sat on the mat {i % 7} times", "a") for i in range(40)]).unionByName(odd)
     training = docs.where("doc_id % 2 = 0")
