@@ -7,9 +7,15 @@ few edits leave few differing places.  Sampling some places of each walk gives h
 which an item and an edited copy agree with known probability; enough walks reach the target
 recall.  Every meeting is verified by the exact edit distance in words.
 
-Windows start at every word and are as long as the items of their length class.  Windows
+Long walks drift apart, so items of more than forty words are walked over in segments.  One
+of them has no more than its share of the edits, which keeps the recall at every length.
+
+Windows start at every word and are as long as the segments of their length class.  Windows
 where no copy can be are skipped before the walks: with k edits allowed, one of k + 1 pieces
-of the item must still stand there unchanged, among enough other words of the benchmark.
+of the segment must still stand there unchanged, among enough other words of the benchmark.
+
+Items of fewer than five words allow no edit and are looked up word for word.  In scripts
+without spaces between words every character counts as a word.
 """
 
 from __future__ import annotations
@@ -26,13 +32,26 @@ from pyspark.sql import functions as F
 
 from funnelcast.session import ship_package
 
+#: Thai to Lao, Burmese, Khmer, kana, Chinese characters and their supplements.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_ANY_UNSPACED = re.compile(f"[{_UNSPACED}]")
 _WORD = re.compile(r"\w+")
+_WORD_OR_CHARACTER = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
+#: Shorter items allow no edit at the usual threshold.
 MIN_WORDS = 5
+SEGMENT_WORDS = 40
 SAMPLED_PLACES = 3
-#: Share of walk places on which an item and a copy at the similarity threshold still agree.
+#: Share of walk places on which a segment and a copy at the similarity threshold still agree.
 AGREEMENT = 0.5
 
 
+def words_in(text: str | None) -> list[str]:
+    """Lower-cased words; single characters where a script sets no spaces."""
+    text = (text or "").lower()
+    spaced = text.isascii() or not _ANY_UNSPACED.search(text)
+    return (_WORD if spaced else _WORD_OR_CHARACTER).findall(text)
+
+
 def walks_needed(recall: float) -> int:
     """Walks after which a copy at the threshold has met its item with the given probability."""
     return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED_PLACES))
@@ -90,46 +109,90 @@ def infix_distance(pattern: list, text: list) -> tuple[int, int]:
     return best
 
 
+class Lookup:
+    """Sorted keys with a value each; a key may repeat."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.values = keys[order], values[order]
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys are known."""
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+    def __getitem__(self, key: np.uint64) -> list:
+        return self.values[np.searchsorted(self.keys, key) : np.searchsorted(self.keys, key, "right")].tolist()
+
+
 class ItemIndex:
-    """Walk keys of the benchmark items by length class, and what the window filter needs."""
+    """Walk keys of the segments of benchmark items by length class, and what the window filter needs."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float, recall: float) -> None:
         self.similarity = similarity
         self.walks = walks_needed(recall)
         self.numbers: dict[str, int] = {}
-        self.items = []
+        self.items: list[tuple[int, np.ndarray]] = []
+        #: (item, first word in the item, words, edits allowed)
+        self.segments: list[tuple[int, int, int, int]] = []
+        short, classes, pieces = defaultdict(list), defaultdict(list), defaultdict(list)
         for item_id, text in items:
-            words = _WORD.findall((text or "").lower())
-            if len(words) >= MIN_WORDS:
-                self.items.append((item_id, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words]))
-        self.classes: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for place, (_, words) in enumerate(self.items):
-            length = int(MIN_WORDS * 1.25 ** int(math.log(len(words) / MIN_WORDS, 1.25) + 1e-9))
-            keys = walk_keys(np.array(words + [0] * len(words)), np.zeros(1, np.int64), length, self.walks)[0]
-            for walk, key in enumerate(keys.tolist()):
-                self.classes[length][key ^ walk].add(place)
-        self.classes = {n: dict(keys) for n, keys in self.classes.items()}
-        self.sorted_keys = {n: np.array(sorted(keys), np.uint64) for n, keys in self.classes.items()}
-        pieces: dict[int, set[int]] = defaultdict(set)
-        for _, words in self.items:
-            size = len(words) // (self.allowed(words) + 1)
-            pieces[size].update(stretch_codes(np.array(words), size)[::size].tolist())
-        self.pieces = {size: np.array(sorted(codes), np.uint64) for size, codes in pieces.items()}
-        self.longest = max((len(words) for _, words in self.items), default=0)
-
-    def allowed(self, item: list[int]) -> int:
+            words = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_in(text)], np.int32)
+            if not len(words):
+                continue
+            place = len(self.items)
+            self.items.append((item_id, words))
+            if len(words) < MIN_WORDS and not self.allowed(words):
+                short[len(words)].append((stretch_codes(words, len(words))[0], place))
+                continue
+            first, parts = 0, math.ceil(len(words) / SEGMENT_WORDS)
+            for part in np.array_split(words, parts):
+                edits = self.allowed(words) // parts
+                size = max(1, len(part) // (edits + 1))
+                pieces[size].append(stretch_codes(part, size)[::size])
+                classes[self.walked(len(part))].append(len(self.segments))
+                self.segments.append((place, first, len(part), edits))
+                first += len(part)
+        self.short = {n: Lookup(*(np.array(c, t) for c, t in zip(zip(*rows), (np.uint64, np.int64)))) for n, rows in short.items()}
+        self.pieces = {size: np.unique(np.concatenate(codes)) for size, codes in pieces.items()}
+        self.classes = {length: self._walk_all(length, members) for length, members in classes.items()}
+
+    @staticmethod
+    def walked(words: int) -> int:
+        """Words of a segment that the walks of its length class cover."""
+        return min(words, int(MIN_WORDS * 1.25 ** int(math.log(max(words, MIN_WORDS) / MIN_WORDS, 1.25) + 1e-9)))
+
+    def _walk_all(self, length: int, members: list[int]) -> tuple[Lookup, int]:
+        """The segments of a class by walk key, and the most edits that one of them allows."""
+        row = 3 * length
+        words = np.zeros((len(members), row), np.int64)
+        for i, member in enumerate(members):
+            place, first, size, _ = self.segments[member]
+            words[i, :size] = self.items[place][1][first : first + size]
+        keys = walk_keys(words.ravel(), np.arange(len(members)) * row, length, self.walks)
+        keys ^= np.arange(self.walks, dtype=np.uint64)
+        return Lookup(keys.ravel(), np.repeat(members, self.walks)), max(self.segments[m][3] for m in members)
+
+    def allowed(self, item: np.ndarray) -> int:
         """Edits within the similarity threshold."""
         return int((1 - self.similarity) * len(item) + 1e-9)
 
     def matches(self, texts: list[str | None]) -> list[tuple[int, int, float, int, int]]:
         """(text, item, similarity, first word, words) of the best copy of each item in each text."""
-        gap = 2 * self.longest
         numbers, firsts = [], []
         for text in texts:
             firsts.append(len(numbers))
-            numbers += [self.numbers.get(word, 0) for word in _WORD.findall((text or "").lower())]
-            numbers += [0] * gap
-        words = np.array(numbers, dtype=np.int64)
+            numbers += [self.numbers.get(word, 0) for word in words_in(text)]
+            numbers += [0] * (2 * SEGMENT_WORDS)
+        words, firsts = np.array(numbers, dtype=np.int64), np.array([*firsts, len(numbers)])
+        found: dict[tuple[int, int], tuple[float, int, int]] = {}
+        for size, lookup in self.short.items():
+            codes = stretch_codes(words, size)
+            at = np.flatnonzero(lookup.has(codes))
+            text = np.searchsorted(firsts, at, "right") - 1
+            # The first copy in a text is enough: all are word for word.
+            for i in np.unique(np.stack([text.astype(np.uint64), codes[at]]), axis=1, return_index=True)[1].tolist():
+                for place in lookup[codes[at[i]]]:
+                    found[int(text[i]), place] = (1.0, int(at[i] - firsts[text[i]]), size)
         known = np.concatenate([[0], np.cumsum(words > 0)])
         intact = np.zeros(len(words) + 1, np.int64)
         for size, table in self.pieces.items():
@@ -137,52 +200,54 @@ class ItemIndex:
             at = np.flatnonzero(words[: len(codes)])
             intact[at + 1] += table[np.minimum(np.searchsorted(table, codes[at]), len(table) - 1)] == codes[at]
         intact = np.cumsum(intact)
-        found: dict[tuple[int, int], tuple[float, int, int]] = {}
         tried: set[tuple[int, int]] = set()
-        for length, index in self.classes.items():
-            if len(words) < length:
-                continue
-            starts = np.flatnonzero(known[length:] - known[:-length] >= math.ceil(self.similarity * length - 1e-9) - 1)
-            ends = np.minimum(starts + int(1.5 * length) + 1, len(words))  # items of this class are up to a quarter longer
+        for length, (lookup, edits) in self.classes.items():
+            starts = np.flatnonzero(known[length:] - known[:-length] >= length - edits)
+            ends = np.minimum(starts + int(1.5 * length) + 1, len(words))  # segments of this class are up to a quarter longer
             starts = starts[intact[ends] > intact[starts]]
             for part in np.array_split(starts, len(starts) // 200_000 + 1):
                 keys = walk_keys(words, part, length, self.walks) ^ np.arange(self.walks, dtype=np.uint64)
-                table = self.sorted_keys[length]
-                hits = table[np.minimum(np.searchsorted(table, keys), len(table) - 1)] == keys
-                for row, walk in zip(*np.nonzero(hits), strict=True):
-                    start = int(part[row])
-                    for place in index[int(keys[row, walk])]:
+                for row, walk in zip(*np.nonzero(lookup.has(keys)), strict=True):
+                    for segment in lookup[keys[row, walk]]:
+                        place, first, _, _ = self.segments[segment]
+                        near = self.allowed(self.items[place][1]) + 1
+                        start = (int(part[row]) - first) // near * near
                         if (start, place) not in tried:
                             tried.add((start, place))
-                            self._verify(words, start, place, firsts, found)
+                            text = int(np.searchsorted(firsts, part[row], "right")) - 1
+                            self._verify(words, start, place, text, firsts, found)
         return [(text, item, *best) for (text, item), best in found.items()]
 
-    def _verify(self, words: np.ndarray, start: int, place: int, firsts: list[int], found: dict) -> None:
-        item_id, item = self.items[place]
+    def _verify(self, words: np.ndarray, start: int, place: int, text: int, firsts: np.ndarray, found: dict) -> None:
+        """Keeps the copy of an item that begins within its edits of ``start``, if it is one and the best so far."""
+        item = self.items[place][1].tolist()
         allowed = self.allowed(item)
-        text = int(np.searchsorted(firsts, start, "right")) - 1
-        begin = max(firsts[text], start - allowed)
-        stretch = words[begin : start + len(item) + 2 * allowed].tolist()
+        begin = max(int(firsts[text]), start - allowed)
+        stretch = words[begin : min(int(firsts[text + 1]), start + len(item) + 3 * allowed)].tolist()
         if len(set(item) & set(stretch)) < len(set(item)) - allowed:
             return
         distance, end = infix_distance(item, stretch)
         if distance <= allowed:
             size = infix_distance(item[::-1], stretch[:end][::-1])[1]
-            best = (1 - distance / len(item), begin + end - size - firsts[text], size)
+            best = (1 - distance / len(item), begin + end - size - int(firsts[text]), size)
             if (text, place) not in found or best[0] > found[text, place][0]:
                 found[text, place] = best
 
 
 def find_benchmark_items(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.99, block_items: int = 20_000
+    docs: DataFrame, items: DataFrame, similarity: float = 0.8, recall: float = 0.99, block_items: int = 100_000
 ) -> DataFrame:
     """Documents (``doc_id``, ``text``) that hold a benchmark item (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``similarity`` (one less the edited share of the item's
     words), and the stretch in words of ``doc_id``'s best copy.  Items of fewer than five
-    words are left out: ordinary text holds them.  Items are taken in blocks of
-    ``block_items``, so a benchmark of any size fits; null and empty texts match nothing.
+    words must stand there word for word, so leave out those that ordinary text holds.
+
+    One scan of the documents searches ``block_items`` items; larger benchmarks take several, so
+    that the index sent to the tasks stays bounded.  Null and empty texts match nothing, repeated
+    items count once, and a document that repeats is reported as often as it stands there.
     """
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     ship_package(docs.sparkSession)
     schema = docs.select("doc_id").schema.add("item_id", "long").add("similarity", "double")
     schema = schema.add("first_word", "integer").add("n_words", "integer")
@@ -190,7 +255,7 @@ def find_benchmark_items(
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     parts = []
     for block in range(blocks):
-        rows = items.where(block_of == block).select(F.col("item_id").cast("long"), F.col("text").cast("string")).collect()
+        rows = items.where(block_of == block).collect()
         index = ItemIndex([tuple(row) for row in rows], similarity, recall)
         parts.append(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(_search(index), schema))
     return reduce(DataFrame.unionByName, parts)

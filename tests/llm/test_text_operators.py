@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.llm import language_model, simhash
 from funnelcast.llm.components import connected_components
-from funnelcast.llm.decontamination import find_benchmark_items, infix_distance
+from funnelcast.llm.decontamination import ItemIndex, find_benchmark_items, infix_distance
 from funnelcast.llm.exact_dedup import chunks_of, equal_text_groups
 from funnelcast.llm.licenses import licence_texts, scan_licenses
 from funnelcast.llm.mixing import cyclic_weights, mix_sources
@@ -278,6 +278,37 @@ def test_benchmark_items_are_found_when_edited(spark, odd):
     assert infix_distance(list("kitten"), list("a sitting one"))[0] == 2
 
 
+@pytest.mark.parametrize("n", [3, 10, 60, 150, 300])
+def test_copies_at_the_threshold_are_found_at_every_length(n):
+    rng = random.Random(n)
+    words = [f"w{i}" for i in range(2000)]
+    items = [(i, " ".join(rng.choices(words, k=n))) for i in range(60)]
+    texts = []
+    for _, item in items:
+        copy = item.split()
+        for _ in range(n // 5):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+        texts.append(" ".join(rng.choices(words, k=70) + copy + rng.choices(words, k=70)))
+    index = ItemIndex(items, 0.8, 0.99)
+    pairs = {(text, item) for text, item, *_ in index.matches(texts)}
+    want = {
+        (t, i) for t, text in enumerate(texts) for i, (_, item) in enumerate(items)
+        if infix_distance(item.split(), text.split())[0] <= n // 5
+    }
+    assert pairs <= want and len(pairs) >= 0.98 * len(want) and len(want) >= 60
+
+
+def test_short_items_and_unspaced_scripts_are_searched(spark, odd):
+    # Made-up sentences.
+    question = "どの川が町の北を流れて海に入りますか"
+    benchmark = spark.createDataFrame([(1, question), (2, "blue heron"), (2, "blue heron"), (3, "?!"), (4, None), (5, "")], "item_id long, text string")
+    rows = [(10, "前書き。" + question + "。後書き", "a"), (11, "前書き。" + question.replace("北", "南") + "。", "a"), (12, "A Blue heron, a blue heron", "a"),
+            (13, "blue herons or a blue grey heron", "a"), (14, "川は町を流れます", "a"), (15, "blue", "a"), (16, "heron", "a")]
+    got = find_benchmark_items(documents(spark, rows).unionByName(odd), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in got) == [(10, 1, 3), (11, 1, 3), (12, 2, 1)]
+
+
 def test_licences_come_from_notices_and_directories(spark):
     files = [("a/LICENSE", "x\nReleased under the MIT License."), ("a/b/c.py", "code"), ("a/b/d.py", "Licensed under CC BY 4.0"),
              ("e.py", "the license of this work under that"), (None, None), ("a2/f.py", "")]
