@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.common import per_text
-from funnelcast.session import collect_bounded, ship_package
+from funnelcast.session import checkpointed, ship_package
 
 #: Letters that a digit or symbol may stand for.
 LOOKALIKES = {
@@ -182,40 +182,59 @@ def fit_weights(
     return params[:-1], float(params[-1])
 
 
-def _count_strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch: in how many toxic and clean texts each string occurs; and letter trigrams, marked by kind."""
+def _strings_held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch: in how many toxic and clean texts each string occurs."""
     for batch in batches:
         seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
-        letters: Counter = Counter()
         parts: dict[str, set[str]] = {}
         for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
-            words = set((text or "").lower().split())
             strings: set[str] = set()
-            for word in words:
+            for word in set((text or "").lower().split()):
                 if word not in parts:
                     parts[word] = word_strings(word)
-                    core = word.strip(_EDGE)
-                    if core.isalpha():
-                        padded = f"^^{core}$"
-                        letters.update(padded[i : i + 3] for i in range(len(padded) - 2))
                 strings |= parts[word]
             seen[toxic].update(strings)
-        for kind, counts in ((0, seen[0]), (1, seen[1]), (2, letters)):
+        for toxic, counts in seen.items():
             yield pa.RecordBatch.from_pydict(
-                {"string": list(counts), "kind": [kind] * len(counts), "n": list(counts.values())},
-                schema=pa.schema([("string", pa.string()), ("kind", pa.int32()), ("n", pa.int64())]),
+                {"string": list(counts), "toxic": [toxic] * len(counts), "n": list(counts.values())},
+                schema=pa.schema([("string", pa.string()), ("toxic", pa.int32()), ("n", pa.int64())]),
             )
 
 
-def telling(toxic: int, clean: int, prior: float, evidence: float = 10.0) -> bool:
-    """Whether texts that hold a string are toxic more often than chance explains.
+def telling_strings(rows: DataFrame, prior: float, evidence: float = 10.0) -> DataFrame:
+    """Strings whose texts (``toxic``, ``text``) are toxic more often than chance explains, with their ``evidence``.
 
-    The log-likelihood ratio against the overall share has to exceed ``evidence``.
+    It is the log-likelihood ratio of the string's share of toxic texts against the overall share.
     """
-    share = toxic / (toxic + clean)
-    if share <= prior:
-        return False
-    return toxic * math.log(share / prior) + (clean * math.log((1 - share) / (1 - prior)) if clean else 0.0) >= evidence
+    counts = (
+        rows.mapInArrow(_strings_held, "string string, toxic int, n long")
+        .groupBy("string")
+        .agg(F.sum(F.col("n") * F.col("toxic")).alias("toxic"), F.sum("n").alias("n"))
+        .where((F.col("toxic") >= 3) & (2 * F.col("toxic") > F.col("n")) & (F.col("toxic") > F.col("n") * prior))
+    )
+    clean, share = F.col("n") - F.col("toxic"), F.col("toxic") / F.col("n")
+    against = F.when(clean > 0, clean * F.log((1 - share) / (1 - prior))).otherwise(0.0)
+    return counts.select("string", (F.col("toxic") * F.log(share / prior) + against).alias("evidence")).where(
+        F.col("evidence") >= evidence
+    )
+
+
+def letter_model(docs: DataFrame) -> CharacterModel:
+    """Letter trigrams of the distinct words of all documents, as far as they are spelt in western Latin letters.
+
+    These are the letters that lookalikes stand for and their neighbours; some 60 of them
+    bound the model at any size of the corpus.
+    """
+    words = (
+        docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"\s+"))).alias("word"))
+        .select(F.btrim("word", F.lit(_EDGE)).alias("word"))
+        .where(F.col("word").rlike("^[a-z\u00df-\u00f6\u00f8-\u00ff]+$"))
+        .distinct()
+    )
+    padded = F.concat(F.lit("^^"), "word", F.lit("$"))
+    places = F.sequence(F.lit(1), F.length("word") + 1)
+    trigrams = words.select(F.explode(F.transform(places, lambda at: F.substring(padded, at, F.lit(3)))).alias("trigram"))
+    return CharacterModel({r.trigram: r["count"] for r in trigrams.groupBy("trigram").count().collect()})
 
 
 def train_toxicity(
@@ -224,7 +243,8 @@ def train_toxicity(
     """Learn from at most ``sample_rows`` labelled texts (``doc_id``, ``toxic`` 0/1), chosen by id hash.
 
     Strings that mark toxic texts beyond chance become features of a logistic regression over
-    the same texts.  More than ``max_strings`` candidates are an error, not a cut.
+    the same texts, the ``max_strings`` with the most evidence if there are more.  Of rows that
+    share a labelled id one is learnt from.  The letter model is counted over all documents.
     """
     marks = (
         labels.where("toxic is not null and doc_id is not null")
@@ -234,18 +254,19 @@ def train_toxicity(
         .limit(sample_rows)
     )
     prior = min(max(marks.agg(F.avg("toxic")).first()[0] or 0.5, 0.001), 0.999)
-    rows = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("toxic", F.col("text").cast("string").alias("text"))
-    ship_package(docs.sparkSession)
-    counts = (
-        rows.mapInArrow(_count_strings, "string string, kind int, n long")
-        .groupBy("string")
-        .agg(*(F.sum(F.when(F.col("kind") == k, F.col("n"))).alias(name) for k, name in enumerate(("c", "t", "l"))))
-        .where("l is not null or (t >= 3 and t > coalesce(c, 0))")
+    rows = checkpointed(
+        docs.select("doc_id", F.col("text").cast("string").alias("text"))
+        .join(F.broadcast(marks), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .select("toxic", "text")
     )
-    kept = collect_bounded(counts, max_strings, "character strings of the toxicity model")
-    letters = CharacterModel({r.string: r.l for r in kept if r.l})
-    strings = sorted(r.string for r in kept if r.t and telling(r.t, r.c or 0, prior))
+    ship_package(docs.sparkSession)
+    letters = letter_model(docs)
+    strongest = telling_strings(rows, prior).orderBy(F.desc("evidence"), "string").limit(max_strings)
+    strings = sorted(r.string for r in strongest.collect())
     found = per_text(rows, ["toxic"], _finding(strings, letters), "found array<int>").collect()
+    found.sort()
     weights, intercept = fit_weights(
         [r.found for r in found], np.array([r.toxic for r in found], dtype=float), len(strings)
     )

@@ -220,6 +220,11 @@ def test_toxicity_reads_through_disguise(spark, odd):
     tests = documents(spark, [(1, "you bl0ckh3ad and n1nc0mp00p", "a"), (2, "summer river", "a"), (3, None, "a"), (4, LONG, "a")])
     scores = {r.doc_id: r.score for r in score_toxicity(tests, model, ["doc_id"]).collect()}
     assert scores[1] >= 0.7 and max(scores[2], scores[3], scores[4]) < 0.3
+    again = train_toxicity(docs.repartition(7), labels)
+    assert again.letters.counts == model.letters.counts and again.strings == model.strings and np.allclose(again.weights, model.weights)
+    words = {w.strip(".,!") for _, t, _ in rows for w in t.split()} | set("same text here another no id lorem ipsum dolor".split())
+    assert model.letters.counts == Counter(f"^^{w}$"[i : i + 3] for w in words for i in range(len(w) + 1))
+    assert {r.score for r in score_toxicity(odd, train_toxicity(docs.limit(0), labels), ["doc_id"]).collect()} == {0.5}
     letters = CharacterModel({"^^i": 5, "^id": 5, "idi": 5, "dio": 5, "iot": 5, "ot$": 5})
     assert decode("1d10t", letters) == decode("i d i o t", letters) == decode("idiooot", letters) == "idiot"
 
