@@ -48,3 +48,16 @@ def test_top_n_limits_groups_before_the_shuffle(spark, sf001):
 def test_stage_lift_reads_the_table_once(spark, sf001):
     snaps = spark.read.parquet(f"{sf001}/segment_snapshots.parquet")
     assert _plan(segments.stage_metric_lift_frame(snaps)).count("Location: InMemoryFileIndex") == 1
+
+
+def _task_counts(df) -> list[int]:
+    """Tasks of each shuffle that groups rows by key."""
+    return [int(n) for n in re.findall(r"Arguments: hashpartitioning\([^)]*, (\d+)\)", _plan(df))]
+
+
+def test_exposure_tasks_follow_the_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(exposure, "TASK_VALUES", 9_000)
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    wanted = -(-facts.count() // 1_000)
+    assert wanted > 20
+    assert _task_counts(exposure.exposure_features_frame(facts, lookback_days=730)) == [wanted] * 2
