@@ -61,3 +61,4 @@ def test_exposure_tasks_follow_the_rows(spark, sf001, monkeypatch):
     wanted = -(-facts.count() // 1_000)
     assert wanted > 20
     assert _task_counts(exposure.exposure_features_frame(facts, lookback_days=730)) == [wanted] * 2
+    assert _task_counts(exposure.monthly_partials(exposure.feature_frame(facts)[0])) == [wanted] * 2
