@@ -63,3 +63,4 @@ def test_exposure_tasks_follow_the_rows(spark, sf001, monkeypatch):
     assert _task_counts(exposure.exposure_features_frame(facts, lookback_days=730)) == [wanted] * 2
     assert _task_counts(exposure.monthly_partials(exposure.feature_frame(facts)[0])) == [wanted] * 2
     assert _task_counts(exposure.exposure_features_frame(facts)) == [wanted] * 2
+    assert _task_counts(exposure.band_totals_frame(facts))[:2] == [wanted] * 2
