@@ -64,3 +64,5 @@ def test_exposure_tasks_follow_the_rows(spark, sf001, monkeypatch):
     assert _task_counts(exposure.monthly_partials(exposure.feature_frame(facts)[0])) == [wanted] * 2
     assert _task_counts(exposure.exposure_features_frame(facts)) == [wanted] * 2
     assert _task_counts(exposure.band_totals_frame(facts))[:2] == [wanted] * 2
+    monkeypatch.setattr(exposure, "TASK_VALUES", 2_000)
+    assert _task_counts(exposure.exposure_features_frame(facts, metrics=("total_engagements",))) == [wanted] * 2
