@@ -30,7 +30,7 @@ from funnelcast.functions.dates import (
     partition_hour_start,
 )
 from funnelcast.functions.text import strip_prefix
-from funnelcast.session import new_work_dir, read_table
+from funnelcast.session import new_work_dir, read_table, spread_by
 from funnelcast.sources.sinks import read_batches, write_batch
 
 ACCOUNT_PREFIX = "acct-"
@@ -109,9 +109,18 @@ CLEAN_SCHEMA = StructType(
 )
 
 
+#: Rows that one task searches for exact repeats in memory.
+TASK_ROWS = 500_000
+
+
+def without_repeats(rows: DataFrame, total: int) -> DataFrame:
+    """Exact repeats kept once; ``total`` is about how many rows there are."""
+    return spread_by(rows, ["account_urn", "member_id", "event_date", "event_hour"], total, TASK_ROWS).dropDuplicates()
+
+
 def clean_rows(facts: DataFrame) -> DataFrame:
     """Valid rows flattened and typed, exact repeats kept once."""
-    return (
+    valid = (
         validated(facts)
         .where(F.size("reasons") == 0)
         .select(
@@ -124,8 +133,8 @@ def clean_rows(facts: DataFrame) -> DataFrame:
             *ENGAGEMENT_METRICS,
             "received_at",
         )
-        .dropDuplicates()
     )
+    return without_repeats(valid, facts.count())
 
 
 def engagement_clean_load(spark: SparkSession, data_dir: str, root: str | None = None, load: int = 0) -> DataFrame:
@@ -135,7 +144,8 @@ def engagement_clean_load(spark: SparkSession, data_dir: str, root: str | None =
     """
     path = f"{root or new_work_dir(spark, 'engagement_clean')}/clean"
     write_batch(clean_rows(read_table(spark, data_dir, "engagement_daily")), path, load, ["event_date"])
-    return read_batches(spark, path, CLEAN_SCHEMA).dropDuplicates()
+    stored = read_batches(spark, path, CLEAN_SCHEMA)
+    return without_repeats(stored, stored.count())
 
 
 def late_arrival_frame(facts: DataFrame, late_hours: float = 48.0) -> DataFrame:

@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from funnelcast.plans import demographics, exposure, segments, transitions
+from funnelcast.plans import demographics, engagement, exposure, segments, transitions
 
 
 def _plan(df) -> str:
@@ -66,3 +66,9 @@ def test_exposure_tasks_follow_the_rows(spark, sf001, monkeypatch):
     assert _task_counts(exposure.band_totals_frame(facts))[:2] == [wanted] * 2
     monkeypatch.setattr(exposure, "TASK_VALUES", 2_000)
     assert _task_counts(exposure.exposure_features_frame(facts, metrics=("total_engagements",))) == [wanted] * 2
+
+
+def test_clean_rows_are_compared_in_tasks_that_follow_the_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(engagement, "TASK_ROWS", 1_000)
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    assert _task_counts(engagement.clean_rows(facts)) == [-(-facts.count() // 1_000)]
