@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -72,3 +73,10 @@ def test_clean_rows_are_compared_in_tasks_that_follow_the_rows(spark, sf001, mon
     monkeypatch.setattr(engagement, "TASK_ROWS", 1_000)
     facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
     assert _task_counts(engagement.clean_rows(facts)) == [-(-facts.count() // 1_000)]
+
+
+def test_rolling_windows_are_summed_in_tasks_that_follow_the_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(segments, "TASK_WINDOW_ROWS", 500)
+    stats = spark.read.parquet(f"{sf001}/ad_stats_daily.parquet")
+    rolled = segments.period_rollup(stats, dt.date(2021, 7, 31), length_days=30, step_days=7, horizon_days=357)
+    assert _task_counts(rolled) == [-(-stats.count() // 100)]
