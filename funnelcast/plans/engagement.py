@@ -71,10 +71,13 @@ def quarantine_frame(facts: DataFrame) -> DataFrame:
 
 
 def write_validated(facts: DataFrame, path: str) -> None:
-    """Store clean and quarantined rows apart in one pass: ``quarantined=false|true`` folders."""
-    validated(facts).withColumn("quarantined", F.size("reasons") > 0).write.mode("overwrite").partitionBy(
-        "quarantined"
-    ).parquet(path)
+    """Store clean and quarantined rows apart: ``quarantined=false|true`` folders.
+
+    Each folder is written straight from the scan; splitting one write by folder would sort every task's rows.
+    """
+    rows = validated(facts)
+    rows.where(F.size("reasons") == 0).write.mode("overwrite").parquet(f"{path}/quarantined=false")
+    rows.where(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{path}/quarantined=true")
 
 
 def engagement_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:

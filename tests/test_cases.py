@@ -210,6 +210,16 @@ def test_validation_stores_every_row_once(spark, sf001, tmp_out):
     assert counts[True] == engagement.quarantine_frame(facts).count()
 
 
+def test_validation_stores_a_quarantine_without_failing_rows(spark, sf001, tmp_out):
+    from funnelcast.plans import engagement
+
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    passing = facts.where(F.size(engagement.failed_checks()) == 0)
+    engagement.write_validated(passing, f"{tmp_out}/passing")
+    assert spark.read.parquet(f"{tmp_out}/passing/quarantined=true").count() == 0
+    assert spark.read.parquet(f"{tmp_out}/passing/quarantined=false").count() == passing.count()
+
+
 def test_partition_hours_and_ids_reject_trailing_line_feeds(spark):
     from funnelcast.functions.dates import is_partition_hour, partition_hour_start
     from funnelcast.functions.text import strip_prefix
