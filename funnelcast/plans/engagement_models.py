@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast.constants import BAND_NAMES, OBJECTIVE_PREFIXES
+from funnelcast.operators.forest import forest_importances
 from funnelcast.operators.ranking import global_row_number
 from funnelcast.operators.softmax import SoftmaxModel, fit_softmax, held_out_hits
 from funnelcast.plans.exposure import exposure_features_frame
@@ -154,22 +155,9 @@ def engagement_coefficient_summary(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def engagement_forest_importances(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 0) -> DataFrame:
-    """Normalised impurity importance of each band in a deep random forest."""
-    from pyspark.ml.classification import RandomForestClassifier
-
-    rows = training_table(spark, data_dir)
-    forest = RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        numTrees=trees,
-        maxDepth=30,
-        seed=seed,
-        minInstancesPerNode=1,
-        cacheNodeIds=True,
-        checkpointInterval=10,
-        maxMemoryInMB=2048,
-    ).fit(rows)
-    imp = forest.featureImportances.toArray()
+    """Normalised impurity importance of each band in a random forest of fully grown trees."""
+    patterns = pattern_counts(training_table(spark, data_dir).withColumn("fold", F.lit(0)))
+    imp = forest_importances(patterns, _present_classes(patterns), len(FEATURES), trees, seed)
     return spark.createDataFrame([(f, float(imp[i])) for i, f in enumerate(FEATURES)], "feature string, importance double")
 
 
