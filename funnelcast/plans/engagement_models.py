@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from funnelcast.constants import BAND_NAMES, OBJECTIVE_PREFIXES
 from funnelcast.operators.forest import forest_importances
 from funnelcast.operators.ranking import global_row_number
-from funnelcast.operators.softmax import SoftmaxModel, fit_softmax, held_out_hits
+from funnelcast.operators.softmax import SoftmaxModel, fit_softmax, held_out_hits, share_curvature
 from funnelcast.plans.exposure import exposure_features_frame
 from funnelcast.session import checkpointed, collect_bounded, new_work_dir, read_table, right_sized
 
@@ -106,6 +106,8 @@ def fit_folds(patterns: DataFrame) -> list[SoftmaxModel]:
     for fold in sorted({r["fold"] for r in seen}):
         present = np.isin(start.classes, [r["label"] for r in seen if r["fold"] != fold])
         models.append(SoftmaxModel(start.classes[present], start.weights[present], held_out=int(fold)))
+    if models:
+        share_curvature(patterns, start, models)
     fit_softmax(patterns, models)
     return models
 

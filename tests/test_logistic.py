@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from funnelcast.operators import softmax
 from funnelcast.operators.logistic import fit_binary_models, model_table, score_binary_models
 
 
@@ -33,3 +34,22 @@ def test_no_model_without_both_answers(spark):
     cases = spark.createDataFrame([(1, [2.0], [1.0, 0.0]), (1, [3.0], [1.0, 1.0])], "src int, x array<double>, reached array<double>")
     assert set(fit_binary_models(cases, [4, 5])) == {(1, 5)}
     assert fit_binary_models(cases.limit(0), [4, 5]) == {}
+
+
+def test_models_without_a_fold_share_second_derivatives(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 3))
+    label = np.argmax(x @ rng.normal(size=(3, 3)) + rng.gumbel(size=(4000, 3)), axis=1).astype(float)
+    rows = [(r.tolist(), c, 1, i % 5) for i, (r, c) in enumerate(zip(x, label.tolist()))]
+    patterns = spark.createDataFrame(rows, "features array<double>, label double, count long, fold int").localCheckpoint()
+    start = softmax.SoftmaxModel(np.arange(3.0), np.zeros((3, 4)))
+    softmax.fit_softmax(patterns, [start])
+    alone, shared = ([softmax.SoftmaxModel(start.classes, start.weights, k) for k in range(5)] for _ in range(2))
+    softmax.fit_softmax(patterns, alone)
+    softmax.share_curvature(patterns, start, shared)
+    curved, summed = [], softmax._summed
+    monkeypatch.setattr(softmax, "_summed", lambda rows, models: curved.append(sum(m.curved for m in models)) or summed(rows, models))
+    softmax.fit_softmax(patterns, shared)
+    assert sum(curved) == 0
+    for one, other in zip(alone, shared, strict=True):
+        np.testing.assert_allclose(one.weights, other.weights, atol=1e-6)
