@@ -40,6 +40,8 @@ from funnelcast.sources.sinks import clustered_for_write
 FIT_THREADS = 4
 MAX_PAIRS = 1_000_000
 TEST_FRACTION = 0.2
+#: Cases that one task of a forest keeps in memory, each of about 300 bytes.
+TASK_CASES = 200_000
 
 
 def holdout_flag(seed: int = 0, test_fraction: float = TEST_FRACTION):
@@ -93,8 +95,13 @@ def eligible_transitions(cases: DataFrame, min_support: int = MIN_LABEL_SUPPORT)
     return out
 
 
-def _labelled(cases: DataFrame, src: int, dst: int) -> DataFrame:
-    return cases.where(F.col("src") == src).withColumn("label", (F.col("dst") == dst).cast("double"))
+def origin_cases(cases: DataFrame, src: int, n: int) -> DataFrame:
+    """The ``n`` cases of an origin stage, in parts of at most about ``TASK_CASES``.
+
+    Stored cases take a few bytes each, so one part of a file can hold many millions.
+    """
+    own = cases.where(F.col("src") == src)
+    return own if n <= TASK_CASES else checkpointed(own.repartition(-(-n // TASK_CASES)))
 
 
 def _run_all(items: list, fn: Callable) -> list:
@@ -159,18 +166,20 @@ def transition_importances(spark: SparkSession, data_dir: str, trees: int = 20,
     from pyspark.ml.classification import RandomForestClassifier
 
     cases = metric_cases(read_table(spark, data_dir, "segment_snapshots"))
+    eligible = eligible_transitions(cases)
+    origins = {src: origin_cases(cases, src, n) for src, n in {src: n for src, _, n, _ in eligible}.items()}
 
     def fit(item):
         src, dst, _, _ = item
         forest = RandomForestClassifier(
             featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=0
-        ).fit(_labelled(cases, src, dst))
+        ).fit(origins[src].withColumn("label", (F.col("dst") == dst).cast("double")))
         imp = forest.featureImportances.toArray()
         total = float(imp.sum())
         shares = [int(round(100.0 * v / total)) if total > 0 else 0 for v in imp]
         return (src, dst, *shares)
 
-    rows = _run_all(eligible_transitions(cases), fit)
+    rows = _run_all(eligible, fit)
     schema = "src int, dst int, " + ", ".join(f"{m} bigint" for m in AD_METRICS)
     return spark.createDataFrame(rows, schema)
 

@@ -139,6 +139,13 @@ def test_transition_models_find_planted_signal(spark, tmp_out):
     assert 86 <= imps.loc[(0, 1), list(AD_METRICS)].sum() <= 114
 
 
+def test_cases_of_a_stage_are_dealt_into_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(transition_models, "TASK_CASES", 100)
+    cases = spark.range(1000).selectExpr("cast(id % 2 as int) src", "id").coalesce(1)
+    parts = transition_models.origin_cases(cases, 1, 500).rdd.glom().map(len).collect()
+    assert sum(parts) == 500 and max(parts) <= 110
+
+
 def test_choose_segment_count_reports_each_k(spark, sf0001):
     got = segments.choose_segment_count(spark, sf0001, ks=(2, 3)).toPandas()
     assert got.k.tolist() == [2, 3]
