@@ -7,6 +7,8 @@ import datetime as dt
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from funnelcast.plans import demographics, engagement, exposure, segments, transitions
 
 
@@ -80,3 +82,14 @@ def test_rolling_windows_are_summed_in_tasks_that_follow_the_rows(spark, sf001,
     stats = spark.read.parquet(f"{sf001}/ad_stats_daily.parquet")
     rolled = segments.period_rollup(stats, dt.date(2021, 7, 31), length_days=30, step_days=7, horizon_days=357)
     assert _task_counts(rolled) == [-(-stats.count() // 100)]
+
+
+def test_stored_months_are_written_in_tasks_that_follow_the_rows(spark, sf001, tmp_out, monkeypatch):
+    facts = spark.read.parquet(f"{sf001}/engagement_daily.parquet")
+    partials = exposure.monthly_partials(exposure.feature_frame(facts)[0])
+    monkeypatch.setattr(exposure, "TASK_VALUES", 2_000)
+    exposure.write_monthly_partials(partials, f"{tmp_out}/partials", exposure.counted_rows(facts))
+    stored = exposure.read_monthly_partials(spark, f"{tmp_out}/partials")
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    sizes = [r["count"] for r in stored.groupBy(task).count().collect()]
+    assert sum(sizes) == partials.count() and max(sizes) < 1.5 * 2_000
