@@ -34,6 +34,8 @@ FOLDS = 10
 MAX_CLASSES = 100
 # Bytes per training row: 30 counts stored twice (columns and vector) plus keys.
 ROW_BYTES = 600
+#: Pattern rows of each class that a fit of all rows takes its first steps on.
+START_ROWS = 5_000
 
 
 def training_table(spark: SparkSession, data_dir: str, metric: str = MODEL_METRIC) -> DataFrame:
@@ -77,10 +79,30 @@ def pattern_counts(rows: DataFrame) -> DataFrame:
     return counted if counted.rdd.getNumPartitions() >= cores else checkpointed(counted.repartition(cores))
 
 
+def starting_rows(patterns: DataFrame, totals: dict[float, int]) -> DataFrame:
+    """About ``START_ROWS`` patterns of each class, counted so that they stand for its ``totals`` rows.
+
+    The more often a pattern occurs, the likelier it is taken; the choice repeats itself on equal tables.
+    """
+    total = F.create_map(*[F.lit(x) for item in totals.items() for x in item])[F.col("label")]
+    share = F.least(F.lit(1.0), F.lit(START_ROWS) * F.col("count") / total)
+    place = F.pmod(F.xxhash64("label", "fold", "features"), F.lit(2**30)) / 2**30
+    chosen = patterns.withColumn("share", share).where(place < F.col("share"))
+    few = chosen.select("label", "fold", "features", (F.col("count") / F.col("share")).alias("count"))
+    return checkpointed(few.repartition(patterns.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit_all_rows(patterns: DataFrame) -> SoftmaxModel:
-    """The logistic model of every row."""
-    classes = np.array(_present_classes(patterns), dtype=float)
-    model = SoftmaxModel(classes, np.zeros((len(classes), len(FEATURES) + 1)))
+    """The logistic model of every row.
+
+    Most steps only lead to the neighbourhood of the optimum, so on a large table they are
+    taken on a few rows, and the passes over all rows start from there.
+    """
+    sizes = collect_bounded(patterns.groupBy("label").agg(F.count("*"), F.sum("count")), MAX_CLASSES, "classes")
+    totals = {label: total for label, _, total in sorted(sizes)}
+    model = SoftmaxModel(np.array(list(totals), dtype=float), np.zeros((len(totals), len(FEATURES) + 1)))
+    if sum(rows for _, rows, _ in sizes) > 2 * START_ROWS * len(totals):
+        fit_softmax(starting_rows(patterns, totals), [model], tolerance=1.0)
     fit_softmax(patterns, [model])
     return model
 

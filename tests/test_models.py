@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from funnelcast.constants import AD_METRICS, TRAINING_END, TRAINING_START
+from funnelcast.operators import softmax
 from funnelcast.operators.softmax import SoftmaxModel, fit_softmax
 from funnelcast.plans import engagement_models as em
 from funnelcast.plans import segments, transition_models
@@ -46,6 +47,22 @@ def test_logistic_matches_reference_minimiser(spark):
     np.testing.assert_allclose(model.weights[:, :-1], _softmax_l2_gd(x, y, k), atol=1e-5)
 
 
+def test_large_fits_pass_over_all_rows_only_near_the_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.poisson(0.5, size=(12_000, len(em.FEATURES))).astype(float)
+    y = np.argmax(x @ rng.normal(size=(x.shape[1], 3)) * 4 + rng.gumbel(size=(len(x), 3)), axis=1).astype(float)
+    patterns = spark.createDataFrame(pd.DataFrame({"label": y, "features": list(x), "count": 1, "fold": 0})).localCheckpoint()
+    passes, summed = [], softmax._summed
+    monkeypatch.setattr(softmax, "_summed", lambda rows, models: passes.append(rows is patterns) or summed(rows, models))
+    monkeypatch.setattr(em, "START_ROWS", len(x))
+    whole = em.fit_all_rows(patterns)
+    before = sum(passes)
+    monkeypatch.setattr(em, "START_ROWS", 1_500)
+    started = em.fit_all_rows(patterns)
+    np.testing.assert_allclose(started.weights, whole.weights, atol=1e-5)
+    assert sum(passes) - before <= 0.7 * before
+
+
 def test_fold_models_stand_at_their_optimum(spark, sf001):
     folded = em.with_folds(em.training_table(spark, sf001))
     models = em.fit_folds(em.pattern_counts(folded))
