@@ -11,17 +11,18 @@ text's score is the sum of one table entry per byte.
 Texts are read as lower-case words with single spaces and an end mark.  Every string of the
 training texts counts, however rare, so the trie grows with them and is never held in one
 place: its strings are dealt out by the last ``TAIL`` bytes of their context.  The distinct
-strings of each block of texts visit the groups that can score them, and the scores return to
-the block.  Only strings of up to ``TAIL`` bytes go to every task.  For comparison each text
-also gets the score of a smoothed word model, whose rare words are looked up by a join.
+strings of each block of texts visit the groups that can score them.  Only the scores return,
+in the order of the strings, which the block finds again in its texts.  Only strings of up to
+``TAIL`` bytes go to every task.  For comparison each text also gets the score of a smoothed
+word model, whose words are dealt out and looked up in the same way.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,11 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelcast.llm.common import words_of
-from funnelcast.session import checkpointed, collect_bounded, new_work_dir, ship_package
+from funnelcast.session import checkpointed, new_work_dir, ship_package
 
 ORDER = 6
 END = b"\n"
@@ -41,98 +42,166 @@ END = b"\n"
 DISCOUNT = 0.3
 #: Strings whose contexts end in the same bytes are kept together; there are at most 2^16 strings of this length.
 TAIL = 2
-#: Bytes of text handled at a time, bytes scored together, and entries gathered before they are passed on.
+#: Texts and bytes of text handled at a time: a text's place in its piece fits into the byte that a code leaves free.
+PIECE_TEXTS = 256
 PIECE_BYTES = 1_000_000
-BLOCK_BYTES = 16_000_000
-FLUSH_ENTRIES = 3_000_000
-#: Words with at least this share of all tokens are sent to the tasks; there can be no more of them than its inverse.
-COMMON_WORD_SHARE = 2.0**-17
+#: Bytes of text scored together, and entries gathered before they are summed up.
+BLOCK_BYTES = 32_000_000
+MERGE_ENTRIES = 3_000_000
 
 
-def context_codes(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts the code of it and the ``ORDER`` bytes before it; and each text's first position."""
-    lengths = np.array([len(body) for body in bodies], dtype=np.int64)
-    data = np.frombuffer(b"".join(part for body in bodies for part in (END * ORDER, body)), np.uint8).astype(np.uint64)
-    codes = np.zeros(len(data) - ORDER, np.uint64)
-    for i in range(ORDER + 1):
-        codes = (codes << np.uint64(8)) | data[i : i + len(codes)]
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    within = np.arange(lengths.sum()) + np.repeat(np.arange(len(bodies)) * ORDER, lengths)
-    return codes[within], starts
+def context_codes(bodies: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the ended texts the code of it and the ``ORDER`` bytes before it; and each text's first position."""
+    data = b"".join([END * 8, *bodies])
+    codes = np.ndarray(len(data) - 8, ">u8", data, 1, (1,)).astype(np.uint64) & _mask(ORDER + 1)
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8, offset=8) == END[0]) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    before = np.uint64(int.from_bytes(END * (ORDER + 1)))
+    for i in range(ORDER - 1):  # what stands before a text's start is no context
+        at, own = starts[ends - starts > i] + i, _mask(i + 2)
+        codes[at] = codes[at] & own | before & ~own
+    return codes, starts
 
 
-def _pieces(texts: Iterable[str | None]) -> Iterator[list[list[bytes]]]:
-    """The words of the texts, in pieces of about ``PIECE_BYTES``."""
-    piece, size = [], 0
-    for text in texts:
-        piece.append(words_of(text))
-        size += len(text or "")
-        if size >= PIECE_BYTES:
-            yield piece
-            piece, size = [], 0
-    if piece:
-        yield piece
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, whose last column is the text, in slices of at most ``PIECE_TEXTS`` and about ``PIECE_BYTES``."""
+    ends, start = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(), dtype=np.int64), 0
+    while start < batch.num_rows:
+        full = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PIECE_BYTES)) + 1
+        end = min(start + PIECE_TEXTS, full, batch.num_rows)
+        yield batch.slice(start, end - start)
+        start = end
 
 
-def _bodies(piece: list[list[bytes]]) -> list[bytes]:
-    return [b" ".join(words) + END for words in piece]
+def words_in(lines: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of lines, each with the space after it, and the ends; and the place of each end."""
+    data = np.frombuffer(lines, np.uint8)
+    last = np.flatnonzero((data == ord(" ")) | (data == END[0]))
+    offsets = np.concatenate([[0], last + 1]).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(last), [None, pa.py_buffer(offsets), pa.py_buffer(lines)])
+    return words, np.flatnonzero(data[last] == END[0])
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Unsigned numbers as compressed differences, which are small between sorted codes."""
-    return zlib.compress(np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def codes_in(lines: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """``context_codes`` of the texts in lines."""
+    return context_codes([lines.replace(b" " + END, END)])
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte, as their high bytes are much alike."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def expanded(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def pack(codes: np.ndarray) -> bytes:
+    """Sorted codes as compressed differences, which are small."""
+    return squeezed(np.diff(codes, prepend=np.uint64(0)))
 
 
 def unpack(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(expanded(data, np.uint64), dtype=np.uint64)
 
 
-def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def merged(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes of all parts in order, with the sums of their counts."""
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    codes, where = np.unique(np.concatenate([part[0] for part in parts]), return_inverse=True)
-    return codes, np.bincount(where, np.concatenate([part[1] for part in parts])).astype(np.uint64)
+    held = [(np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
+
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        codes = np.concatenate([part[0] for part in held])
+        order = np.argsort(codes)
+        codes, counts = codes[order], np.concatenate([part[1] for part in held])[order]
+        first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+        return codes[first], np.add.reduceat(counts, first, dtype=np.int64) if len(first) else counts
+
+    for part in parts:
+        held.append(part)
+        if sum(len(codes) for codes, _ in held) > max(MERGE_ENTRIES, 2 * len(held[0][0])):
+            held = [summed()]
+    return summed()
+
+
+def distinct(pieces: list[bytes], counted: bool = False) -> tuple[np.ndarray, np.ndarray | None, pa.Array, np.ndarray]:
+    """The distinct strings and words of pieces of lines, both in order and followed by their counts (of strings on demand)."""
+    some = (np.concatenate([codes_in(lines)[0] for lines in few]) for few in batched(pieces, 4))
+    parts = (np.unique(few, return_counts=True) for few in some)
+    if counted:
+        codes, counts = merged(parts)
+    else:
+        codes, counts = np.unique(np.concatenate([part[0] for part in parts]), return_counts=True)[0], None
+    words, n = words_in(b"".join(pieces))[0].value_counts().flatten()
+    order = pc.sort_indices(words)
+    return codes, counts, words.take(order), n.take(order).to_numpy()
+
+
+def dealt(codes: np.ndarray, words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The places of the codes and words of each of 256 groups: codes by the last ``TAIL`` bytes of the context."""
+    tails = (codes >> np.uint64(8)) & _mask(TAIL)
+    by_code = ((tails * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
+    by_word = np.array([zlib.crc32(word) & 255 for word in words.to_pylist()], np.uint8)
+    places = [np.split(np.argsort(x, kind="stable"), np.cumsum(np.bincount(x, minlength=256))[:-1]) for x in (by_code, by_word)]
+    for group, (own_codes, own_words) in enumerate(zip(*places, strict=True)):
+        if len(own_codes) or len(own_words):
+            yield group, own_codes, own_words
 
 
-def by_tail(codes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The codes and counts in up to 256 groups, by the last ``TAIL`` bytes of the context."""
-    tails = (codes >> np.uint64(8)) & _mask(TAIL)
-    groups = ((tails * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
-    order = np.argsort(groups, kind="stable")
-    ends = np.cumsum(np.bincount(groups, minlength=256))
-    for group, places in enumerate(np.split(order, ends[:-1])):
-        if len(places):
-            yield group, codes[places], counts[places]
+_STRINGS = {"group": pa.int32(), "codes": pa.binary(), "words": pa.binary(), "counts": pa.binary(), "word_counts": pa.binary()}
+_TEXTS = pa.schema({"texts": pa.binary(), "block": pa.int64()} | _STRINGS)
+_TRAINED = pa.schema(_STRINGS | {"n_tokens": pa.int64(), "n_words": pa.int64()})
+_SCORED = pa.schema({"block": pa.int64(), "group": pa.int32(), "scores": pa.binary(), "n": pa.binary()})
 
 
-_COUNTS = pa.schema([("word", pa.binary()), ("n", pa.int64()), ("group", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
+def _blocks(for_training: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each block's distinct strings and words by group: for training with their counts, else beside the rows, with their words as lines."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size, pieces = TaskContext.get().partitionId() << 32, 0, []
+
+        def strings() -> pa.RecordBatch:
+            codes, counts, words, word_counts = distinct(pieces, counted=for_training)
+            rows = []
+            for group, own, own_words in dealt(codes, words):
+                row = {"block": block, "group": group, "codes": pack(codes[own])}
+                row["words"] = zlib.compress(b"".join(words.take(pa.array(own_words)).to_pylist()), 1)
+                if for_training:
+                    row |= {"counts": squeezed(counts[own]), "word_counts": squeezed(word_counts[own_words])}
+                rows.append(row)
+            return pa.RecordBatch.from_pylist(rows, schema=_TEXTS)
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words (end mark included), and packed counts of byte strings by group."""
-    words: Counter = Counter()
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for piece in _pieces(batch):
+                lines = [b" ".join([*words_of(text), END]) for text in piece.column(piece.num_columns - 1).to_pylist()]
+                pieces.append(b"".join(lines))
+                size += len(pieces[-1])
+                if not for_training:
+                    table = pa.table({"kept": piece.column(0), "lines": pa.array(lines, pa.binary())})
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
+                        out.write_table(table)
+                    yield pa.RecordBatch.from_pylist([{"texts": sink.getvalue().to_pybytes(), "block": block}], schema=_TEXTS)
+                if size >= BLOCK_BYTES:
+                    yield strings()
+                    block, size, pieces = block + 1, 0, []
+        if pieces:
+            yield strings()
 
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        rows = [{"word": word, "n": n} for word, n in words.items()]
-        yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
-        rows = [{"group": g, "codes": pack(codes), "counts": pack(n)} for g, codes, n in by_tail(*merged(parts))]
-        yield pa.RecordBatch.from_pylist(rows, schema=_COUNTS)
-        words.clear()
-        parts.clear()
+    return run
 
-    for batch in batches:
-        texts = (value.as_py() for value in batch.column("text"))
-        for piece in _pieces(texts):
-            for text_words in piece:
-                words.update(text_words)
-            words[END] += len(piece)
-            parts.append(np.unique(context_codes(_bodies(piece))[0], return_counts=True))
-            if sum(len(codes) for codes, _ in parts) + len(words) > FLUSH_ENTRIES:
-                yield from passed_on()
-    yield from passed_on()
+
+def _sum_up(parts: pa.Table) -> pa.Table:
+    """One group's training strings and words with their counts in all blocks."""
+    rows = parts.select(["codes", "counts", "words", "word_counts"]).to_pylist()
+    codes, counts = merged((unpack(row["codes"]), expanded(row["counts"], np.int64)) for row in rows)
+    words = [pa.table({"word": words_in(zlib.decompress(row["words"]))[0], "n": expanded(row["word_counts"], np.int64)}) for row in rows]
+    total = pa.concat_tables(words).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    n = total["n_sum"].to_numpy()
+    row = {"group": parts["group"][0].as_py(), "codes": pack(codes), "counts": squeezed(counts)}
+    row |= {"words": zlib.compress(b"".join(total["word"].to_pylist()), 1), "word_counts": squeezed(n)}
+    row |= {"n_tokens": int(n.sum()), "n_words": len(n)}
+    return pa.Table.from_pylist([row], schema=_TRAINED)
 
 
 @dataclass(frozen=True)
@@ -246,91 +315,69 @@ def short_strings(packed: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     return strings[::-1]
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows (``kept``, ``text``) with the number of their block, and each block's distinct strings by group."""
-    first, read, block = TaskContext.get().partitionId() << 32, 0, 0
-    names = ["kept", "text", "block", "group", "codes"]
-    parts: list[np.ndarray] = []
-
-    def strings(kind: pa.DataType) -> pa.RecordBatch:
-        codes = np.unique(np.concatenate(parts), return_counts=True)[0]
-        rows = [(group, pack(own)) for group, own, _ in by_tail(codes, codes)]
-        n = len(rows)
-        columns = [pa.nulls(n, kind), pa.nulls(n, pa.string()), pa.array([first + block] * n, pa.int64())]
-        columns += [pa.array([row[0] for row in rows], pa.int32()), pa.array([row[1] for row in rows], pa.binary())]
-        parts.clear()
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    for batch in batches:
-        kind = batch.schema.field(0).type
-        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
-        numbers = (read + np.cumsum(sizes) - sizes) // BLOCK_BYTES
-        read += int(sizes.sum())
-        for number in np.unique(numbers).tolist():
-            if number != block and parts:
-                yield strings(kind)
-            block = number
-            start, end = np.searchsorted(numbers, [number, number + 1]).tolist()
-            own = batch.slice(start, end - start)
-            n = own.num_rows
-            columns = [*own.columns, pa.array([first + block] * n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-            for piece in _pieces(value.as_py() for value in own.column(1)):
-                parts.append(np.unique(context_codes(_bodies(piece))[0], return_counts=True)[0])
-    if parts:
-        yield strings(kind)
-
-
 def _group_scorer(short: list[tuple[np.ndarray, np.ndarray]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Scores the blocks' strings; each group's training counts come before them and have no block."""
+    """Scores the blocks' strings and counts their words; each group's training counts come before them and have no block."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, trie = None, [], None
-        for batch in batches:
-            groups, blocks = batch.column("group").to_numpy(), batch.column("block")
-            kinds = groups * 2 + blocks.is_valid().to_numpy(zero_copy_only=False)
-            for rows in np.split(np.arange(len(kinds)), np.flatnonzero(np.diff(kinds)) + 1):
-                if not len(rows):
-                    continue
-                start, n = int(rows[0]), len(rows)
-                if groups[start] != current:
-                    current, parts, trie = groups[start], [], None
-                packed = batch.column("codes").slice(start, n)
-                codes = [unpack(value.as_py()) for value in packed]
-                if kinds[start] % 2 == 0:
-                    parts += zip(codes, (unpack(value.as_py()) for value in batch.column("counts").slice(start, n)), strict=True)
+        group = None
+        for few in (batch.slice(at, 100) for batch in batches for at in range(0, batch.num_rows, 100)):
+            rows = []
+            for row in few.to_pylist():
+                if row["group"] != group:
+                    group, known = row["group"], row["block"] is None
+                    codes, counts = (unpack(row["codes"]), expanded(row["counts"], np.int64)) if known else merged([])
+                    trie = build_trie(short + string_counts(codes, counts, TAIL + 1))
+                    vocabulary = words_in(zlib.decompress(row["words"]) if known else b"")[0]
+                    word_counts = np.append(expanded(row["word_counts"], np.int64) if known else [], 0).astype(np.int64)
+                if row["block"] is None:
                     continue
-                if trie is None:
-                    trie, parts = build_trie(short + string_counts(*merged(parts), TAIL + 1)), []
-                scores = [trie.score(own).astype(np.float32).tobytes() for own in codes]
-                yield pa.RecordBatch.from_arrays(
-                    [blocks.slice(start, n), packed, pa.array(scores, pa.binary())], names=["block", "codes", "scores"]
-                )
+                words = words_in(zlib.decompress(row["words"]))[0]
+                found = pc.fill_null(pc.index_in(words, value_set=vocabulary), -1).to_numpy()
+                scores = trie.score(unpack(row["codes"])).astype(np.float32)
+                rows.append({"block": row["block"], "group": group, "scores": squeezed(scores), "n": squeezed(word_counts[found])})
+            yield pa.RecordBatch.from_pylist(rows, schema=_SCORED)
 
     return run
 
 
-def _block_scorer(common: dict[bytes, float], schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Per text: tokens, trie score, the word model's sum over common words, and the other words."""
+def _text_scores(lines: bytes, codes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Sums of the scores of each text's strings; ``codes`` has all of them in order."""
+    own, starts = codes_in(lines)
+    lengths = np.diff(starts, append=len(own))
+    own = own << np.uint64(8) | np.repeat(np.arange(len(starts), dtype=np.uint64), lengths)
+    own.sort()
+    strings = own >> np.uint64(8)
+    first = np.flatnonzero(np.diff(strings, prepend=~strings[:1]))
+    each = np.repeat(scores[np.searchsorted(codes, strings[first])], np.diff(first, append=len(own)))
+    return np.bincount((own & np.uint64(255)).astype(np.int64), each, len(starts))
+
+
+def _block_scorer(schema: pa.Schema) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Per text: tokens, those known, the word model's sum over their counts, and the trie score."""
 
     def run(rows: pa.Table, scored: pa.Table) -> pa.Table:
-        table = np.concatenate([unpack(value.as_py()) for value in scored.column("codes")])
-        scores = np.concatenate([np.frombuffer(value.as_py(), np.float32) for value in scored.column("scores")])
-        order = np.argsort(table)
-        table, scores = table[order], scores[order].astype(float)
-        out: dict[str, list] = {"n_tokens": [], "score": [], "common_score": [], "rare": []}
-        for piece in _pieces(value.as_py() for value in rows.column("text")):
-            codes, starts = context_codes(_bodies(piece))
-            distinct, where = np.unique(codes, return_inverse=True)
-            out["score"] += np.add.reduceat(scores[np.searchsorted(table, distinct)][where], starts).tolist()
-            for words in piece:
-                words.append(END)
-                found = [common.get(word) for word in words]
-                out["n_tokens"].append(len(words))
-                out["common_score"].append(sum(x for x in found if x is not None))
-                out["rare"].append([word for word, x in zip(words, found, strict=True) if x is None])
-        columns = [rows.column("kept"), *(pa.array(out[name], schema.field(name).type) for name in schema.names[1:])]
-        return pa.Table.from_arrays(columns, names=schema.names)
+        kept, pieces = [], []
+        for value in rows.column("texts"):
+            table = pa.ipc.open_stream(value.as_buffer()).read_all()
+            kept.append(table.select(["kept"]))
+            pieces.append(b"".join(table["lines"].to_pylist()))
+        codes, _, words, _ = distinct(pieces)
+        scores, counts = np.zeros(len(codes)), np.zeros(len(words), np.int64)
+        came = {row["group"]: row for row in scored.to_pylist()}
+        for group, own, own_words in dealt(codes, words):
+            scores[own] = expanded(came[group]["scores"], np.float32)
+            counts[own_words] = expanded(came[group]["n"], np.int64)
+        tokens, ends = words_in(b"".join(pieces))
+        n = counts[pc.index_in(tokens, value_set=words).to_numpy()]
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        made = {
+            "n_tokens": ends + 1 - starts,
+            "n_known": np.add.reduceat(n > 0, starts, dtype=np.int64),
+            "word_score": np.add.reduceat(np.log10(n + 0.5), starts),
+            "score": np.concatenate([_text_scores(lines, codes, scores) for lines in pieces]),
+        }
+        columns = [pa.concat_tables(kept)["kept"], *(pa.array(made[name]) for name in schema.names[1:])]
+        return pa.Table.from_arrays(columns, schema=schema)
 
     return run
 
@@ -342,53 +389,39 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: list[str]) -> DataFr
     training), ``train_tokens``, ``base_score`` (word model with half a count added) and
     ``score`` (trie), both as log10 probability.  Null texts count as empty.
     """
-    ship_package(docs.sparkSession)
-    counted = checkpointed(
-        training.select(F.col("text").cast("string").alias("text")).mapInArrow(
-            _count, "word binary, n long, group int, codes binary, counts binary"
-        )
-    )
-    packed = counted.where("codes is not null")
-    vocabulary = checkpointed(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_common = F.col("n") >= F.lit(tokens * COMMON_WORD_SHARE)
-    frequent = collect_bounded(vocabulary.where(is_common), int(1 / COMMON_WORD_SHARE), "common words")
-    common = {bytes(row.word): float(np.log10(row.n + 0.5)) for row in frequent}
-
     spark = docs.sparkSession
-    rows = docs.select(F.struct(*keep).alias("kept"), F.col("text").cast("string").alias("text"))
+    ship_package(spark)
+    text = F.col("text").cast("string").alias("text")
+    counted = training.select(text).mapInArrow(_blocks(for_training=True), from_arrow_schema(_TEXTS)).drop("texts", "block")
+    trained = checkpointed(counted.groupBy("group").applyInArrow(_sum_up, from_arrow_schema(_TRAINED)))
+    tokens, words = trained.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), F.coalesce(F.sum("n_words"), F.lit(0))).first()
+
+    rows = docs.select(F.struct(*keep).alias("kept"), text)
     folder = new_work_dir(spark, "text-blocks")
-    kept = StructType().add("kept", rows.schema["kept"].dataType)
-    schema = StructType([*kept]).add("text", "string").add("block", "long").add("group", "integer").add("codes", "binary")
-    rows.mapInArrow(_blocks, schema).write.option("compression", "zstd").parquet(folder)
-    blocks = spark.read.schema(schema).parquet(folder)
-    scores = (
-        packed.select("group", F.lit(None).cast("long").alias("block"), "codes", "counts")
-        .unionByName(blocks.where("codes is not null").select("group", "block", "codes"), allowMissingColumns=True)
+    rows.mapInArrow(_blocks(for_training=False), from_arrow_schema(_TEXTS)).drop("counts", "word_counts").write.parquet(folder)
+    blocks = spark.read.schema(from_arrow_schema(_TEXTS)).parquet(folder)
+    scored = (
+        trained.drop("n_tokens", "n_words")
+        .withColumn("block", F.lit(None).cast("long"))
+        .unionByName(blocks.where("group is not null").drop("texts"), allowMissingColumns=True)
         .repartition("group")
         .sortWithinPartitions("group", F.col("block").asc_nulls_first())
-        .mapInArrow(_group_scorer(short_strings(packed)), "block long, codes binary, scores binary")
-    )
-    made = StructType.fromDDL("n_tokens long, score double, common_score double, rare array<binary>")
-    out = StructType([*kept, *made])
-    texts = blocks.where("codes is null").select("kept", "text", "block")
-    path = new_work_dir(spark, "text-scores")
-    texts.groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(
-        _block_scorer(common, to_arrow_schema(out)), out
-    ).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
-    scored = spark.read.parquet(path)
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(vocabulary.where(~is_common), "word", "left")
-        .groupBy("row")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"), F.count_if(F.col("n").isNull()).alias("unknown"))
+        .mapInArrow(_group_scorer(short_strings(trained)), from_arrow_schema(_SCORED))
     )
-    each = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "kept.*",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-        "score",
+    made = StructType.fromDDL("n_tokens long, n_known long, word_score double, score double")
+    out = StructType([*StructType().add("kept", rows.schema["kept"].dataType), *made])
+    texts = blocks.where("group is null").select("block", "texts")
+    each = float(np.log10(tokens + 0.5 * (words + 1)))
+    return (
+        texts.groupBy("block")
+        .cogroup(scored.groupBy("block"))
+        .applyInArrow(_block_scorer(to_arrow_schema(out)), out)
+        .select(
+            "kept.*",
+            "n_tokens",
+            "n_known",
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.col("word_score") - F.col("n_tokens") * each).alias("base_score"),
+            "score",
+        )
     )

@@ -10,6 +10,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -197,6 +198,20 @@ def test_trie_keeps_rare_strings_and_equals_one_built_in_one_place(spark):
     assert got[41] > -9
 
 
+def test_scores_are_made_with_few_stored_bytes(spark):
+    rng = random.Random(4)
+    syllables = ["".join(rng.choices("abcdefghijklmnoprstuvwy", k=3)) for _ in range(40)]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(60_000)]
+    docs = documents(spark, [(i, " ".join(rng.choices(words, k=2500)), "a") for i in range(400)]).repartition(2)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    stored = lambda: sum(path.stat().st_size for path in folder.rglob("*") if path.is_file())
+    before = stored()
+    rows = language_model.score_texts(docs, docs.where("doc_id % 5 > 0"), ["doc_id"]).collect()
+    size = sum(len(r.text) for r in docs.collect())
+    assert len(rows) == 400 and all(r.n_tokens == 2501 for r in rows)
+    assert stored() - before < 0.65 * size, (stored() - before) / size
+
+
 def test_quality_learns_from_good_and_unlabelled_text(spark, odd):
     rng = random.Random(1)
     plain = lambda: " ".join(rng.choice("alpha beta gamma delta omega sigma kappa".split()) + rng.choice(["", ",", "."]) for _ in range(80))
